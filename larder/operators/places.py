@@ -30,29 +30,50 @@ def clean_city_lookup(cities: DataFrame) -> DataFrame:
     )
 
 
-def keyed_places(cities: DataFrame, case: str) -> DataFrame:
-    """City records with a point, keyed by trimmed text in ``case`` (``lower`` or ``upper``)."""
-    key = lower_key if case == "lower" else upper_key
-    return cities.where(has_point(F.col("geo_location"))).select(
-        "city_id", "geo_location", key(F.col("city_name")).alias("_city_key"), key(F.col("state_abbr")).alias("_state_key")
+def _key(case: str):
+    return lower_key if case == "lower" else upper_key
+
+
+def keyed_places(cities: DataFrame, case: str, state_case: str | None = None, require_point: bool = True) -> DataFrame:
+    """City records keyed by trimmed city text in ``case`` and state text in ``state_case``.
+
+    Cases are ``lower`` or ``upper``; records without a point are dropped unless
+    ``require_point`` is false.
+    """
+    kept = cities.where(has_point(F.col("geo_location"))) if require_point else cities
+    return kept.select(
+        "city_id",
+        "city_name",
+        "geo_location",
+        _key(case)(F.col("city_name")).alias("_city_key"),
+        _key(state_case or case)(F.col("state_abbr")).alias("_state_key"),
     )
 
 
-def geocode(rows: DataFrame, city: str, state: str, places: DataFrame, case: str = "lower") -> DataFrame:
+def geocode(
+    rows: DataFrame,
+    city: str,
+    state: str,
+    places: DataFrame,
+    case: str = "lower",
+    state_case: str | None = None,
+    require_point: bool = True,
+) -> DataFrame:
     """Inner join of ``rows`` to every place whose keyed city and state equal the row's.
 
     ``places`` is the lookup (raw or cleaned); it has a fixed size, so it is
-    broadcast after a size check. Rows gain ``city_id`` and ``geo_location``.
+    broadcast after a size check. Rows gain ``city_id``, ``matched_city_name``
+    and ``geo_location``.
     """
-    key = lower_key if case == "lower" else upper_key
-    lookup, _ = broadcast_checked(keyed_places(places, case))
-    keyed = rows.withColumn("_city_key", key(F.col(city))).withColumn("_state_key", key(F.col(state)))
+    lookup, _ = broadcast_checked(
+        keyed_places(places, case, state_case, require_point).withColumnRenamed("city_name", "matched_city_name")
+    )
+    keyed = rows.withColumn("_city_key", _key(case)(F.col(city))).withColumn("_state_key", _key(state_case or case)(F.col(state)))
     return keyed.join(lookup, ["_city_key", "_state_key"]).drop("_city_key", "_state_key")
 
 
 def ungeocoded(rows: DataFrame, city: str, state: str, places: DataFrame, case: str = "lower") -> DataFrame:
     """Rows with no matching place (a NULL city or state never matches)."""
-    key = lower_key if case == "lower" else upper_key
     lookup, _ = broadcast_checked(keyed_places(places, case).select("_city_key", "_state_key").distinct())
-    keyed = rows.withColumn("_city_key", key(F.col(city))).withColumn("_state_key", key(F.col(state)))
+    keyed = rows.withColumn("_city_key", _key(case)(F.col(city))).withColumn("_state_key", _key(case)(F.col(state)))
     return keyed.join(lookup, ["_city_key", "_state_key"], "left_anti").drop("_city_key", "_state_key")

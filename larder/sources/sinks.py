@@ -68,3 +68,43 @@ def merge_latest(target: DataFrame | None, updates: DataFrame, keys: Sequence[st
 
 def null_last(column: Column) -> Column:
     return column.asc_nulls_last()
+
+
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def upsert_latest(
+    spark: SparkSession,
+    source_root: str,
+    table: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    version: str,
+) -> DataFrame:
+    """Merge ``updates`` into a keyed table where the newest version of a key wins.
+
+    The table is a series of immutable snapshots, ``snapshot=1, 2, ...``. A merge
+    reads the newest snapshot, combines it with the batch and appends the result
+    as the next snapshot; Spark's commit protocol publishes the snapshot's files
+    only when the job succeeds, so a stopped run leaves the previous snapshot as
+    the table and a rerun merges again from it. Replaying a batch, or merging
+    batches in any order, yields the same rows.
+    """
+    path = output_path(spark, source_root, table)
+    existing = _existing(spark, path)
+    columns = updates.columns
+    if existing is None:
+        current, number = None, 1
+    else:
+        latest = existing.agg(F.max("snapshot")).first()[0]
+        current = existing.where(F.col("snapshot") == latest).select(*columns)
+        number = latest + 1
+    merged = merge_latest(current, updates.select(*columns), keys, version)
+    merged.withColumn("snapshot", F.lit(number).cast("bigint")).write.mode("append").partitionBy("snapshot").parquet(path)
+    return spark.read.parquet(path).where(F.col("snapshot") == number).select(*columns)
