@@ -131,3 +131,29 @@ def best_site_per_row(
         F.col("_b.d").alias("distance"),
         *[F.col(f"_b.{c}").alias(c) for c in tie_columns],
     )
+
+
+def best_site_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    point: str,
+    sites: DataFrame,
+    site_id: str,
+    site_point: str,
+    unit: str = "miles",
+    places: int | None = None,
+    farthest: bool = False,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Per ``keys``: the best site over the key's points, without deduplicating points first.
+
+    For rows whose points are mostly unique (raw home locations), pairing each
+    row with the broadcast site points and reducing per key in the partial
+    aggregate avoids an extra shuffle of the points. Ties go to the lowest site id.
+    """
+    left = rows.where(has_point(F.col(point))).select(*keys, F.col(point).alias("_point"))
+    pairs = _pairs(left, _site_points(sites, site_id, site_point), limit)
+    pairs = pairs.withColumn("_d", _distance(F.col("_point"), F.col("_site_point"), unit, places))
+    rank_key = -F.col("_d") if farthest else F.col("_d")
+    best = pairs.groupBy(*keys).agg(F.min(F.struct(rank_key.alias("k"), F.col("_site_id").alias("s"), F.col("_d").alias("d"))).alias("_b"))
+    return best.select(*keys, F.col("_b.s").alias(site_id), F.col("_b.d").alias("distance"))
