@@ -72,11 +72,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read one input table as a stream of its files, in stored order."""
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1, pattern: str | None = None) -> DataFrame:
+    """Read one input table as a stream of Parquet files under ``root``, oldest file first.
+
+    By default the stream picks up ``<name>.parquet``; ``pattern`` selects
+    other files (for example a folder of parts that keep arriving).
+    """
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern or f"{name}.parquet")
         .parquet(root)
     )
