@@ -31,10 +31,15 @@ def recipe_id(doc: Column) -> Column:
 
 
 def with_event_fields(df: DataFrame, details: str = "event_details") -> DataFrame:
-    """Add ``event_type`` and ``recipe_id`` columns parsed from the JSON text."""
-    return (
-        df.withColumn("_doc", parsed(F.col(details)))
-        .withColumn("event_type", event_type(F.col("_doc")))
-        .withColumn("recipe_id", F.when(F.col("event_type").isNotNull(), recipe_id(F.col("_doc"))))
-        .drop("_doc")
-    )
+    """Add ``event_type`` and ``recipe_id`` columns parsed from the JSON text.
+
+    The fields come out of a one-row ``inline`` generator. A filter on a
+    generator's output cannot be pushed below it, so later filters such as
+    ``event_type = 'view_recipe'`` run on the parsed columns instead of being
+    rewritten into the scan with the parse repeated inside them; each text is
+    parsed exactly once, wherever the fields are computed.
+    """
+    doc = F.col("_doc")
+    kind = event_type(doc)
+    fields = F.struct(kind.alias("event_type"), F.when(kind.isNotNull(), recipe_id(doc)).alias("recipe_id"))
+    return df.withColumn("_doc", parsed(F.col(details))).select(*df.columns, F.inline(F.array(fields))).drop("_doc")

@@ -3,10 +3,11 @@
 A plain ``row_number()`` over ``partitionBy(group)`` sorts each group in a single
 task, so a group holding a large share of the rows (an automated session, a
 popular recipe) becomes the whole job's critical path. Here every group is cut
-into ordered buckets (an hour, a day): a small aggregate gives each bucket the
-number of rows in earlier buckets, and the ranking window runs per
-``(group, bucket)``. The result equals the unsplit window exactly, provided the
-bucket never decreases along the requested order.
+into ordered buckets (an hour, a day). The rows are shuffled once by
+``(group, bucket)``; from that same exchange a small aggregate gives each bucket
+the number of rows in earlier buckets of its group, and the ranking window runs
+per ``(group, bucket)``. The result equals the unsplit window exactly, provided
+the bucket never decreases along the requested order.
 """
 
 from __future__ import annotations
@@ -17,11 +18,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_offsets(df: DataFrame, groups: Sequence[str], measure: Column | None) -> DataFrame:
-    counted = F.count(F.lit(1)) if measure is None else F.sum(measure)
-    per_bucket = df.groupBy(*groups, "_bucket").agg(counted.alias("_n"))
+def _offsets(staged: DataFrame, groups: Sequence[str], measure: Column, group_min: Sequence[str]) -> DataFrame:
+    """Per (group, bucket): the measure summed over earlier buckets, and group-wide minimums."""
+    per_bucket = staged.groupBy(*groups, "_bucket").agg(
+        measure.alias("_n"), *[F.min(c).alias(f"_bmin_{c}") for c in group_min]
+    )
     earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    whole = Window.partitionBy(*groups)
+    return per_bucket.select(
+        *groups,
+        "_bucket",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        *[F.min(f"_bmin_{c}").over(whole).alias(f"group_min_{c}") for c in group_min],
+    )
 
 
 def number_rows(
@@ -30,19 +39,22 @@ def number_rows(
     order: Sequence[Column],
     bucket: Column,
     out: str,
+    group_min: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group under ``order`` (``row_number`` semantics).
 
     ``groups`` must be non-NULL columns; ``bucket`` must be non-decreasing in
-    ``order`` within a group.
+    ``order`` within a group. For each column in ``group_min`` the group's
+    minimum is added as ``group_min_<column>``.
     """
-    staged = df.withColumn("_bucket", bucket)
-    offsets = _bucket_offsets(staged, groups, None)
+    staged = df.withColumn("_bucket", bucket).repartition(*groups, "_bucket")
+    offsets = _offsets(staged, groups, F.count(F.lit(1)), group_min)
     inner = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     return (
-        staged.join(offsets, [*groups, "_bucket"])
-        .withColumn(out, (F.row_number().over(inner) + F.col("_offset")).cast("int"))
-        .drop("_bucket", "_offset")
+        staged.withColumn("_rn", F.row_number().over(inner))
+        .join(offsets, [*groups, "_bucket"])
+        .withColumn(out, (F.col("_rn") + F.col("_offset")).cast("int"))
+        .drop("_bucket", "_offset", "_rn")
     )
 
 
@@ -60,11 +72,12 @@ def count_strictly_earlier(
     in ``micros``.
     """
     flag = F.when(counted, F.lit(1)).otherwise(F.lit(0))
-    staged = df.withColumn("_bucket", bucket).withColumn("_flag", flag)
-    offsets = _bucket_offsets(staged, groups, F.col("_flag"))
+    staged = df.withColumn("_bucket", bucket).withColumn("_flag", flag).repartition(*groups, "_bucket")
+    offsets = _offsets(staged, groups, F.sum("_flag"), ())
     inner = Window.partitionBy(*groups, "_bucket").orderBy(F.col(micros)).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        staged.join(offsets, [*groups, "_bucket"])
-        .withColumn(out, (F.coalesce(F.sum("_flag").over(inner), F.lit(0)) + F.col("_offset")).cast("bigint"))
-        .drop("_bucket", "_offset", "_flag")
+        staged.withColumn("_within", F.coalesce(F.sum("_flag").over(inner), F.lit(0)))
+        .join(offsets, [*groups, "_bucket"])
+        .withColumn(out, (F.col("_within") + F.col("_offset")).cast("bigint"))
+        .drop("_bucket", "_offset", "_flag", "_within")
     )

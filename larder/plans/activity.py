@@ -17,7 +17,7 @@ from larder.operators.numbering import count_strictly_earlier, number_rows
 from larder.operators.ranking import joined_in_order
 from larder.session import use_utc
 from larder.sources.sinks import write_table
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, spread
 
 _HOUR_MICROS = 3_600_000_000
 INGEST_COLUMNS = ["session_id", "event_timestamp", "event_details", "event_date", "event_type", "recipe_id"]
@@ -95,11 +95,14 @@ def searches_before_view(activity: DataFrame) -> DataFrame:
         [F.col("event_timestamp").asc(), F.col("event_type").asc(), F.col("recipe_id").asc_nulls_last()],
         hour_bucket(F.col("event_timestamp")),
         "_position",
+        group_min=["event_timestamp"],
     )
-    first = events.groupBy("session_id").agg(day_of(F.min("event_timestamp")).alias("view_date"))
-    views = numbered.where(F.col("event_type") == VIEW_RECIPE)
-    return views.join(first, "session_id").select(
-        "session_id", "event_timestamp", "recipe_id", (F.col("_position") - 1).cast("int").alias("search_count"), "view_date"
+    return numbered.where(F.col("event_type") == VIEW_RECIPE).select(
+        "session_id",
+        "event_timestamp",
+        "recipe_id",
+        (F.col("_position") - 1).cast("int").alias("search_count"),
+        day_of(F.col("group_min_event_timestamp")).alias("view_date"),
     )
 
 
@@ -211,7 +214,7 @@ def daily_sessions_by_pairs(activity: DataFrame) -> DataFrame:
 
 def _activity(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "website_activity")
+    return spread(read_table(spark, root, "website_activity"), "session_id", "event_timestamp")
 
 
 def ingest_website_activity_job(spark: SparkSession, root: str) -> DataFrame:

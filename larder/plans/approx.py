@@ -15,7 +15,7 @@ from larder.functions.events import VIEW_RECIPE
 from larder.functions.times import day_of
 from larder.plans.activity import distinct_typed_events, session_summary, typed_events
 from larder.session import use_utc
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, spread
 
 # Relative standard deviation of the distinct-count sketches: 1%, so the
 # promised 5% bound sits five standard deviations out.
@@ -74,7 +74,7 @@ def top_viewed_recipes(activity: DataFrame, share: float = TOP_SHARE) -> DataFra
 
 def _activity(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "website_activity")
+    return spread(read_table(spark, root, "website_activity"), "session_id", "event_timestamp")
 
 
 def approx_daily_active_sessions_job(spark: SparkSession, root: str) -> DataFrame:

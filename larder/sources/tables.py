@@ -84,3 +84,19 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
         .option("pathGlobFilter", pattern or f"{name}.parquet")
         .parquet(root)
     )
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows over the cluster by ``keys`` when the scan yields fewer splits than cores.
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    stored as one large row group is read by one or two tasks. For per-row work
+    as heavy as JSON parsing, one shuffle that spreads the rows costs less than
+    leaving most cores idle. Hashing (unlike round-robin) needs no sort to stay
+    deterministic on retry; ``keys`` should be close to unique per row. Inputs
+    of many files already have enough splits and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
