@@ -28,20 +28,30 @@ def hour_bucket(ts: Column) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(_HOUR_MICROS)).cast("bigint")
 
 
-def ingest_events(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (valid typed events, quarantined rows with a reason).
+def parse_distinct(activity: DataFrame) -> DataFrame:
+    """Distinct raw rows with their parsed fields, a validity flag and the reason for rejection.
 
-    Exact copies collapse to one event before parsing, so each distinct text is
-    parsed once. Valid means a JSON object whose top-level ``event`` is a string.
+    Exact copies collapse before parsing, so each distinct text is parsed once.
+    Valid means a JSON object whose top-level ``event`` is a string.
     """
     distinct = activity.select("session_id", "event_timestamp", "event_details").distinct()
-    parsed = with_event_fields(distinct).withColumn("_json_ok", F.try_parse_json("event_details").isNotNull())
-    valid = parsed.where(F.col("event_type").isNotNull()).withColumn("event_date", day_of(F.col("event_timestamp")))
-    reason = F.when(~F.col("_json_ok"), F.lit("unparsable_json")).otherwise(F.lit("no_event_string"))
-    quarantine = parsed.where(F.col("event_type").isNull()).select(
-        "session_id", "event_timestamp", "event_details", reason.alias("reason")
-    )
-    return valid.select(*INGEST_COLUMNS), quarantine
+    parsed = with_event_fields(distinct).withColumn("event_date", day_of(F.col("event_timestamp")))
+    reason = F.when(F.try_parse_json("event_details").isNull(), F.lit("unparsable_json")).otherwise(F.lit("no_event_string"))
+    return parsed.withColumn("reason", F.when(F.col("event_type").isNull(), reason))
+
+
+def valid_events(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
+
+
+def quarantined_events(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("session_id", "event_timestamp", "event_details", "reason")
+
+
+def ingest_events(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into (valid typed events, quarantined rows with a reason); copies dropped."""
+    parsed = parse_distinct(activity)
+    return valid_events(parsed), quarantined_events(parsed)
 
 
 def typed_events(activity: DataFrame) -> DataFrame:
@@ -218,9 +228,18 @@ def _activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_website_activity_job(spark: SparkSession, root: str) -> DataFrame:
-    valid, quarantine = ingest_events(_activity(spark, root))
-    write_table(quarantine, spark, root, "website_activity_quarantine")
-    return write_table(valid, spark, root, "website_events", partition_by=["event_date"])
+    """Write typed events partitioned by day and the quarantine, from one parse of the input.
+
+    The parsed rows are persisted (spilling to disk as needed) for the two
+    writes, so the input is deduplicated and parsed once.
+    """
+    use_utc(spark)
+    parsed = parse_distinct(read_table(spark, root, "website_activity")).persist()
+    try:
+        write_table(quarantined_events(parsed), spark, root, "website_activity_quarantine")
+        return write_table(valid_events(parsed), spark, root, "website_events", partition_by=["event_date"])
+    finally:
+        parsed.unpersist()
 
 
 def session_summary_job(spark: SparkSession, root: str) -> DataFrame:

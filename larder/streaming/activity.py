@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.events import VIEW_RECIPE, with_event_fields
 from larder.functions.times import day_of, mean_half_up, whole_seconds_between
-from larder.plans.activity import INGEST_COLUMNS, ingest_events
+from larder.plans.activity import INGEST_COLUMNS, parse_distinct, quarantined_events, valid_events
 from larder.session import output_path, use_utc
 from larder.sources.tables import stream_table
 from larder.streaming.batches import BatchTable, latest_per_key
@@ -44,7 +44,13 @@ class ActivityIngest:
         self.quarantine = BatchTable(spark, f"{path}/quarantine")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = ingest_events(batch)
+        parsed = parse_distinct(batch).persist()
+        try:
+            self._write(valid_events(parsed), quarantined_events(parsed), batch_id)
+        finally:
+            parsed.unpersist()
+
+    def _write(self, valid: DataFrame, invalid: DataFrame, batch_id: int) -> None:
         if not self.events.is_committed(batch_id):
             prior = self.events.visible(before=batch_id)
             if prior is not None:
