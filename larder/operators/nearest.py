@@ -38,6 +38,18 @@ def _site_points(sites: DataFrame, site_id: str, site_point: str) -> DataFrame:
     )
 
 
+def _distinct_points(points: DataFrame, point: str) -> DataFrame:
+    """Distinct non-NULL points, hashed over all cores.
+
+    The distinct points are few bytes but each one is paired with every site,
+    so they are spread by count of cores rather than left to be coalesced by
+    size into a single task.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    kept = points.where(has_point(F.col(point))).select(F.col(point).alias("_point"))
+    return kept.repartition(cores, "_point").distinct()
+
+
 def _pairs(points: DataFrame, site_points: DataFrame, limit: int) -> DataFrame:
     """Every (point, site point) pair, without an unbounded broadcast."""
     small, ok = broadcast_checked(site_points, limit)
@@ -67,7 +79,7 @@ def best_site_per_point(
     ``places`` before ranking when given. Ties go to the lowest site id.
     Returns columns ``point, site_id, distance`` named as given.
     """
-    left = points.where(has_point(F.col(point))).select(F.col(point).alias("_point")).distinct()
+    left = _distinct_points(points, point)
     pairs = _pairs(left, _site_points(sites, site_id, site_point), limit)
     dist = _distance(F.col("_point"), F.col("_site_point"), unit, places)
     pairs = pairs.withColumn("_d", dist)
@@ -93,7 +105,7 @@ def sites_tied_per_point(
     Returns ``point, _site_point, distance``; join ``_site_point`` back to the
     sites to list every site there.
     """
-    left = points.where(has_point(F.col(point))).select(F.col(point).alias("_point")).distinct()
+    left = _distinct_points(points, point)
     site_points = (
         sites.where(has_point(F.col(site_point))).select(F.col(site_point).alias("_site_point")).distinct()
     ).withColumn("_site_id", F.lit(0))

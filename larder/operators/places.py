@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import has_point
 from larder.functions.text import lower_key, upper_key
-from larder.operators.bounded import broadcast_checked
 
 
 def clean_city_lookup(cities: DataFrame) -> DataFrame:
@@ -61,19 +60,18 @@ def geocode(
 ) -> DataFrame:
     """Inner join of ``rows`` to every place whose keyed city and state equal the row's.
 
-    ``places`` is the lookup (raw or cleaned); it has a fixed size, so it is
-    broadcast after a size check. Rows gain ``city_id``, ``matched_city_name``
-    and ``geo_location``.
+    ``places`` is the lookup (raw or cleaned). It has a fixed size, so Spark's
+    size statistics plan a broadcast hash join; a lookup that grew past the
+    broadcast threshold would be joined by sort-merge instead. Rows gain
+    ``city_id``, ``matched_city_name`` and ``geo_location``.
     """
-    lookup, _ = broadcast_checked(
-        keyed_places(places, case, state_case, require_point).withColumnRenamed("city_name", "matched_city_name")
-    )
+    lookup = keyed_places(places, case, state_case, require_point).withColumnRenamed("city_name", "matched_city_name")
     keyed = rows.withColumn("_city_key", _key(case)(F.col(city))).withColumn("_state_key", _key(state_case or case)(F.col(state)))
     return keyed.join(lookup, ["_city_key", "_state_key"]).drop("_city_key", "_state_key")
 
 
 def ungeocoded(rows: DataFrame, city: str, state: str, places: DataFrame, case: str = "lower") -> DataFrame:
     """Rows with no matching place (a NULL city or state never matches)."""
-    lookup, _ = broadcast_checked(keyed_places(places, case).select("_city_key", "_state_key").distinct())
+    lookup = keyed_places(places, case).select("_city_key", "_state_key").distinct()
     keyed = rows.withColumn("_city_key", _key(case)(F.col(city))).withColumn("_state_key", _key(case)(F.col(state)))
     return keyed.join(lookup, ["_city_key", "_state_key"], "left_anti").drop("_city_key", "_state_key")
