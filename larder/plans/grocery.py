@@ -21,6 +21,19 @@ def closest_store(customers: DataFrame, stores: DataFrame) -> DataFrame:
     return best.select("customer_id", F.col("store_id").alias("closest_store_id"), F.col("distance").alias("distance_to_store_miles"))
 
 
+def _spend_by_store(purchases: DataFrame) -> DataFrame:
+    """Total and specialty spend per customer and store, summed before any join.
+
+    Summing first (combined on the map side) means a customer with a huge
+    share of the purchases reaches the join as one row per store, so no join
+    task inherits the skew. A group's specialty sum is NULL only when all of
+    its rows are NULL, so the per-customer sums keep the row-level meaning.
+    """
+    return purchases.groupBy("customer_id", "store_id").agg(
+        F.sum("total_spend").alias("total_spend"), F.sum("specialty_spend").alias("specialty_spend")
+    )
+
+
 def _percent(part, total):
     return F.when(total != 0, part.cast("double") / total.cast("double") * F.lit(100.0))
 
@@ -32,10 +45,10 @@ def home_away_spend(customers: DataFrame, stores: DataFrame, purchases: DataFram
     as away. Percents are NULL when the total is 0.
     """
     home = closest_store(customers, stores).select("customer_id", "closest_store_id")
-    zero = F.lit(0).cast("decimal(18,2)")
+    zero = F.lit(0).cast("decimal(28,2)")
     at_home = F.col("store_id") == F.col("closest_store_id")
     spend = (
-        purchases.select("customer_id", "store_id", "total_spend", "specialty_spend")
+        _spend_by_store(purchases)
         .join(home, "customer_id")
         .groupBy("customer_id")
         .agg(
@@ -68,7 +81,7 @@ def store_home_customers(customers: DataFrame, stores: DataFrame, purchases: Dat
     home = closest_store(customers, stores).select("customer_id", F.col("closest_store_id").alias("store_id"))
     counts = home.groupBy("store_id").agg(F.count(F.lit(1)).alias("home_customers"))
     spend = (
-        purchases.select("customer_id", "store_id", "total_spend")
+        _spend_by_store(purchases)
         .join(home, ["customer_id", "store_id"])
         .groupBy("store_id")
         .agg(F.sum("total_spend").alias("home_spend"))

@@ -15,7 +15,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     ``larder.warehouse.dir`` wins when set; otherwise a ``larder`` folder under
-    ``spark.checkpoint.dir``. Both must name storage every executor can reach.
+    ``spark.checkpoint.dir``, and failing that under ``spark.sql.warehouse.dir``.
+    Each must name storage every executor can reach.
     """
     warehouse = spark.conf.get(WAREHOUSE_CONF, None)
     if warehouse:
@@ -26,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
             checkpoint = spark.sparkContext.getCheckpointDir()
         except Exception:
             checkpoint = None
+    if not checkpoint:
+        checkpoint = spark.conf.get("spark.sql.warehouse.dir", None)
     if not checkpoint:
         raise RuntimeError(
             f"set {WAREHOUSE_CONF} or {CHECKPOINT_CONF} to a shared folder before running jobs that write tables"
