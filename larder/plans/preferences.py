@@ -32,8 +32,8 @@ def _three_active(survey: DataFrame) -> DataFrame:
 def exact_three_tags(survey: DataFrame, tags: DataFrame) -> DataFrame:
     """For customers with exactly three active rows: their first three tags over *all* their rows, raw text.
 
-    Ranking every row (active or not) mirrors the original report, so an
-    inactive tag can displace an active one; see :func:`exact_three_active_tags`.
+    Every row is ranked, active or not, so an inactive tag can displace an
+    active one; :func:`exact_three_active_tags` ranks only the active rows.
     """
     rows = survey.join(_three_active(survey), "customer_id", "left_semi").join(tags, "tag_id")
     ranked = top_n_per_group(rows, ["customer_id"], _tag_order(), 3, "position")
