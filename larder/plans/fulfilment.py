@@ -150,10 +150,24 @@ def supplier_routes(lost_orders: DataFrame, customer_data: DataFrame, cities: Da
 
 
 def lost_order_nearest_supplier(lost_orders: DataFrame, customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each located lost order with its nearest supplier and miles rounded to 2 places."""
-    picks = order_supplier_pick(lost_orders, customer_data, cities, suppliers, "upper", "miles", 2)
-    return picks.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id").select(
-        "order_id", "recipe_id", "customer_id", "supplier_id", "supplier_name", F.col("distance").alias("distance_miles")
+    """Each located lost order with its nearest supplier and miles rounded to 2 places.
+
+    An order is located when its customer's current address matches any city
+    record; if every matching record lacks a point, the order keeps its row
+    with no supplier.
+    """
+    current = current_customers(customer_data).select("customer_id", "customer_city", "customer_state")
+    matched = (
+        geocode(current, "customer_city", "customer_state", cities, "upper", require_point=False).select("customer_id").distinct()
+    )
+    located = lost_orders.select("order_id", "recipe_id", "customer_id").distinct().join(matched, "customer_id", "left_semi")
+    picks = (
+        order_supplier_pick(lost_orders, customer_data, cities, suppliers, "upper", "miles", 2)
+        .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id")
+        .select("order_id", "supplier_id", "supplier_name", F.col("distance").alias("distance_miles"))
+    )
+    return located.join(picks, "order_id", "left").select(
+        "order_id", "recipe_id", "customer_id", "supplier_id", "supplier_name", "distance_miles"
     )
 
 
@@ -256,8 +270,15 @@ SELECT DISTINCT p.supplier_id, p.distance, q.fulfill_order
 FROM queue q JOIN picks p ON p.order_id = q.order_id
 ORDER BY p.supplier_id"""
 
-LOST_ORDER_NEAREST_SUPPLIER_SQL = f"""WITH {_order_pairs('upper', _ROUNDED, 'distance')}
-SELECT order_id, recipe_id, customer_id, supplier_id, supplier_name, distance AS distance_miles FROM picks"""
+LOST_ORDER_NEAREST_SUPPLIER_SQL = f"""WITH {_order_pairs('upper', _ROUNDED, 'distance')},
+matched AS (
+  SELECT DISTINCT o.order_id, o.recipe_id, o.customer_id
+  FROM customer_lost_orders o
+  JOIN current_customers c ON c.customer_id = o.customer_id
+  JOIN us_cities u ON upper(trim(c.customer_city)) = upper(trim(u.city_name)) AND upper(trim(c.customer_state)) = upper(trim(u.state_abbr))
+)
+SELECT m.order_id, m.recipe_id, m.customer_id, p.supplier_id, p.supplier_name, p.distance AS distance_miles
+FROM matched m LEFT JOIN picks p ON p.order_id = m.order_id"""
 
 SUPPLIER_WORKLOAD_LOCATED_SQL = f"""WITH {q.CURRENT_CUSTOMERS},
 located AS (
