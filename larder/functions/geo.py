@@ -29,11 +29,6 @@ def great_circle_miles(a: Column, b: Column) -> Column:
     return great_circle_metres(a, b) / F.lit(METRES_PER_MILE)
 
 
-def rounded_miles(a: Column, b: Column, places: int) -> Column:
-    """Miles rounded half up to ``places`` decimals."""
-    return F.round(great_circle_miles(a, b), places)
-
-
 def whole_miles(a: Column, b: Column) -> Column:
     """Miles rounded half up to a whole number, as a bigint."""
     return F.round(great_circle_miles(a, b), 0).cast("bigint")

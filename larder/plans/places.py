@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.geo import has_point, whole_miles
+from larder.functions.geo import whole_miles
 from larder.functions.text import full_name, lower_key, upper_key
-from larder.operators.bounded import broadcast_checked
 from larder.operators.nearest import best_site_per_point, best_site_per_row, sites_tied_per_point
-from larder.operators.places import clean_city_lookup, geocode, keyed_places, ungeocoded
+from larder.operators.places import clean_city_lookup, geocode, ungeocoded
 from larder.plans import sql_parts as q
 from larder.session import use_utc
 from larder.sources.sinks import latest_per_key, upsert_latest, write_table

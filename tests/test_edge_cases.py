@@ -6,7 +6,6 @@ All names, ids, emails and places below are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_M, great_circle_metres, great_circle_miles

@@ -6,7 +6,6 @@ import inspect
 import io
 import math
 import random
-import tempfile
 
 import pytest
 from pyspark.sql import Window
