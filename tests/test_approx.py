@@ -12,7 +12,7 @@ _PARSED = """WITH raw_json AS (
 )"""
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_daily_active_sessions_within_five_percent(spark, scale):
     folder = data_dir(scale)
     _, exact = run_sql(folder, "SELECT CAST(event_timestamp AS DATE), count(DISTINCT session_id) FROM website_activity GROUP BY 1")
@@ -38,7 +38,7 @@ def test_recipe_viewers_within_five_percent(spark, scale):
         assert abs(got[recipe] - n) <= 0.05 * n
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_session_length_quantiles_within_rank_error(spark, scale):
     folder = data_dir(scale)
     _, lengths = run_sql(
