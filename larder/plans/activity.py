@@ -222,6 +222,70 @@ def daily_sessions_by_pairs(activity: DataFrame) -> DataFrame:
     )
 
 
+SAVE_RECIPE = "save_recipe"
+
+
+def _session_if(kind: str) -> Column:
+    return F.when(F.col("event_type") == kind, F.col("session_id"))
+
+
+def recipe_save_rate(activity: DataFrame) -> DataFrame:
+    """Per recipe id: distinct sessions that viewed it, that saved it, and the share of viewers who saved.
+
+    Counts come from distinct parsed events; Spark first reduces to distinct
+    (recipe, session, kind) rows, spread by all three, then counts per recipe.
+    ``save_rate`` is NULL for a recipe saved but never viewed.
+    """
+    events = distinct_typed_events(activity)
+    counts = events.groupBy("recipe_id").agg(
+        F.count_distinct(_session_if(VIEW_RECIPE)).alias("viewer_sessions"),
+        F.count_distinct(_session_if(SAVE_RECIPE)).alias("saver_sessions"),
+    )
+    return counts.where(F.col("recipe_id").isNotNull() & ((F.col("viewer_sessions") > 0) | (F.col("saver_sessions") > 0))).select(
+        "recipe_id",
+        "viewer_sessions",
+        "saver_sessions",
+        F.when(F.col("viewer_sessions") > 0, F.col("saver_sessions") / F.col("viewer_sessions")).alias("save_rate"),
+    )
+
+
+def session_funnel_by_day(activity: DataFrame) -> DataFrame:
+    """Per session day: sessions, and how many went on to search, then view a recipe, then save one, in that order.
+
+    A session searched when it has a search; it viewed after searching when a
+    view follows its first search strictly later; it saved after viewing when
+    a save follows that first later view strictly later. Sessions are dated by
+    their earliest event.
+    """
+    events = distinct_typed_events(activity)
+    firsts = events.groupBy("session_id").agg(
+        F.min("event_timestamp").alias("_start"),
+        F.min(F.when(F.col("event_type") == SEARCH, F.col("event_timestamp"))).alias("_search"),
+    )
+    views = (
+        events.where(F.col("event_type") == VIEW_RECIPE)
+        .join(firsts.where(F.col("_search").isNotNull()).select("session_id", "_search"), "session_id")
+        .where(F.col("event_timestamp") > F.col("_search"))
+        .groupBy("session_id")
+        .agg(F.min("event_timestamp").alias("_view"))
+    )
+    saves = (
+        events.where(F.col("event_type") == SAVE_RECIPE)
+        .join(views, "session_id")
+        .where(F.col("event_timestamp") > F.col("_view"))
+        .select("session_id")
+        .distinct()
+        .withColumn("_saved", F.lit(True))
+    )
+    per_session = firsts.join(views, "session_id", "left").join(saves, "session_id", "left")
+    return per_session.groupBy(day_of(F.col("_start")).alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("_search").alias("searched"),
+        F.count("_view").alias("viewed_after_search"),
+        F.count("_saved").alias("saved_after_view"),
+    )
+
+
 def _activity(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return spread(read_table(spark, root, "website_activity"), "session_id", "event_timestamp")
@@ -270,6 +334,14 @@ def event_type_daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return event_type_daily_counts(_activity(spark, root))
 
 
+def recipe_save_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return recipe_save_rate(_activity(spark, root))
+
+
+def session_funnel_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return session_funnel_by_day(_activity(spark, root))
+
+
 def daily_sessions_by_position_job(spark: SparkSession, root: str) -> DataFrame:
     report = write_table(daily_sessions_by_position(_activity(spark, root)), spark, root, "daily_sessions_by_position")
     return report.orderBy("session_date")
@@ -396,3 +468,34 @@ SELECT k.session_date, count(*) AS session_count, {_mean('sum(k.session_seconds)
        {_mean('sum(k.search_count)', 'count(*)')} AS avg_search_count, t.most_viewed_recipe_id
 FROM kept k JOIN top t ON t.view_date = k.session_date
 GROUP BY k.session_date, t.most_viewed_recipe_id ORDER BY k.session_date"""
+
+RECIPE_SAVE_RATE_SQL = f"""WITH {_DISTINCT_EVENTS},
+counts AS (
+  SELECT recipe_id,
+         count(DISTINCT session_id) FILTER (WHERE event_type = 'view_recipe') AS viewer_sessions,
+         count(DISTINCT session_id) FILTER (WHERE event_type = 'save_recipe') AS saver_sessions
+  FROM events WHERE recipe_id IS NOT NULL GROUP BY 1
+)
+SELECT recipe_id, viewer_sessions, saver_sessions,
+       CASE WHEN viewer_sessions > 0 THEN saver_sessions / viewer_sessions END AS save_rate
+FROM counts WHERE viewer_sessions > 0 OR saver_sessions > 0"""
+
+SESSION_FUNNEL_BY_DAY_SQL = f"""WITH {_DISTINCT_EVENTS},
+firsts AS (
+  SELECT session_id, min(event_timestamp) AS s_start, min(event_timestamp) FILTER (WHERE event_type = 'search') AS s_search
+  FROM events GROUP BY 1
+),
+views AS (
+  SELECT e.session_id, min(e.event_timestamp) AS s_view
+  FROM events e JOIN firsts f ON f.session_id = e.session_id
+  WHERE e.event_type = 'view_recipe' AND e.event_timestamp > f.s_search GROUP BY 1
+),
+saves AS (
+  SELECT DISTINCT e.session_id
+  FROM events e JOIN views v ON v.session_id = e.session_id
+  WHERE e.event_type = 'save_recipe' AND e.event_timestamp > v.s_view
+)
+SELECT CAST(f.s_start AS DATE) AS session_date, count(*) AS sessions, count(f.s_search) AS searched,
+       count(v.s_view) AS viewed_after_search, count(s.session_id) AS saved_after_view
+FROM firsts f LEFT JOIN views v ON v.session_id = f.session_id LEFT JOIN saves s ON s.session_id = f.session_id
+GROUP BY 1"""

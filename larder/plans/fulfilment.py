@@ -171,6 +171,32 @@ def lost_order_nearest_supplier(lost_orders: DataFrame, customer_data: DataFrame
     )
 
 
+# Distance bands of the delivery-zone report: label and upper bound in miles (the last is open).
+DISTANCE_BANDS = [("0-10", 10.0), ("10-50", 50.0), ("50-200", 200.0), ("200+", None)]
+
+
+def supplier_distance_bands(lost_orders: DataFrame, customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Lost orders per nearest supplier and distance band, to plan delivery zones.
+
+    Orders and their nearest supplier as in :func:`lost_order_nearest_supplier`;
+    orders without a supplier are left out. ``band_order`` sorts the bands.
+    """
+    picks = lost_order_nearest_supplier(lost_orders, customer_data, cities, suppliers).where(F.col("supplier_id").isNotNull())
+    band = None
+    order = None
+    for i, (label, upper) in enumerate(DISTANCE_BANDS):
+        if upper is None:
+            band = band.otherwise(F.lit(label))
+            order = order.otherwise(F.lit(i))
+        else:
+            test = F.col("distance_miles") < upper
+            band = F.when(test, F.lit(label)) if band is None else band.when(test, F.lit(label))
+            order = F.when(test, F.lit(i)) if order is None else order.when(test, F.lit(i))
+    return picks.groupBy("supplier_id", "supplier_name", band.alias("distance_band"), order.alias("band_order")).agg(
+        F.count(F.lit(1)).alias("order_count")
+    )
+
+
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
     return [read_table(spark, root, n) for n in names]
@@ -204,6 +230,10 @@ def supplier_routes_job(spark: SparkSession, root: str) -> DataFrame:
     return supplier_routes(*_read(spark, root, *_LOCATING)).orderBy("supplier_id")
 
 
+def supplier_distance_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    return supplier_distance_bands(*_read(spark, root, *_LOCATING)).orderBy("supplier_id", "band_order")
+
+
 def lost_order_nearest_supplier_job(spark: SparkSession, root: str) -> DataFrame:
     orders, customers, cities, suppliers = _read(spark, root, *_LOCATING)
     located = lost_order_nearest_supplier(orders, customers, cities, suppliers)
@@ -302,3 +332,10 @@ picks AS (
   QUALIFY row_number() OVER (PARTITION BY l.order_id ORDER BY distance_miles, s.supplier_id, l.fulfill_order) = 1
 )
 SELECT supplier_id, supplier_name, distance_miles, fulfill_order, count(*) AS order_count FROM picks GROUP BY 1, 2, 3, 4"""
+
+SUPPLIER_DISTANCE_BANDS_SQL = f"""WITH {_order_pairs('upper', _ROUNDED, 'distance')}
+SELECT supplier_id, supplier_name,
+       CASE WHEN distance < 10 THEN '0-10' WHEN distance < 50 THEN '10-50' WHEN distance < 200 THEN '50-200' ELSE '200+' END AS distance_band,
+       CASE WHEN distance < 10 THEN 0 WHEN distance < 50 THEN 1 WHEN distance < 200 THEN 2 ELSE 3 END AS band_order,
+       count(*) AS order_count
+FROM picks GROUP BY 1, 2, 3, 4 ORDER BY supplier_id, band_order"""

@@ -247,3 +247,19 @@ def test_current_record_is_the_newest_version(spark):
     ]
     current = places.current_customers(table(spark, "customer_data", rows)).collect()
     assert [(r.email, r.customer_city) for r in current] == [("new@example.test", "B")]
+
+
+def test_funnel_counts_steps_only_in_order(spark):
+    save = '{"event":"save_recipe","recipe_id":"r1"}'
+    events = _events(
+        spark,
+        [
+            ("a", ts(0), SEARCH), ("a", ts(1), view("r1")), ("a", ts(2), save),
+            ("b", ts(0), view("r1")), ("b", ts(1), SEARCH), ("b", ts(2), save),
+            ("c", ts(0), SEARCH), ("c", ts(0), view("r1")),
+        ],
+    )
+    row = activity.session_funnel_by_day(events).first()
+    assert (row.sessions, row.searched, row.viewed_after_search, row.saved_after_view) == (3, 3, 1, 1)
+    rates = {r.recipe_id: (r.viewer_sessions, r.saver_sessions, r.save_rate) for r in activity.recipe_save_rate(events).collect()}
+    assert rates == {"r1": (3, 2, 2 / 3)}

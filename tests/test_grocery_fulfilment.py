@@ -17,6 +17,7 @@ CASES = [
     (fulfilment.supplier_workload_located_job, fulfilment.SUPPLIER_WORKLOAD_LOCATED_SQL),
     (fulfilment.supplier_routes_job, fulfilment.SUPPLIER_ROUTES_SQL),
     (fulfilment.lost_order_nearest_supplier_job, fulfilment.LOST_ORDER_NEAREST_SUPPLIER_SQL),
+    (fulfilment.supplier_distance_bands_job, fulfilment.SUPPLIER_DISTANCE_BANDS_SQL),
 ]
 
 
