@@ -94,3 +94,17 @@ def test_stopped_attempt_stays_invisible(spark):
         "_batch", "_attempt"
     ).parquet(queue.arrived.path + "/data")
     assert queue.arrived.visible().count() == source.count()
+
+
+def test_rerun_from_checkpoint_changes_nothing(spark):
+    from larder.streaming import activity as streaming_activity
+    from larder.streaming import queue as streaming_queue
+
+    spark.conf.set("larder.warehouse.dir", tempfile.mkdtemp(prefix="rerun-"))
+    try:
+        folder = data_dir("sf0.001")
+        for job in (streaming_queue.streaming_fulfilment_queue_job, streaming_activity.streaming_session_summary_job):
+            first = _rows(job(spark, folder))
+            assert first and _rows(job(spark, folder)) == first
+    finally:
+        spark.conf.unset("larder.warehouse.dir")
