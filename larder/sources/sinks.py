@@ -1,12 +1,15 @@
 """Writing report tables to the shared folder.
 
 Written tables double as lineage cuts: a job that writes a table and reads it
-back hands later stages a plain Parquet scan instead of the whole upstream plan,
-and a rerun of the same job overwrites the folder instead of adding to it.
+back hands later stages a plain Parquet scan instead of the whole upstream plan.
+Tables are versioned rather than overwritten: a rerun writes a new version,
+which replaces the old one for readers, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +25,33 @@ def write_table(
     table: str,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Overwrite ``table`` with ``df`` and return the written rows as a fresh scan.
+    """Write ``df`` as a new version of ``table`` and return the written rows as a fresh scan.
 
-    With ``partition_by`` the table is laid out one folder per value, and only
-    the partitions present in ``df`` are replaced (dynamic overwrite), so a
-    rerun replaces rather than duplicates and untouched partitions survive.
+    Each run writes a complete new folder ``version=<time>-<id>`` (laid out by
+    ``partition_by`` inside it) and never deletes anything, so a rerun replaces
+    the table's current version instead of adding rows to it, and a stopped
+    run leaves the previous version intact. :func:`read_current` reads the
+    newest version.
     """
-    path = output_path(spark, source_root, table)
-    writer = df.write.mode("overwrite")
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{output_path(spark, source_root, table)}/version={version}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_written(spark, source_root, table, df.columns)
+    return spark.read.parquet(path).select(*df.columns)
+
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest complete version of a table written by :func:`write_table`.
 
-def read_written(spark: SparkSession, source_root: str, table: str, columns: Sequence[str]) -> DataFrame:
-    """Scan a table written by :func:`write_table`, with columns in report order."""
-    return spark.read.parquet(output_path(spark, source_root, table)).select(*columns)
+    A version folder gets Spark's ``_SUCCESS`` marker only when its write
+    committed; folders of stopped writes hold only temporary files, which Spark
+    readers skip.
+    """
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

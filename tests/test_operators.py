@@ -101,3 +101,22 @@ def test_plans_have_no_python_udfs_or_unbroadcast_cartesian_products(spark, name
     plan = out.getvalue()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_rewritten_table_reads_as_its_newest_version(spark):
+    import tempfile
+
+    from larder.session import output_path
+    from larder.sources.sinks import read_current, write_table
+
+    spark.conf.set("larder.warehouse.dir", tempfile.mkdtemp(prefix="versions-"))
+    try:
+        first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, d string")
+        second = spark.createDataFrame([(3, "c")], "k bigint, d string")
+        write_table(first, spark, "/inputs", "t", partition_by=["d"])
+        written = write_table(second, spark, "/inputs", "t", partition_by=["d"])
+        assert [tuple(r) for r in written.collect()] == [(3, "c")]
+        current = read_current(spark, output_path(spark, "/inputs", "t"))
+        assert [tuple(r) for r in current.select("k", "d").collect()] == [(3, "c")]
+    finally:
+        spark.conf.unset("larder.warehouse.dir")
