@@ -7,11 +7,11 @@ the prior rows it can affect (its sessions, its days).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.events import VIEW_RECIPE, with_event_fields
-from larder.functions.times import day_of, mean_half_up, whole_seconds_between
+from larder.functions.times import day_of, epoch_micros, mean_half_up, whole_seconds_between
 from larder.plans.activity import INGEST_COLUMNS, parse_distinct, quarantined_events, valid_events
 from larder.session import output_path, use_utc
 from larder.sources.tables import stream_table
@@ -20,10 +20,10 @@ from larder.streaming.batches import BatchTable, latest_per_key
 _EVENT_KEY = ["session_id", "event_timestamp", "event_details"]
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process every row available now in micro-batches, then stop."""
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _new_rows(batch: DataFrame, prior: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -67,11 +67,68 @@ class ActivityIngest:
         return rows.select(*INGEST_COLUMNS) if rows is not None else None
 
 
+_SESSION_UPDATE_SCHEMA = (
+    "session_id string, start_us long, end_us long, event_count long, old_start_us long, old_end_us long"
+)
+_SESSION_STATE_SCHEMA = "start_us long, end_us long, event_count long"
+
+
+def _merge_session(key, batches, state):
+    """Fold one session's new rows into its kept (start, end, count); emit the new and previous values."""
+    import pandas as pd
+
+    if state.exists:
+        start, end, count = state.get
+        old_start, old_end = start, end
+    else:
+        start = end = old_start = old_end = None
+        count = 0
+    for rows in batches:
+        if rows.empty:
+            continue
+        low, high = int(rows["us"].min()), int(rows["us"].max())
+        start = low if start is None else min(start, low)
+        end = high if end is None else max(end, high)
+        count += len(rows)
+    state.update((start, end, count))
+    yield pd.DataFrame(
+        {
+            "session_id": [key[0]],
+            "start_us": [start],
+            "end_us": [end],
+            "event_count": [count],
+            "old_start_us": pd.array([old_start], dtype="Int64"),
+            "old_end_us": pd.array([old_end], dtype="Int64"),
+        }
+    )
+
+
+def session_updates(stream: DataFrame) -> DataFrame:
+    """Streaming sessions changed by each micro-batch, with their values before it.
+
+    The running start, end and count of every session live in Spark's state
+    store (checkpointed with the query), so a batch costs work in proportion to
+    its own rows and a restarted query neither loses nor repeats a row. No
+    watermark: a session takes rows however late they arrive.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = stream.select("session_id", epoch_micros(F.col("event_timestamp")).alias("us"))
+    return rows.groupBy("session_id").applyInPandasWithState(
+        _merge_session, _SESSION_UPDATE_SCHEMA, _SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _from_us(column: str) -> Column:
+    return F.timestamp_micros(F.col(column)).cast("timestamp_ntz")
+
+
 class SessionState:
-    """Per-session start, end and event count, merged batch by batch.
+    """Session rows and per-day session deltas written from the stateful session updates.
 
-    Optionally keeps per-day deltas (sessions and seconds) so the daily
-    unique-session table follows sessions whose first event moves to another day.
+    Each micro-batch appends the sessions it changed (the newest row per
+    session wins on read) and, with ``with_daily``, per-day deltas that move a
+    session from its previous day to its new one.
     """
 
     def __init__(self, spark: SparkSession, path: str, with_daily: bool):
@@ -79,50 +136,31 @@ class SessionState:
         self.sessions = BatchTable(spark, f"{path}/sessions")
         self.daily = BatchTable(spark, f"{path}/daily_deltas") if with_daily else None
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spans = batch.groupBy("session_id").agg(
-            F.min("event_timestamp").alias("b_start"), F.max("event_timestamp").alias("b_end"), F.count(F.lit(1)).alias("b_count")
-        )
-        prior = self.sessions.visible(before=batch_id)
-        if prior is not None:
-            prior = latest_per_key(prior.join(spans.select("session_id"), "session_id", "left_semi"), ["session_id"])
-            merged = spans.join(prior, "session_id", "left")
-        else:
-            merged = spans.select(
-                "*",
-                F.lit(None).cast("timestamp_ntz").alias("session_start"),
-                F.lit(None).cast("timestamp_ntz").alias("session_end"),
-                F.lit(None).cast("bigint").alias("event_count"),
+    def handle(self, updates: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of :func:`session_updates` output; a replayed batch is skipped."""
+        if not self.sessions.is_committed(batch_id):
+            self.sessions.append(
+                updates.select(
+                    "session_id", _from_us("start_us").alias("session_start"), _from_us("end_us").alias("session_end"), "event_count"
+                ),
+                batch_id,
             )
-        merged = merged.select(
-            "session_id",
-            F.col("session_start").alias("old_start"),
-            F.col("session_end").alias("old_end"),
-            F.least("b_start", "session_start").alias("session_start"),
-            F.greatest("b_end", "session_end").alias("session_end"),
-            (F.col("b_count") + F.coalesce(F.col("event_count"), F.lit(0))).alias("event_count"),
-        )
-        done_sessions = self.sessions.is_committed(batch_id)
-        done_daily = self.daily is None or self.daily.is_committed(batch_id)
-        if done_sessions and done_daily:
-            return
-        merged = merged.cache()
-        if self.daily is not None and not done_daily:
-            old = merged.where(F.col("old_start").isNotNull()).select(
-                day_of(F.col("old_start")).alias("session_date"),
+        if self.daily is not None and not self.daily.is_committed(batch_id):
+            old = updates.where(F.col("old_start_us").isNotNull()).select(
+                day_of(_from_us("old_start_us")).alias("session_date"),
                 F.lit(-1).cast("bigint").alias("sessions"),
-                (-whole_seconds_between(F.col("old_start"), F.col("old_end"))).alias("seconds"),
+                (-whole_seconds_between(_from_us("old_start_us"), _from_us("old_end_us"))).alias("seconds"),
             )
-            new = merged.select(
-                day_of(F.col("session_start")).alias("session_date"),
+            new = updates.select(
+                day_of(_from_us("start_us")).alias("session_date"),
                 F.lit(1).cast("bigint").alias("sessions"),
-                whole_seconds_between(F.col("session_start"), F.col("session_end")).alias("seconds"),
+                whole_seconds_between(_from_us("start_us"), _from_us("end_us")).alias("seconds"),
             )
             delta = old.unionByName(new).groupBy("session_date").agg(F.sum("sessions").alias("sessions"), F.sum("seconds").alias("seconds"))
             self.daily.append(delta, batch_id)
-        if not done_sessions:
-            self.sessions.append(merged.select("session_id", "session_start", "session_end", "event_count"), batch_id)
-        merged.unpersist()
+
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        run_until_caught_up(session_updates(stream), self.handle, checkpoint, "update")
 
     def session_table(self) -> DataFrame | None:
         rows = self.sessions.visible()
@@ -202,7 +240,7 @@ def streaming_session_summary_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base, checkpoint = _paths(spark, root, "streaming_session_summary")
     state = SessionState(spark, base, with_daily=False)
-    run_until_caught_up(stream_table(spark, root, "website_activity"), state.handle, checkpoint)
+    state.run(stream_table(spark, root, "website_activity"), checkpoint)
     return state.session_table() or _empty(
         spark,
         "session_id string, session_start timestamp_ntz, session_end timestamp_ntz, session_date date, session_seconds bigint, event_count bigint",
@@ -213,7 +251,7 @@ def streaming_daily_unique_sessions_job(spark: SparkSession, root: str) -> DataF
     use_utc(spark)
     base, checkpoint = _paths(spark, root, "streaming_daily_unique_sessions")
     state = SessionState(spark, base, with_daily=True)
-    run_until_caught_up(stream_table(spark, root, "website_activity"), state.handle, checkpoint)
+    state.run(stream_table(spark, root, "website_activity"), checkpoint)
     return state.daily_table() or _empty(spark, "session_date date, unique_sessions bigint, avg_session_seconds double")
 
 

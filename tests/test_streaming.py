@@ -54,7 +54,9 @@ def test_ingest_in_batches_equals_batch_ingest(spark, arriving):
 
 def test_sessions_and_days_follow_late_rows(spark, arriving):
     state = SessionState(spark, tempfile.mkdtemp(prefix="sessions-"), with_daily=True)
-    _run(spark, arriving, "website_activity", state.handle)
+    stream = stream_table(spark, arriving, "website_activity", files_per_trigger=1, pattern="website_activity-*.parquet")
+    state.run(stream, tempfile.mkdtemp(prefix="ckpt-"))
+    assert state.sessions.commits().count() == 4
     source = read_table(spark, data_dir("odd"), "website_activity")
     assert _rows(state.session_table()) == _rows(activity.session_summary(source))
     assert _rows(state.daily_table()) == _rows(activity.daily_unique_sessions(source))
@@ -74,13 +76,14 @@ def test_queue_renumbers_recipes_touched_by_late_orders(spark, arriving):
     assert _rows(queue.table()) == _rows(expected)
 
 
-def test_replayed_batch_changes_nothing(spark):
-    source = read_table(spark, data_dir("odd"), "website_activity")
-    first, second = source.randomSplit([0.5, 0.5], seed=7)
+def test_replayed_batch_changes_nothing(spark, arriving):
     state = SessionState(spark, tempfile.mkdtemp(prefix="replay-"), with_daily=True)
-    state.handle(first, 0)
-    state.handle(second, 1)
-    state.handle(second, 1)
+    stream = stream_table(spark, arriving, "website_activity", files_per_trigger=2, pattern="website_activity-*.parquet")
+    state.run(stream, tempfile.mkdtemp(prefix="ckpt-"))
+    # A replay of batch 0 after a failure delivers it again; its rows are already committed.
+    made_up = spark.createDataFrame([("s-new", 0, 1, 1, None, None)], "session_id string, start_us long, end_us long, event_count long, old_start_us long, old_end_us long")
+    state.handle(made_up, 0)
+    source = read_table(spark, data_dir("odd"), "website_activity")
     assert _rows(state.session_table()) == _rows(activity.session_summary(source))
     assert _rows(state.daily_table()) == _rows(activity.daily_unique_sessions(source))
 
