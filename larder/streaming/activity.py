@@ -186,29 +186,33 @@ class SessionState:
         )
 
 
+def new_views(stream: DataFrame) -> DataFrame:
+    """Streaming recipe views never seen before: distinct (session, time, recipe id), NULL ids included.
+
+    Spark's streaming deduplication keeps every view key in the state store
+    with no watermark, so a copy is dropped however late it arrives.
+    """
+    return (
+        with_event_fields(stream.select("session_id", "event_timestamp", "event_details"))
+        .where(F.col("event_type") == VIEW_RECIPE)
+        .select("session_id", "event_timestamp", "recipe_id", day_of(F.col("event_timestamp")).alias("view_date"))
+        .dropDuplicates(["session_id", "event_timestamp", "recipe_id"])
+    )
+
+
 class RecipeViews:
-    """Distinct recipe views seen so far, and view counts per day and recipe kept as per-batch deltas."""
+    """View counts per day and recipe, kept as per-batch deltas of first-seen views."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.seen = BatchTable(spark, f"{path}/seen_views", ["view_date"])
         self.counts = BatchTable(spark, f"{path}/view_count_deltas")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        views = (
-            with_event_fields(batch.select("session_id", "event_timestamp", "event_details"))
-            .where(F.col("event_type") == VIEW_RECIPE)
-            .select("session_id", "event_timestamp", "recipe_id", day_of(F.col("event_timestamp")).alias("view_date"))
-            .distinct()
-        )
-        prior = self.seen.visible(before=batch_id)
-        if prior is not None:
-            prior = prior.join(views.select("view_date").distinct(), "view_date", "left_semi").select("session_id", "event_timestamp", "recipe_id")
-        new = _new_rows(views, prior, ["session_id", "event_timestamp", "recipe_id"]).cache()
+    def handle(self, views: DataFrame, batch_id: int) -> None:
+        """Write the counts of one micro-batch of :func:`new_views`; a replayed batch is skipped."""
         if not self.counts.is_committed(batch_id):
-            self.counts.append(new.groupBy("view_date", "recipe_id").agg(F.count(F.lit(1)).alias("view_count")), batch_id)
-        if not self.seen.is_committed(batch_id):
-            self.seen.append(new, batch_id)
-        new.unpersist()
+            self.counts.append(views.groupBy("view_date", "recipe_id").agg(F.count(F.lit(1)).alias("view_count")), batch_id)
+
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        run_until_caught_up(new_views(stream), self.handle, checkpoint)
 
     def table(self) -> DataFrame | None:
         rows = self.counts.visible()
@@ -259,5 +263,5 @@ def streaming_recipe_views_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base, checkpoint = _paths(spark, root, "streaming_recipe_views")
     views = RecipeViews(spark, base)
-    run_until_caught_up(stream_table(spark, root, "website_activity"), views.handle, checkpoint)
+    views.run(stream_table(spark, root, "website_activity"), checkpoint)
     return views.table() or _empty(spark, "view_date date, recipe_id string, view_count bigint")

@@ -64,7 +64,8 @@ def test_sessions_and_days_follow_late_rows(spark, arriving):
 
 def test_recipe_views_count_each_copy_once(spark, arriving):
     views = RecipeViews(spark, tempfile.mkdtemp(prefix="views-"))
-    _run(spark, arriving, "website_activity", views.handle)
+    stream = stream_table(spark, arriving, "website_activity", files_per_trigger=1, pattern="website_activity-*.parquet")
+    views.run(stream, tempfile.mkdtemp(prefix="ckpt-"))
     expected = activity.recipe_views_by_day(read_table(spark, data_dir("odd"), "website_activity"))
     assert _rows(views.table()) == _rows(expected)
 
