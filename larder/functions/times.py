@@ -9,8 +9,25 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` value."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` value, whatever the session time zone.
+
+    Built from the calendar day and the time of day, which ``timestamp_ntz``
+    carries without a zone, so no conversion through the session zone (and its
+    daylight-saving shifts) takes place.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (
+        day * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The ``timestamp_ntz`` that is ``micros`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
 def epoch_seconds_floor(ts: Column) -> Column:

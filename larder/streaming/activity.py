@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.events import VIEW_RECIPE, with_event_fields
-from larder.functions.times import day_of, epoch_micros, mean_half_up, whole_seconds_between
+from larder.functions.times import day_of, epoch_micros, from_epoch_micros, mean_half_up, whole_seconds_between
 from larder.plans.activity import INGEST_COLUMNS, parse_distinct, quarantined_events, valid_events
 from larder.session import output_path, use_utc
 from larder.sources.tables import stream_table
@@ -120,7 +120,7 @@ def session_updates(stream: DataFrame) -> DataFrame:
 
 
 def _from_us(column: str) -> Column:
-    return F.timestamp_micros(F.col(column)).cast("timestamp_ntz")
+    return from_epoch_micros(F.col(column))
 
 
 class SessionState:

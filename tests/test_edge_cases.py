@@ -263,3 +263,25 @@ def test_funnel_counts_steps_only_in_order(spark):
     assert (row.sessions, row.searched, row.viewed_after_search, row.saved_after_view) == (3, 3, 1, 1)
     rates = {r.recipe_id: (r.viewer_sessions, r.saver_sessions, r.save_rate) for r in activity.recipe_save_rate(events).collect()}
     assert rates == {"r1": (3, 2, 2 / 3)}
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    from larder.functions.times import epoch_micros, from_epoch_micros
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2025-11-02 is a daylight-saving change in New York; ntz values must not notice it.
+        df = spark.createDataFrame(
+            [(dt.datetime(2025, 11, 2, 0, 30, 0, 500000), dt.datetime(2025, 11, 2, 3, 30, 1))], "a timestamp_ntz, b timestamp_ntz"
+        )
+        row = df.select(
+            epoch_micros(F.col("a")).alias("us"),
+            whole_seconds_between(F.col("a"), F.col("b")).alias("s"),
+            from_epoch_micros(epoch_micros(F.col("a"))).alias("back"),
+        ).first()
+        assert row.us == int((dt.datetime(2025, 11, 2, 0, 30, 0, 500000) - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+        assert row.s == 3 * 3600 + 1
+        assert row.back == dt.datetime(2025, 11, 2, 0, 30, 0, 500000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
