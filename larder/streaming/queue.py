@@ -13,6 +13,12 @@ from larder.streaming.batches import BatchTable
 
 _ORDER_COLUMNS = ["order_id", "customer_id", "recipe_id", "ordered_at"]
 QUEUE_COLUMNS = ["recipe_id", "customer_id", "order_id", "ordered_at", "fulfill_order"]
+# Hash buckets the arrived orders are laid out in, so a batch reads back only the recipes it touches.
+RECIPE_BUCKETS = 256
+
+
+def _recipe_bucket():
+    return F.pmod(F.xxhash64("recipe_id"), F.lit(RECIPE_BUCKETS)).cast("int")
 
 
 class FulfilmentQueue:
@@ -24,18 +30,20 @@ class FulfilmentQueue:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.arrived = BatchTable(spark, f"{path}/arrived")
+        self.arrived = BatchTable(spark, f"{path}/arrived", ["recipe_bucket"])
         self.queues = BatchTable(spark, f"{path}/queues")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*_ORDER_COLUMNS)
+        rows = batch.select(*_ORDER_COLUMNS).withColumn("recipe_bucket", _recipe_bucket())
         if not self.queues.is_committed(batch_id):
             prior = self.arrived.visible(before=batch_id)
-            touched = rows.select("recipe_id").distinct()
+            touched = rows.select("recipe_bucket", "recipe_id").distinct()
             everything = rows
             if prior is not None:
-                everything = prior.select(*_ORDER_COLUMNS).join(touched, "recipe_id", "left_semi").unionByName(rows)
-            self.queues.append(fulfilment_queue(everything), batch_id)
+                # Joining on the bucket lets dynamic partition pruning skip the buckets this batch never touches.
+                earlier = prior.join(touched, ["recipe_bucket", "recipe_id"], "left_semi").select(*rows.columns)
+                everything = earlier.unionByName(rows)
+            self.queues.append(fulfilment_queue(everything.drop("recipe_bucket")), batch_id)
         if not self.arrived.is_committed(batch_id):
             self.arrived.append(rows, batch_id)
 

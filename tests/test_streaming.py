@@ -94,9 +94,8 @@ def test_stopped_attempt_stays_invisible(spark):
     queue = FulfilmentQueue(spark, tempfile.mkdtemp(prefix="stopped-"))
     queue.handle(source, 0)
     # Files of an attempt whose commit never happened must not be read.
-    source.withColumn("_batch", F.lit(1).cast("bigint")).withColumn("_attempt", F.lit("lost")).write.mode("append").partitionBy(
-        "_batch", "_attempt"
-    ).parquet(queue.arrived.path + "/data")
+    leftover = source.withColumn("recipe_bucket", F.lit(0)).withColumn("_batch", F.lit(1).cast("bigint")).withColumn("_attempt", F.lit("lost"))
+    leftover.write.mode("append").partitionBy(*queue.arrived.partition_by, "_batch", "_attempt").parquet(queue.arrived.path + "/data")
     assert queue.arrived.visible().count() == source.count()
 
 
