@@ -33,6 +33,10 @@ def _offsets(staged: DataFrame, groups: Sequence[str], measure: Column, group_mi
     )
 
 
+# Largest run of copies expanded by one task; longer runs are cut into chunks spread over the cluster.
+COPY_CHUNK = 100_000
+
+
 def number_rows(
     df: DataFrame,
     groups: Sequence[str],
@@ -40,22 +44,50 @@ def number_rows(
     bucket: Column,
     out: str,
     group_min: Sequence[str] = (),
+    chunk: int = COPY_CHUNK,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group under ``order`` (``row_number`` semantics).
 
     ``groups`` must be non-NULL columns; ``bucket`` must be non-decreasing in
     ``order`` within a group. For each column in ``group_min`` the group's
     minimum is added as ``group_min_<column>``.
+
+    Exact copies are first collapsed into one row with a count (combined on
+    the map side), numbered as a run of consecutive positions and expanded
+    again, so even a group of copies holding a large share of all rows is
+    never sorted or expanded by a single task.
     """
-    staged = df.withColumn("_bucket", bucket).repartition(*groups, "_bucket")
-    offsets = _offsets(staged, groups, F.count(F.lit(1)), group_min)
-    inner = Window.partitionBy(*groups, "_bucket").orderBy(*order)
-    return (
-        staged.withColumn("_rn", F.row_number().over(inner))
+    columns = df.columns
+    staged = (
+        df.withColumn("_bucket", bucket)
+        .groupBy(*columns, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .repartition(*groups, "_bucket")
+    )
+    offsets = _offsets(staged, groups, F.sum("_copies"), group_min)
+    running = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (
+        staged.withColumn("_last", F.sum("_copies").over(running))
         .join(offsets, [*groups, "_bucket"])
-        .withColumn(out, (F.col("_rn") + F.col("_offset")).cast("int"))
-        .drop("_bucket", "_offset", "_rn")
+        .withColumn("_last", F.col("_last") + F.col("_offset"))
+        .withColumn("_first", F.col("_last") - F.col("_copies") + 1)
+        .drop("_bucket", "_offset")
+    )
+    return _expand_runs(runs, out, chunk).drop("_first", "_last", "_copies")
+
+
+def _expand_runs(runs: DataFrame, out: str, chunk: int) -> DataFrame:
+    """One row per position from ``_first`` to ``_last``; long runs are expanded chunk by chunk in parallel."""
+    short = runs.where(F.col("_copies") <= chunk).withColumn(out, F.explode(F.sequence("_first", "_last")))
+    chunk_starts = F.sequence(F.col("_first"), F.col("_last"), F.lit(chunk).cast("bigint"))
+    long = (
+        runs.where(F.col("_copies") > chunk)
+        .withColumn("_start", F.explode(chunk_starts))
+        .repartition("_start")
+        .withColumn(out, F.explode(F.sequence(F.col("_start"), F.least(F.col("_last"), F.col("_start") + (chunk - 1)))))
+        .drop("_start")
     )
+    return short.unionByName(long).withColumn(out, F.col(out).cast("int"))
 
 
 def count_strictly_earlier(

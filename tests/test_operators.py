@@ -34,13 +34,17 @@ def _events(n_hot=3000, n_groups=40, seed=3):
     return rows
 
 
-def test_number_rows_equals_plain_row_number(spark):
-    df = spark.createDataFrame(_events(), "g string, t timestamp_ntz, kind string, id bigint")
+@pytest.mark.parametrize("chunk", [100_000, 7])
+def test_number_rows_equals_plain_row_number(spark, chunk):
+    rows = _events()
+    copies = [("hot", START + dt.timedelta(hours=30), "a", 424242)] * 250
+    df = spark.createDataFrame(rows + copies, "g string, t timestamp_ntz, kind string, id bigint")
     order = [F.col("t").asc(), F.col("id").asc()]
     bucket = F.floor(epoch_micros(F.col("t")) / F.lit(3_600_000_000)).cast("bigint")
-    got = number_rows(df, ["g"], order, bucket, "n")
+    got = number_rows(df, ["g"], order, bucket, "n", chunk=chunk)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
+    assert got.count() == df.count()
+    assert sorted(got.select("g", "id", "n").collect()) == sorted(want.select("g", "id", "n").collect())
 
 
 def test_count_strictly_earlier_equals_brute_force(spark):
