@@ -261,6 +261,7 @@ def session_funnel_by_day(activity: DataFrame) -> DataFrame:
     firsts = events.groupBy("session_id").agg(
         F.min("event_timestamp").alias("_start"),
         F.min(F.when(F.col("event_type") == SEARCH, F.col("event_timestamp"))).alias("_search"),
+        F.max(F.when(F.col("event_type") == SAVE_RECIPE, F.col("event_timestamp"))).alias("_last_save"),
     )
     views = (
         events.where(F.col("event_type") == VIEW_RECIPE)
@@ -269,15 +270,10 @@ def session_funnel_by_day(activity: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(F.min("event_timestamp").alias("_view"))
     )
-    saves = (
-        events.where(F.col("event_type") == SAVE_RECIPE)
-        .join(views, "session_id")
-        .where(F.col("event_timestamp") > F.col("_view"))
-        .select("session_id")
-        .distinct()
-        .withColumn("_saved", F.lit(True))
+    # Some save follows the first later view exactly when the session's last save does.
+    per_session = firsts.join(views, "session_id", "left").withColumn(
+        "_saved", F.when(F.col("_last_save") > F.col("_view"), F.lit(True))
     )
-    per_session = firsts.join(views, "session_id", "left").join(saves, "session_id", "left")
     return per_session.groupBy(day_of(F.col("_start")).alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count("_search").alias("searched"),
