@@ -1,8 +1,11 @@
 """Streaming versions of the clickstream tables: ingest, sessions, daily sessions, recipe views.
 
-No watermark is used: the tables must take rows however late they arrive, so
-the state lives in the written tables themselves and each batch looks up only
-the prior rows it can affect (its sessions, its days).
+No watermark is used: the tables must take rows however late they arrive.
+Sessions keep their running start, end and count in Spark's state store and
+recipe views their distinct keys, so those batches cost work in proportion to
+their own rows. The ingest compares each batch with the already written events
+of the same days only (the table is partitioned by day), rather than keeping
+every event text in the state store a second time.
 """
 
 from __future__ import annotations
