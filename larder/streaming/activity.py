@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from larder.functions.events import VIEW_RECIPE, with_event_fields
 from larder.functions.times import day_of, epoch_micros, from_epoch_micros, mean_half_up, whole_seconds_between
 from larder.plans.activity import INGEST_COLUMNS, parse_distinct, quarantined_events, valid_events
-from larder.session import output_path, use_utc
+from larder.session import use_utc
 from larder.sources.tables import stream_table
-from larder.streaming.batches import BatchTable, latest_per_key
+from larder.streaming.batches import BatchTable, job_folder, latest_per_key
 
 _EVENT_KEY = ["session_id", "event_timestamp", "event_details"]
 
@@ -224,18 +224,13 @@ class RecipeViews:
         return rows.groupBy("view_date", "recipe_id").agg(F.sum("view_count").alias("view_count"))
 
 
-def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = output_path(spark, root, name)
-    return base, f"{base}/_checkpoint"
-
-
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
 def streaming_activity_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    base, checkpoint = _paths(spark, root, "streaming_activity_ingest")
+    base, checkpoint = job_folder(spark, root, "streaming_activity_ingest")
     sink = ActivityIngest(spark, base)
     run_until_caught_up(stream_table(spark, root, "website_activity"), sink.handle, checkpoint)
     return sink.table() or _empty(
@@ -245,7 +240,7 @@ def streaming_activity_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_session_summary_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    base, checkpoint = _paths(spark, root, "streaming_session_summary")
+    base, checkpoint = job_folder(spark, root, "streaming_session_summary")
     state = SessionState(spark, base, with_daily=False)
     state.run(stream_table(spark, root, "website_activity"), checkpoint)
     return state.session_table() or _empty(
@@ -256,7 +251,7 @@ def streaming_session_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_daily_unique_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    base, checkpoint = _paths(spark, root, "streaming_daily_unique_sessions")
+    base, checkpoint = job_folder(spark, root, "streaming_daily_unique_sessions")
     state = SessionState(spark, base, with_daily=True)
     state.run(stream_table(spark, root, "website_activity"), checkpoint)
     return state.daily_table() or _empty(spark, "session_date date, unique_sessions bigint, avg_session_seconds double")
@@ -264,7 +259,7 @@ def streaming_daily_unique_sessions_job(spark: SparkSession, root: str) -> DataF
 
 def streaming_recipe_views_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    base, checkpoint = _paths(spark, root, "streaming_recipe_views")
+    base, checkpoint = job_folder(spark, root, "streaming_recipe_views")
     views = RecipeViews(spark, base)
     views.run(stream_table(spark, root, "website_activity"), checkpoint)
     return views.table() or _empty(spark, "view_date date, recipe_id string, view_count bigint")

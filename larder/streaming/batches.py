@@ -16,6 +16,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.session import output_path
+
+# Version of the streaming jobs' state and folder layout. A checkpoint can only be
+# resumed by the query plan that wrote it, so a change to a job's stateful
+# operators or table layout bumps this and the job starts in a fresh folder.
+LAYOUT_VERSION = 3
+
+
+def job_folder(spark: SparkSession, source_root: str, job: str) -> tuple[str, str]:
+    """(table folder, checkpoint folder) of a streaming job for one input folder."""
+    base = f"{output_path(spark, source_root, job)}/layout={LAYOUT_VERSION}"
+    return base, f"{base}/_checkpoint"
+
 
 class BatchTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):

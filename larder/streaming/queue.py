@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans.fulfilment import fulfilment_queue
-from larder.session import output_path, use_utc
+from larder.session import use_utc
 from larder.sources.tables import stream_table
 from larder.streaming.activity import run_until_caught_up
-from larder.streaming.batches import BatchTable
+from larder.streaming.batches import BatchTable, job_folder
 
 _ORDER_COLUMNS = ["order_id", "customer_id", "recipe_id", "ordered_at"]
 QUEUE_COLUMNS = ["recipe_id", "customer_id", "order_id", "ordered_at", "fulfill_order"]
@@ -57,9 +57,9 @@ class FulfilmentQueue:
 
 def streaming_fulfilment_queue_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    base = output_path(spark, root, "streaming_fulfilment_queue")
+    base, checkpoint = job_folder(spark, root, "streaming_fulfilment_queue")
     queue = FulfilmentQueue(spark, base)
-    run_until_caught_up(stream_table(spark, root, "customer_lost_orders"), queue.handle, f"{base}/_checkpoint")
+    run_until_caught_up(stream_table(spark, root, "customer_lost_orders"), queue.handle, checkpoint)
     return queue.table() or spark.createDataFrame(
         [], "recipe_id bigint, customer_id bigint, order_id bigint, ordered_at timestamp_ntz, fulfill_order int"
     )
