@@ -26,3 +26,29 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_upsert_rerun_and_older_batches_leave_the_newest_versions(spark):
+    import datetime as dt
+    import tempfile
+
+    from larder.sources.sinks import upsert_latest
+    from larder.sources.tables import SCHEMAS
+
+    spark.conf.set("larder.warehouse.dir", tempfile.mkdtemp(prefix="upsert-"))
+    try:
+        def batch(rows):
+            return spark.createDataFrame(rows, SCHEMAS["customer_data"])
+
+        # Made-up customer versions for the test.
+        new = batch([(1, "Ana", "Lee", "new@example.test", "B", "KY", dt.datetime(2025, 10, 1)), (2, "Bo", None, None, "C", "TX", dt.datetime(2025, 9, 5))])
+        old = batch([(1, "Ana", "Lee", "old@example.test", "A", "KY", dt.datetime(2025, 9, 1))])
+        first = upsert_latest(spark, "/inputs", "customers", new, ["customer_id"], "updated_at")
+        expected = sorted(tuple(r) for r in first.collect())
+        again = upsert_latest(spark, "/inputs", "customers", new, ["customer_id"], "updated_at")
+        older = upsert_latest(spark, "/inputs", "customers", old, ["customer_id"], "updated_at")
+        assert sorted(tuple(r) for r in again.collect()) == expected
+        assert sorted(tuple(r) for r in older.collect()) == expected
+        assert [r.email for r in older.where("customer_id = 1").collect()] == ["new@example.test"]
+    finally:
+        spark.conf.unset("larder.warehouse.dir")
