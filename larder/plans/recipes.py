@@ -47,11 +47,13 @@ def shopping_list_all_chefs(recipes: DataFrame) -> DataFrame:
 
 def recipe_tag_first_recipe(recipes: DataFrame) -> DataFrame:
     """For each cleaned tag (lower-cased, trimmed, quotes removed): the lowest recipe id and its name."""
-    tags = recipes.select("recipe_id", "recipe_name", F.explode("tag_list").alias("_tag")).where(F.col("_tag").isNotNull())
+    tags = recipes.select("recipe_id", F.explode("tag_list").alias("_tag")).where(F.col("_tag").isNotNull())
     first = tags.groupBy(strip_quotes(F.trim(F.lower(F.col("_tag")))).alias("recipe_tag")).agg(
-        F.min(F.struct("recipe_id", "recipe_name")).alias("_first")
+        F.min("recipe_id").alias("first_recipe_id")
     )
-    return first.select("recipe_tag", F.col("_first.recipe_id").alias("first_recipe_id"), F.col("_first.recipe_name").alias("recipe_name"))
+    # One row per distinct tag: a hash aggregate of ids, then the names of just those recipes.
+    names = recipes.select(F.col("recipe_id").alias("first_recipe_id"), "recipe_name")
+    return first.join(names, "first_recipe_id").select("recipe_tag", "first_recipe_id", "recipe_name")
 
 
 def _search(recipes: DataFrame, chefs: DataFrame, same_step: bool, emails=SEARCH_CHEF_EMAILS) -> DataFrame:
