@@ -18,7 +18,7 @@ from larder.functions.times import day_of, epoch_micros, from_epoch_micros, mean
 from larder.plans.activity import INGEST_COLUMNS, parse_distinct, quarantined_events, valid_events
 from larder.session import use_utc
 from larder.sources.tables import stream_table
-from larder.streaming.batches import BatchTable, job_folder, latest_per_key
+from larder.streaming.batches import COMPACT_EVERY, BatchTable, job_folder, latest_per_key
 
 _EVENT_KEY = ["session_id", "event_timestamp", "event_details"]
 
@@ -134,10 +134,11 @@ class SessionState:
     session from its previous day to its new one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, with_daily: bool):
+    def __init__(self, spark: SparkSession, path: str, with_daily: bool, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.sessions = BatchTable(spark, f"{path}/sessions")
         self.daily = BatchTable(spark, f"{path}/daily_deltas") if with_daily else None
+        self.compact_every = compact_every
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of :func:`session_updates` output; a replayed batch is skipped."""
@@ -161,6 +162,10 @@ class SessionState:
             )
             delta = old.unionByName(new).groupBy("session_date").agg(F.sum("sessions").alias("sessions"), F.sum("seconds").alias("seconds"))
             self.daily.append(delta, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.sessions.compact(batch_id, lambda rows: latest_per_key(rows, ["session_id"]))
+            if self.daily is not None:
+                self.daily.compact(batch_id, _sum_daily)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         run_until_caught_up(session_updates(stream), self.handle, checkpoint, "update")
@@ -183,12 +188,18 @@ class SessionState:
         rows = self.daily.visible() if self.daily is not None else None
         if rows is None:
             return None
-        totals = rows.groupBy("session_date").agg(F.sum("sessions").alias("unique_sessions"), F.sum("seconds").alias("_seconds"))
-        return totals.where(F.col("unique_sessions") > 0).select(
-            "session_date", "unique_sessions", mean_half_up(F.col("_seconds"), F.col("unique_sessions")).alias("avg_session_seconds")
+        totals = _sum_daily(rows)
+        return totals.where(F.col("sessions") > 0).select(
+            "session_date",
+            F.col("sessions").alias("unique_sessions"),
+            mean_half_up(F.col("seconds"), F.col("sessions")).alias("avg_session_seconds"),
         )
 
 
+def _sum_daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("session_date").agg(F.sum("sessions").alias("sessions"), F.sum("seconds").alias("seconds"))
+
+
 def new_views(stream: DataFrame) -> DataFrame:
     """Streaming recipe views never seen before: distinct (session, time, recipe id), NULL ids included.
 
@@ -206,22 +217,27 @@ def new_views(stream: DataFrame) -> DataFrame:
 class RecipeViews:
     """View counts per day and recipe, kept as per-batch deltas of first-seen views."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
         self.counts = BatchTable(spark, f"{path}/view_count_deltas")
+        self.compact_every = compact_every
 
     def handle(self, views: DataFrame, batch_id: int) -> None:
         """Write the counts of one micro-batch of :func:`new_views`; a replayed batch is skipped."""
         if not self.counts.is_committed(batch_id):
             self.counts.append(views.groupBy("view_date", "recipe_id").agg(F.count(F.lit(1)).alias("view_count")), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.counts.compact(batch_id, _sum_views)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         run_until_caught_up(new_views(stream), self.handle, checkpoint)
 
     def table(self) -> DataFrame | None:
         rows = self.counts.visible()
-        if rows is None:
-            return None
-        return rows.groupBy("view_date", "recipe_id").agg(F.sum("view_count").alias("view_count"))
+        return _sum_views(rows) if rows is not None else None
+
+
+def _sum_views(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("view_date", "recipe_id").agg(F.sum("view_count").alias("view_count"))
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Tables written one micro-batch at a time, with a commit log deciding what is visible.
 
 Every batch writes its rows under ``_batch=<id>/_attempt=<uuid>`` and then
-appends ``(_batch, _attempt)`` to the table's commit log. Readers see only
-committed attempts, so files left by a stopped attempt stay invisible, and a
-batch that is already committed is skipped when the stream replays it. Nothing
-is ever overwritten or removed, which keeps each batch's work proportional to
-the batch (plus whatever prior rows it must look up).
+appends ``(_batch, _attempt, _base)`` to the table's commit log. Readers see
+only committed attempts, so files left by a stopped attempt stay invisible, and
+a batch that is already committed is skipped when the stream replays it.
+
+A table whose rows supersede one another can be compacted: the reduced current
+state is written as a *base* attempt of a batch, and readers start from the
+newest base instead of the first batch. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from larder.session import output_path
 # Version of the streaming jobs' state and folder layout. A checkpoint can only be
 # resumed by the query plan that wrote it, so a change to a job's stateful
 # operators or table layout bumps this and the job starts in a fresh folder.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
+# Micro-batches between compactions of a table whose rows supersede one another.
+COMPACT_EVERY = 20
 
 
 def job_folder(spark: SparkSession, source_root: str, job: str) -> tuple[str, str]:
@@ -56,12 +60,14 @@ class BatchTable:
     def commits(self) -> DataFrame | None:
         return self._read(self._commits)
 
-    def is_committed(self, batch_id: int) -> bool:
+    def is_committed(self, batch_id: int, base: bool = False) -> bool:
         log = self.commits()
-        return log is not None and log.where(F.col("_batch") == batch_id).limit(1).count() > 0
+        if log is None:
+            return False
+        return log.where((F.col("_batch") == batch_id) & (F.col("_base") == base)).limit(1).count() > 0
 
     def visible(self, before: int | None = None) -> DataFrame | None:
-        """Rows of committed attempts, optionally only of batches before ``before``.
+        """Rows of committed attempts from the newest base on, optionally only of batches before ``before``.
 
         Columns include ``_batch``; ``_attempt`` is dropped.
         """
@@ -71,16 +77,34 @@ class BatchTable:
         if before is not None:
             data = data.where(F.col("_batch") < before)
             log = log.where(F.col("_batch") < before)
-        return data.join(F.broadcast(log.select("_batch", "_attempt").distinct()), ["_batch", "_attempt"], "left_semi").drop("_attempt")
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as batch ``batch_id`` and commit it."""
+        newest_base = log.where(F.col("_base")).agg(F.max("_batch")).first()[0]
+        if newest_base is not None:
+            base_attempts = log.where(F.col("_base") & (F.col("_batch") == newest_base))
+            later = log.where(~F.col("_base") & (F.col("_batch") > newest_base))
+            log = base_attempts.unionByName(later)
+        keys = F.broadcast(log.select("_batch", "_attempt").distinct())
+        return data.join(keys, ["_batch", "_attempt"], "left_semi").drop("_attempt")
+
+    def append(self, df: DataFrame, batch_id: int, base: bool = False) -> None:
+        """Write ``df`` as batch ``batch_id`` (or as its base) and commit it."""
         attempt = uuid.uuid4().hex
         staged = df.withColumn("_batch", F.lit(batch_id).cast("bigint")).withColumn("_attempt", F.lit(attempt))
         staged.write.mode("append").partitionBy(*self.partition_by, "_batch", "_attempt").parquet(self._data)
-        commit = self.spark.createDataFrame([(batch_id, attempt)], "_batch bigint, _attempt string")
+        commit = self.spark.createDataFrame([(batch_id, attempt, base)], "_batch bigint, _attempt string, _base boolean")
         commit.coalesce(1).write.mode("append").parquet(self._commits)
 
+    def compact(self, batch_id: int, reduce) -> None:
+        """Write ``reduce(visible rows up to batch_id)`` as the base of ``batch_id``, unless already done.
+
+        ``reduce`` maps the visible rows (with ``_batch``) to the rows a reader
+        should start from; it must drop ``_batch``.
+        """
+        if self.is_committed(batch_id, base=True):
+            return
+        rows = self.visible(before=batch_id + 1)
+        if rows is not None:
+            self.append(reduce(rows), batch_id, base=True)
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row from the newest batch (``_batch`` is dropped)."""

@@ -9,7 +9,7 @@ from larder.plans.fulfilment import fulfilment_queue
 from larder.session import use_utc
 from larder.sources.tables import stream_table
 from larder.streaming.activity import run_until_caught_up
-from larder.streaming.batches import BatchTable, job_folder
+from larder.streaming.batches import COMPACT_EVERY, BatchTable, job_folder
 
 _ORDER_COLUMNS = ["order_id", "customer_id", "recipe_id", "ordered_at"]
 QUEUE_COLUMNS = ["recipe_id", "customer_id", "order_id", "ordered_at", "fulfill_order"]
@@ -29,9 +29,10 @@ class FulfilmentQueue:
     recipe is the one from the latest batch that touched it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
         self.arrived = BatchTable(spark, f"{path}/arrived", ["recipe_bucket"])
         self.queues = BatchTable(spark, f"{path}/queues")
+        self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*_ORDER_COLUMNS).withColumn("recipe_bucket", _recipe_bucket())
@@ -46,13 +47,18 @@ class FulfilmentQueue:
             self.queues.append(fulfilment_queue(everything.drop("recipe_bucket")), batch_id)
         if not self.arrived.is_committed(batch_id):
             self.arrived.append(rows, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.queues.compact(batch_id, _current_queues)
 
     def table(self) -> DataFrame | None:
         rows = self.queues.visible()
-        if rows is None:
-            return None
-        latest = rows.groupBy("recipe_id").agg(F.max("_batch").alias("_batch"))
-        return rows.join(latest, ["recipe_id", "_batch"], "left_semi").select(*QUEUE_COLUMNS)
+        return _current_queues(rows) if rows is not None else None
+
+
+def _current_queues(rows: DataFrame) -> DataFrame:
+    """Each recipe's queue from the newest batch that renumbered it."""
+    latest = rows.groupBy("recipe_id").agg(F.max("_batch").alias("_batch"))
+    return rows.join(latest, ["recipe_id", "_batch"], "left_semi").select(*QUEUE_COLUMNS)
 
 
 def streaming_fulfilment_queue_job(spark: SparkSession, root: str) -> DataFrame:

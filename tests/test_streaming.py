@@ -52,26 +52,30 @@ def test_ingest_in_batches_equals_batch_ingest(spark, arriving):
     assert _rows(sink.table()) == _rows(expected)
 
 
-def test_sessions_and_days_follow_late_rows(spark, arriving):
-    state = SessionState(spark, tempfile.mkdtemp(prefix="sessions-"), with_daily=True)
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_sessions_and_days_follow_late_rows(spark, arriving, compact_every):
+    state = SessionState(spark, tempfile.mkdtemp(prefix="sessions-"), with_daily=True, compact_every=compact_every)
     stream = stream_table(spark, arriving, "website_activity", files_per_trigger=1, pattern="website_activity-*.parquet")
     state.run(stream, tempfile.mkdtemp(prefix="ckpt-"))
-    assert state.sessions.commits().count() == 4
+    assert state.sessions.commits().where("NOT _base").count() == 4
+    assert state.sessions.commits().where("_base").count() == 4 // compact_every
     source = read_table(spark, data_dir("odd"), "website_activity")
     assert _rows(state.session_table()) == _rows(activity.session_summary(source))
     assert _rows(state.daily_table()) == _rows(activity.daily_unique_sessions(source))
 
 
-def test_recipe_views_count_each_copy_once(spark, arriving):
-    views = RecipeViews(spark, tempfile.mkdtemp(prefix="views-"))
+@pytest.mark.parametrize("compact_every", [20, 3])
+def test_recipe_views_count_each_copy_once(spark, arriving, compact_every):
+    views = RecipeViews(spark, tempfile.mkdtemp(prefix="views-"), compact_every=compact_every)
     stream = stream_table(spark, arriving, "website_activity", files_per_trigger=1, pattern="website_activity-*.parquet")
     views.run(stream, tempfile.mkdtemp(prefix="ckpt-"))
     expected = activity.recipe_views_by_day(read_table(spark, data_dir("odd"), "website_activity"))
     assert _rows(views.table()) == _rows(expected)
 
 
-def test_queue_renumbers_recipes_touched_by_late_orders(spark, arriving):
-    queue = FulfilmentQueue(spark, tempfile.mkdtemp(prefix="queue-"))
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_queue_renumbers_recipes_touched_by_late_orders(spark, arriving, compact_every):
+    queue = FulfilmentQueue(spark, tempfile.mkdtemp(prefix="queue-"), compact_every=compact_every)
     _run(spark, arriving, "customer_lost_orders", queue.handle)
     expected = fulfilment.fulfilment_queue(read_table(spark, data_dir("odd"), "customer_lost_orders"))
     assert _rows(queue.table()) == _rows(expected)
