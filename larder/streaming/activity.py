@@ -76,36 +76,6 @@ _SESSION_UPDATE_SCHEMA = (
 _SESSION_STATE_SCHEMA = "start_us long, end_us long, event_count long"
 
 
-def _merge_session(key, batches, state):
-    """Fold one session's new rows into its kept (start, end, count); emit the new and previous values."""
-    import pandas as pd
-
-    if state.exists:
-        start, end, count = state.get
-        old_start, old_end = start, end
-    else:
-        start = end = old_start = old_end = None
-        count = 0
-    for rows in batches:
-        if rows.empty:
-            continue
-        low, high = int(rows["us"].min()), int(rows["us"].max())
-        start = low if start is None else min(start, low)
-        end = high if end is None else max(end, high)
-        count += len(rows)
-    state.update((start, end, count))
-    yield pd.DataFrame(
-        {
-            "session_id": [key[0]],
-            "start_us": [start],
-            "end_us": [end],
-            "event_count": [count],
-            "old_start_us": pd.array([old_start], dtype="Int64"),
-            "old_end_us": pd.array([old_end], dtype="Int64"),
-        }
-    )
-
-
 def session_updates(stream: DataFrame) -> DataFrame:
     """Streaming sessions changed by each micro-batch, with their values before it.
 
@@ -116,9 +86,42 @@ def session_updates(stream: DataFrame) -> DataFrame:
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    def merge_session(key, batches, state):
+        """Fold one session's new rows into its kept (start, end, count); emit the new and previous values.
+
+        Defined here so it travels to the Python workers by value: the workers
+        need pandas, not this package.
+        """
+        import pandas as pd
+
+        if state.exists:
+            start, end, count = state.get
+            old_start, old_end = start, end
+        else:
+            start = end = old_start = old_end = None
+            count = 0
+        for rows in batches:
+            if rows.empty:
+                continue
+            low, high = int(rows["us"].min()), int(rows["us"].max())
+            start = low if start is None else min(start, low)
+            end = high if end is None else max(end, high)
+            count += len(rows)
+        state.update((start, end, count))
+        yield pd.DataFrame(
+            {
+                "session_id": [key[0]],
+                "start_us": [start],
+                "end_us": [end],
+                "event_count": [count],
+                "old_start_us": pd.array([old_start], dtype="Int64"),
+                "old_end_us": pd.array([old_end], dtype="Int64"),
+            }
+        )
+
     rows = stream.select("session_id", epoch_micros(F.col("event_timestamp")).alias("us"))
     return rows.groupBy("session_id").applyInPandasWithState(
-        _merge_session, _SESSION_UPDATE_SCHEMA, _SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        merge_session, _SESSION_UPDATE_SCHEMA, _SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
