@@ -64,7 +64,7 @@ def test_redaction(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd, +1 (017) 555-7713 10.0.0.1!", 5), (2, None, 6), (3, "plain", None)], "doc_id bigint, text string, spans int")
     out = redact(docs)
     assert out.columns == docs.columns
-    assert [r.text for r in out.orderBy("doc_id").collect()] == ["é <EMAIL>, <PHONE>!", None, "plain"]
+    assert [r.text for r in out.orderBy("doc_id").collect()] == ["é <EMAIL>, <JOINED_PHONE> <IP>!", None, "plain"]
 
 
 def test_long_runs_take_time_in_proportion(spark):
