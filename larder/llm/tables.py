@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.session import shared_dir
 
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 LAST_ID = np.iinfo(np.int64).max
 
 
