@@ -15,13 +15,13 @@ def components(links: DataFrame) -> DataFrame:
     neighbours to its smallest one, then its smaller neighbours. Paths at least halve each time, and no step gathers a
     node's neighbours in one place: a grouped minimum meets the links again in a join.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = saved(links)
     before = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        links = saved(links)
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         joined = links.join(least, "a")
         links = saved(joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least")).distinct())

@@ -6,8 +6,7 @@ first. Later arrivals than the last register's first can't matter, so a long doc
 registers agree with the probability Jaccard similarity of the documents.
 
 Bands of registers propose pairs, and pairs are verified on all their runs of words. Exact copies count as one document
-until the end. Within a band's bucket, documents are compared with one pivot, not with each other; buckets whose
-documents stay in several classes get another pivot, until a round finds no more links.
+until the end. Within a band's bucket, documents are compared with two pivots, not with each other.
 """
 
 from __future__ import annotations
@@ -157,55 +156,34 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     known = docs.where("doc_id IS NOT NULL")
     summaries = saved(known.mapInArrow(_summaries, "doc_id bigint, one bigint, two bigint, bands array<bigint>"))
-    firsts = summaries.groupBy("one", "two").agg(F.min("doc_id").alias("first"))
-
-    distinct = summaries.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    entries = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    crowded = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    entries = saved(entries.join(crowded, "bucket"))
-    runs = saved(known.join(entries.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_runs, "doc_id bigint, runs binary"))
-
-    links, tested, classes, turn = None, None, None, 0
-    while True:
-        pairs = _next_pairs(entries, classes, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = saved(pairs)
-        side = lambda name: runs.select(F.col("doc_id").alias(name), F.col("runs").alias(f"{name}_runs"))
-        alike = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_runs", "b_runs")
-        alike = saved(alike.mapInArrow(_similar(similarity), "a bigint, b bigint"))
-        found = not alike.isEmpty()
-        if found:
-            links = alike if links is None else links.union(alike)
-            classes = components(links)
-        if not found and turn:
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        turn += 1
-
-    member = summaries.join(firsts, ["one", "two"]).select("doc_id", "first")
-    if classes is not None:
-        member = member.join(classes, F.col("first") == F.col("node"), "left").select("doc_id", F.coalesce("root", "first").alias("first"))
-    member = member.where("doc_id <> first").select(F.col("doc_id").alias("copy"), F.col("first").alias("class_id"))
+    firsts = summaries.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    pairs = saved(candidate_pairs(firsts.select(F.col("first").alias("doc_id"), F.explode("bands").alias("bucket"))))
+
+    # Texts and runs are as large as the near-duplicates among the documents, so these joins shuffle both sides.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
+    runs = saved(known.join(needed, "doc_id", "left_semi").mapInArrow(_runs, "doc_id bigint, runs binary"))
+    side = lambda name: runs.select(F.col("doc_id").alias(name), F.col("runs").alias(f"{name}_runs")).hint("merge")
+    alike = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_runs", "b_runs")
+    classes = components(alike.mapInArrow(_similar(similarity), "a bigint, b bigint"))
+
+    member = summaries.join(firsts.drop("bands"), ["one", "two"]).select("doc_id", "first")
+    member = member.join(classes, F.col("first") == F.col("node"), "left").select(F.col("doc_id").alias("copy"), F.coalesce("root", "first").alias("class_id"))
+    member = member.where("copy <> class_id")
     return docs.select("doc_id").join(member, F.col("doc_id") == F.col("copy"), "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )
 
 
-def _next_pairs(entries: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """Per bucket, one document of each class against the bucket's pivot.
+def candidate_pairs(entries: DataFrame) -> DataFrame:
+    """Each bucket's documents against its two pivots: the smallest document, and one that a hash chooses.
 
-    The first pivot is the smallest document, later ones are chosen by a hash of bucket and turn.
+    Similar documents share several buckets, whose chosen pivots differ, so a document meets many others of its kind,
+    and the pairs still grow with the entries and not with the square of a bucket.
     """
-    rank = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)) if turn else F.lit(0).cast("bigint"), F.col("doc_id"))
-    if classes is None:
-        chosen = entries.select("bucket", rank.alias("member"))
-    else:
-        of = entries.join(classes, F.col("doc_id") == F.col("node"), "left").withColumn("class", F.coalesce("root", "doc_id"))
-        chosen = of.groupBy("bucket", "class").agg(F.min(rank).alias("member"))
-    pivots = chosen.groupBy("bucket").agg(F.min("member").alias("pivot"))
-    a, b = F.col("member.doc_id"), F.col("pivot.doc_id")
-    return chosen.join(pivots, "bucket").where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    chosen = F.min(F.struct(F.xxhash64("doc_id", "bucket").alias("rank"), "doc_id"))["doc_id"]
+    pivots = entries.groupBy("bucket").agg(F.min("doc_id").alias("least"), chosen.alias("chosen"), F.count("*").alias("size")).where("size > 1")
+    met = entries.join(pivots, "bucket").select("doc_id", F.explode(F.array_distinct(F.array("least", "chosen"))).alias("pivot"))
+    return met.where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
