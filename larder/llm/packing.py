@@ -23,7 +23,7 @@ from larder.llm.tables import read_corpus
 from larder.llm.tokens import Encoder, spread
 
 LENGTH = 1024
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 QUERY_TERMS = 12
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END = 0
