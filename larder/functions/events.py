@@ -17,7 +17,14 @@ VIEW_RECIPE = "view_recipe"
 
 
 def parsed(details: Column) -> Column:
-    return F.try_parse_json(details)
+    """The text's JSON value, or NULL when the text is anything else.
+
+    The parser stops after the first value and would accept what follows it, so
+    the text is parsed inside a list, inside an object that has to end well.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"d":['), details, F.lit('],"end_mark":1}')))
+    ended = (F.try_variant_get(whole, "$.end_mark", "int") == 1) & F.variant_get(whole, "$.d[1]", "variant").isNull()
+    return F.when(ended, F.variant_get(whole, "$.d[0]", "variant"))
 
 
 def event_type(doc: Column) -> Column:

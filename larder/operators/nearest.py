@@ -25,6 +25,8 @@ from larder.operators.bounded import BROADCAST_ROW_LIMIT, broadcast_checked
 
 
 def _distance(a, b, unit: str, places: int | None):
+    if unit not in ("miles", "metres"):
+        raise ValueError(f"unknown unit {unit!r}: miles or metres")
     metres = great_circle_metres(a, b)
     value = metres / F.lit(METRES_PER_MILE) if unit == "miles" else metres
     return F.round(value, places) if places is not None else value

@@ -8,10 +8,11 @@ ranking split into hour buckets by :mod:`larder.operators.numbering`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.events import SEARCH, VIEW_RECIPE, with_event_fields
+from larder.functions.events import parsed as json_value
 from larder.functions.times import day_of, epoch_micros, mean_half_up, whole_seconds_between
 from larder.operators.numbering import count_strictly_earlier, number_rows
 from larder.operators.ranking import joined_in_order
@@ -36,7 +37,7 @@ def parse_distinct(activity: DataFrame) -> DataFrame:
     """
     distinct = activity.select("session_id", "event_timestamp", "event_details").distinct()
     parsed = with_event_fields(distinct).withColumn("event_date", day_of(F.col("event_timestamp")))
-    reason = F.when(F.try_parse_json("event_details").isNull(), F.lit("unparsable_json")).otherwise(F.lit("no_event_string"))
+    reason = F.when(json_value(F.col("event_details")).isNull(), F.lit("unparsable_json")).otherwise(F.lit("no_event_string"))
     return parsed.withColumn("reason", F.when(F.col("event_type").isNull(), reason))
 
 
@@ -225,27 +226,54 @@ def daily_sessions_by_pairs(activity: DataFrame) -> DataFrame:
 SAVE_RECIPE = "save_recipe"
 
 
-def _session_if(kind: str) -> Column:
-    return F.when(F.col("event_type") == kind, F.col("session_id"))
-
-
 def recipe_save_rate(activity: DataFrame) -> DataFrame:
     """Per recipe id: distinct sessions that viewed it, that saved it, and the share of viewers who saved.
 
-    Counts come from distinct parsed events; Spark first reduces to distinct
-    (recipe, session, kind) rows, spread by all three, then counts per recipe.
-    ``save_rate`` is NULL for a recipe saved but never viewed.
+    Sessions that saved a recipe without viewing it are savers but don't count
+    in ``save_rate``, which is NULL for a recipe never viewed.
     """
-    events = distinct_typed_events(activity)
-    counts = events.groupBy("recipe_id").agg(
-        F.count_distinct(_session_if(VIEW_RECIPE)).alias("viewer_sessions"),
-        F.count_distinct(_session_if(SAVE_RECIPE)).alias("saver_sessions"),
+    did = lambda kind: F.coalesce(F.bool_or(F.col("event_type") == kind), F.lit(False))
+    per_session = typed_events(activity).groupBy("recipe_id", "session_id").agg(did(VIEW_RECIPE).alias("_viewed"), did(SAVE_RECIPE).alias("_saved"))
+    counts = per_session.groupBy("recipe_id").agg(
+        F.count_if("_viewed").alias("viewer_sessions"),
+        F.count_if("_saved").alias("saver_sessions"),
+        F.count_if(F.col("_viewed") & F.col("_saved")).alias("_both"),
     )
     return counts.where(F.col("recipe_id").isNotNull() & ((F.col("viewer_sessions") > 0) | (F.col("saver_sessions") > 0))).select(
         "recipe_id",
         "viewer_sessions",
         "saver_sessions",
-        F.when(F.col("viewer_sessions") > 0, F.col("saver_sessions") / F.col("viewer_sessions")).alias("save_rate"),
+        F.when(F.col("viewer_sessions") > 0, F.col("_both") / F.col("viewer_sessions")).alias("save_rate"),
+    )
+
+
+def recipe_popularity_trend(activity: DataFrame) -> DataFrame:
+    """Per week (named by its Monday) and recipe: sessions that viewed it, the change from the week before, and its rank.
+
+    A recipe not viewed the week before counts as 0 then; the change is NULL
+    when no recipe at all was viewed that week. Equal numbers share a rank, and
+    ranks have no gaps. Copies and repeated views count once.
+    """
+    views = typed_events(activity).where((F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull())
+    week = F.to_date(F.date_trunc("week", F.col("event_timestamp")))
+    weekly = views.select(week.alias("week_start"), "recipe_id", "session_id").distinct().groupBy("week_start", "recipe_id").agg(
+        F.count("*").alias("viewer_sessions")
+    )
+    next_week = F.date_add("week_start", 7).alias("week_start")
+    before = weekly.select(next_week, "recipe_id", F.col("viewer_sessions").alias("_before"))
+    any_before = weekly.select(next_week).distinct().withColumn("_any", F.lit(0))
+    # Ranks are of distinct numbers, so no window holds a week's recipes.
+    ranks = weekly.select("week_start", "viewer_sessions").distinct().withColumn(
+        "popularity_rank", F.dense_rank().over(Window.partitionBy("week_start").orderBy(F.desc("viewer_sessions")))
+    )
+    return (
+        weekly.join(before, ["week_start", "recipe_id"], "left")
+        .join(any_before, "week_start", "left")
+        .join(ranks, ["week_start", "viewer_sessions"])
+        .select(
+            "week_start", "recipe_id", "viewer_sessions",
+            (F.col("viewer_sessions") - F.coalesce("_before", "_any")).alias("session_change"), "popularity_rank",
+        )
     )
 
 
@@ -334,6 +362,10 @@ def recipe_save_rate_job(spark: SparkSession, root: str) -> DataFrame:
     return recipe_save_rate(_activity(spark, root))
 
 
+def recipe_popularity_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return recipe_popularity_trend(_activity(spark, root))
+
+
 def session_funnel_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     return session_funnel_by_day(_activity(spark, root))
 
@@ -466,16 +498,29 @@ FROM kept k JOIN top t ON t.view_date = k.session_date
 GROUP BY k.session_date, t.most_viewed_recipe_id ORDER BY k.session_date"""
 
 RECIPE_SAVE_RATE_SQL = f"""WITH {_DISTINCT_EVENTS},
+per_session AS (
+  SELECT recipe_id, session_id, bool_or(event_type = 'view_recipe') AS viewed, bool_or(event_type = 'save_recipe') AS saved
+  FROM events WHERE recipe_id IS NOT NULL GROUP BY ALL
+),
 counts AS (
-  SELECT recipe_id,
-         count(DISTINCT session_id) FILTER (WHERE event_type = 'view_recipe') AS viewer_sessions,
-         count(DISTINCT session_id) FILTER (WHERE event_type = 'save_recipe') AS saver_sessions
-  FROM events WHERE recipe_id IS NOT NULL GROUP BY 1
+  SELECT recipe_id, count(*) FILTER (WHERE viewed) AS viewer_sessions, count(*) FILTER (WHERE saved) AS saver_sessions,
+         count(*) FILTER (WHERE viewed AND saved) AS both_sessions
+  FROM per_session GROUP BY 1
 )
 SELECT recipe_id, viewer_sessions, saver_sessions,
-       CASE WHEN viewer_sessions > 0 THEN saver_sessions / viewer_sessions END AS save_rate
+       CASE WHEN viewer_sessions > 0 THEN both_sessions / viewer_sessions END AS save_rate
 FROM counts WHERE viewer_sessions > 0 OR saver_sessions > 0"""
 
+RECIPE_POPULARITY_TREND_SQL = f"""WITH {_DISTINCT_EVENTS},
+weekly AS (
+  SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start, recipe_id, count(DISTINCT session_id) AS viewer_sessions
+  FROM events WHERE event_type = 'view_recipe' AND recipe_id IS NOT NULL GROUP BY ALL
+)
+SELECT w.week_start, w.recipe_id, w.viewer_sessions,
+       CASE WHEN w.week_start - 7 IN (SELECT week_start FROM weekly) THEN w.viewer_sessions - coalesce(b.viewer_sessions, 0) END AS session_change,
+       dense_rank() OVER (PARTITION BY w.week_start ORDER BY w.viewer_sessions DESC) AS popularity_rank
+FROM weekly w LEFT JOIN weekly b ON b.recipe_id = w.recipe_id AND b.week_start = w.week_start - 7"""
+
 SESSION_FUNNEL_BY_DAY_SQL = f"""WITH {_DISTINCT_EVENTS},
 firsts AS (
   SELECT session_id, min(event_timestamp) AS s_start, min(event_timestamp) FILTER (WHERE event_type = 'search') AS s_search

@@ -45,6 +45,18 @@ def fulfilment_queue(lost_orders: DataFrame) -> DataFrame:
     return numbered.select("recipe_id", "customer_id", "order_id", "ordered_at", "fulfill_order")
 
 
+def customer_order_recency(orders: DataFrame) -> DataFrame:
+    """Per customer: distinct lost orders, and days from the last one to the latest order of the whole table.
+
+    Orders without a time count, but a customer with no other orders has NULL days.
+    """
+    latest = orders.select(F.max(F.to_date("ordered_at")).alias("latest"))
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("lost_order_count"), F.max(F.to_date("ordered_at")).alias("_last")
+    )
+    return per_customer.select("customer_id", "lost_order_count", F.date_diff(latest.scalar(), "_last").alias("days_since_last_order"))
+
+
 def fulfilment_backlog(lost_orders: DataFrame) -> DataFrame:
     """Per recipe: queued rows, distinct orders, oldest and newest order time, untimed rows."""
     return lost_orders.groupBy("recipe_id").agg(
@@ -210,6 +222,11 @@ def fulfilment_queue_job(spark: SparkSession, root: str) -> DataFrame:
     return write_table(fulfilment_queue(orders), spark, root, "fulfilment_queue")
 
 
+def customer_order_recency_job(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return customer_order_recency(read_table(spark, root, "customer_lost_orders"))
+
+
 def fulfilment_backlog_job(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment_backlog(*_read(spark, root, "customer_lost_orders"))
 
@@ -339,3 +356,7 @@ SELECT supplier_id, supplier_name,
        CASE WHEN distance < 10 THEN 0 WHEN distance < 50 THEN 1 WHEN distance < 200 THEN 2 ELSE 3 END AS band_order,
        count(*) AS order_count
 FROM picks GROUP BY 1, 2, 3, 4 ORDER BY supplier_id, band_order"""
+
+CUSTOMER_ORDER_RECENCY_SQL = """SELECT customer_id, count(DISTINCT order_id) AS lost_order_count,
+       (SELECT max(CAST(ordered_at AS DATE)) FROM customer_lost_orders) - max(CAST(ordered_at AS DATE)) AS days_since_last_order
+FROM customer_lost_orders GROUP BY 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.text import lower_key
+from larder.functions.text import lower_key, strip_quotes
 from larder.operators.places import clean_city_lookup, geocode
 from larder.operators.ranking import pivot_positions, top_n_per_group
 from larder.plans import sql_parts as q
@@ -34,10 +34,13 @@ def exact_three_tags(survey: DataFrame, tags: DataFrame) -> DataFrame:
 
     Every row is ranked, active or not, so an inactive tag can displace an
     active one; :func:`exact_three_active_tags` ranks only the active rows.
+    Unknown tags are not ranked; a customer with fewer known tags gets NULLs.
     """
-    rows = survey.join(_three_active(survey), "customer_id", "left_semi").join(tags, "tag_id")
+    three = _three_active(survey)
+    rows = survey.join(three, "customer_id", "left_semi").join(tags, "tag_id")
     ranked = top_n_per_group(rows, ["customer_id"], _tag_order(), 3, "position")
-    return pivot_positions(ranked, ["customer_id"], "position", "tag_property", ["tag1", "tag2", "tag3"])
+    named = pivot_positions(ranked, ["customer_id"], "position", "tag_property", ["tag1", "tag2", "tag3"])
+    return three.join(named, "customer_id", "left")
 
 
 def exact_three_active_tags(survey: DataFrame, tags: DataFrame) -> DataFrame:
@@ -57,6 +60,15 @@ def customer_preferences_wide(survey: DataFrame, tags: DataFrame) -> DataFrame:
     return pivot_positions(ranked, ["customer_id"], "position", "pref", ["food_pref_1", "food_pref_2", "food_pref_3"])
 
 
+def recipe_tag_demand(survey: DataFrame, tags: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Per cleaned tag: customers who prefer it and recipes that carry it, 0 where a side lacks it."""
+    preferred = survey.where("is_active").join(tags, "tag_id").select(lower_key(F.col("tag_property")).alias("tag"), "customer_id").distinct()
+    carried = recipes.select("recipe_id", F.explode("tag_list").alias("tag")).select(strip_quotes(lower_key(F.col("tag"))).alias("tag"), "recipe_id").distinct()
+    count = lambda rows, name: rows.where("tag IS NOT NULL").groupBy("tag").agg(F.count("*").alias(name))
+    both = count(preferred, "customer_count").join(count(carried, "recipe_count"), "tag", "full")
+    return both.select("tag", F.coalesce("customer_count", F.lit(0)).alias("customer_count"), F.coalesce("recipe_count", F.lit(0)).alias("recipe_count"))
+
+
 def duplicate_tags_report(tags: DataFrame) -> DataFrame:
     """Cleaned tag texts held by several tag ids."""
     return (
@@ -118,6 +130,10 @@ def duplicate_tags_report_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_tags_report(*_read(spark, root, "recipe_tags"))
 
 
+def recipe_tag_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    return recipe_tag_demand(*(read_table(spark, root, name) for name in ("customer_survey", "recipe_tags", "recipe")))
+
+
 def suggested_recipe_job(spark: SparkSession, root: str) -> DataFrame:
     report = suggested_recipe(*_read(spark, root, "customer_data", "us_cities", "customer_survey", "recipe_tags", "recipe"))
     return report.orderBy(F.col("email").asc_nulls_last())
@@ -133,14 +149,26 @@ def _pivot(source: str, value: str, names: tuple[str, str, str]) -> str:
     return f"SELECT customer_id, {cols} FROM {source} GROUP BY customer_id"
 
 
+RECIPE_TAG_DEMAND_SQL = """WITH preferred AS (
+  SELECT lower(trim(t.tag_property, ' ')) AS tag, count(DISTINCT s.customer_id) AS n
+  FROM customer_survey s JOIN recipe_tags t ON t.tag_id = s.tag_id WHERE s.is_active AND t.tag_property IS NOT NULL GROUP BY 1
+),
+carried AS (
+  SELECT replace(lower(trim(x.item, ' ')), '"', '') AS tag, count(DISTINCT recipe_id) AS n
+  FROM recipe, unnest(tag_list) AS x(item) WHERE x.item IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(p.tag, c.tag) AS tag, coalesce(p.n, 0) AS customer_count, coalesce(c.n, 0) AS recipe_count
+FROM preferred p FULL JOIN carried c ON c.tag = p.tag"""
+
 EXACT_THREE_TAGS_SQL = f"""WITH {_THREE},
 ranked AS (
   SELECT s.customer_id, t.tag_property,
          row_number() OVER (PARTITION BY s.customer_id ORDER BY t.tag_property NULLS LAST, t.tag_id) AS position
   FROM customer_survey s JOIN recipe_tags t ON t.tag_id = s.tag_id
   WHERE s.customer_id IN (SELECT customer_id FROM three)
-)
-{_pivot('ranked', 'tag_property', ('tag1', 'tag2', 'tag3'))}"""
+),
+named AS ({_pivot('ranked', 'tag_property', ('tag1', 'tag2', 'tag3'))})
+SELECT t.customer_id, n.tag1, n.tag2, n.tag3 FROM three t LEFT JOIN named n ON n.customer_id = t.customer_id"""
 
 EXACT_THREE_ACTIVE_TAGS_SQL = f"""WITH {_THREE},
 ranked AS (

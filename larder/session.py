@@ -15,7 +15,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     ``larder.warehouse.dir`` wins when set; otherwise a ``larder`` folder under
-    ``spark.checkpoint.dir``, and failing that under ``spark.sql.warehouse.dir``.
+    ``spark.checkpoint.dir``, and on one machine also under ``spark.sql.warehouse.dir``.
     Each must name storage every executor can reach.
     """
     warehouse = spark.conf.get(WAREHOUSE_CONF, None)
@@ -27,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
             checkpoint = spark.sparkContext.getCheckpointDir()
         except Exception:
             checkpoint = None
-    if not checkpoint:
+    if not checkpoint and spark.sparkContext.master.startswith("local"):
         checkpoint = spark.conf.get("spark.sql.warehouse.dir", None)
     if not checkpoint:
         raise RuntimeError(
@@ -57,7 +57,8 @@ def _context_checkpoint(spark: SparkSession) -> str | None:
 
 def output_path(spark: SparkSession, source_root: str, table: str) -> str:
     """Folder of a written table, kept apart per input folder so scales never mix."""
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:10]
+    local = "://" not in source_root
+    tag = hashlib.sha1((os.path.abspath(source_root) if local else source_root.rstrip("/")).encode()).hexdigest()[:10]
     return f"{shared_dir(spark)}/{tag}/{table}"
 
 

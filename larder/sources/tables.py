@@ -72,18 +72,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1, pattern: str | None = None) -> DataFrame:
-    """Read one input table as a stream of Parquet files under ``root``, oldest file first.
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any store that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(path)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(path) and store.getFileStatus(path).isDirectory()
 
-    By default the stream picks up ``<name>.parquet``; ``pattern`` selects
-    other files (for example a folder of parts that keep arriving).
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+    """Read one input table as a stream of Parquet files, oldest file first.
+
+    The table is ``<name>.parquet`` in ``root``: a folder of part files, to
+    which more may come, or one file. ``pattern`` selects files right in
+    ``root`` instead. A micro-batch takes all files that are there, or
+    ``files_per_trigger`` at most.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern or f"{name}.parquet")
-        .parquet(root)
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if not pattern and _is_folder(spark, table_path(root, name)):
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(root)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -16,6 +16,7 @@ CASES = [
     (activity.daily_sessions_by_position_job, activity.DAILY_SESSIONS_BY_POSITION_SQL),
     (activity.daily_sessions_by_pairs_job, activity.DAILY_SESSIONS_BY_PAIRS_SQL),
     (activity.recipe_save_rate_job, activity.RECIPE_SAVE_RATE_SQL),
+    (activity.recipe_popularity_trend_job, activity.RECIPE_POPULARITY_TREND_SQL),
     (activity.session_funnel_by_day_job, activity.SESSION_FUNNEL_BY_DAY_SQL),
 ]
 

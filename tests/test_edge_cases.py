@@ -257,12 +257,13 @@ def test_funnel_counts_steps_only_in_order(spark):
             ("a", ts(0), SEARCH), ("a", ts(1), view("r1")), ("a", ts(2), save),
             ("b", ts(0), view("r1")), ("b", ts(1), SEARCH), ("b", ts(2), save),
             ("c", ts(0), SEARCH), ("c", ts(0), view("r1")),
+            ("d", ts(0), save),
         ],
     )
     row = activity.session_funnel_by_day(events).first()
-    assert (row.sessions, row.searched, row.viewed_after_search, row.saved_after_view) == (3, 3, 1, 1)
+    assert (row.sessions, row.searched, row.viewed_after_search, row.saved_after_view) == (4, 3, 1, 1)
     rates = {r.recipe_id: (r.viewer_sessions, r.saver_sessions, r.save_rate) for r in activity.recipe_save_rate(events).collect()}
-    assert rates == {"r1": (3, 2, 2 / 3)}
+    assert rates == {"r1": (3, 3, 2 / 3)}
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
@@ -285,3 +286,26 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         assert row.back == dt.datetime(2025, 11, 2, 0, 30, 0, 500000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_text_after_the_json_object_makes_a_row_unusable(spark):
+    # Made-up details: only the first two are JSON objects and nothing else.
+    details = [SEARCH, f" {SEARCH} ", SEARCH + " junk", SEARCH + "," + SEARCH, SEARCH + "]", SEARCH + "}", SEARCH[:-1], None]
+    good, bad = activity.ingest_events(_events(spark, [(str(i), ts(i), d) for i, d in enumerate(details)]))
+    assert sorted(r.session_id for r in good.collect()) == ["0", "1"]
+    assert {r.reason for r in bad.collect()} == {"unparsable_json"} and bad.count() == 6
+
+
+def test_customers_with_unknown_tags_keep_their_row(spark):
+    survey = table(spark, "customer_survey", [(1, 901, True), (1, 902, True), (1, 903, True), (2, 1, True), (2, 901, True), (2, 902, True), (3, 1, True)])
+    tags = table(spark, "recipe_tags", [(1, "vegan")])
+    rows = sorted(map(tuple, preferences.exact_three_tags(survey, tags).collect()))
+    assert rows == [(1, None, None, None), (2, "vegan", None, None)]
+
+
+def test_popularity_ranks_ties_and_weeks_without_views(spark):
+    week = 7 * 86_400
+    rows = [("a", ts(0), view("r1")), ("a", ts(1), view("r1")), ("b", ts(0), view("r1")), ("a", ts(0), view("r2")), ("b", ts(0), view("r3")),
+            ("a", ts(week), view("r2")), ("a", ts(3 * week), view("r2"))]
+    got = {(r.session_change, r.recipe_id, r.viewer_sessions, r.popularity_rank) for r in activity.recipe_popularity_trend(_events(spark, rows)).collect()}
+    assert got == {(None, "r1", 2, 1), (None, "r2", 1, 2), (None, "r3", 1, 2), (0, "r2", 1, 1), (None, "r2", 1, 1)}

@@ -11,6 +11,7 @@ CASES = [
     (grocery.store_home_customers_job, grocery.STORE_HOME_CUSTOMERS_SQL),
     (grocery.purchase_quality_check_job, grocery.PURCHASE_QUALITY_CHECK_SQL),
     (fulfilment.fulfilment_queue_job, fulfilment.FULFILMENT_QUEUE_SQL),
+    (fulfilment.customer_order_recency_job, fulfilment.CUSTOMER_ORDER_RECENCY_SQL),
     (fulfilment.fulfilment_backlog_job, fulfilment.FULFILMENT_BACKLOG_SQL),
     (fulfilment.supplier_workload_job, fulfilment.SUPPLIER_WORKLOAD_SQL),
     (fulfilment.supplier_workload_farthest_job, fulfilment.SUPPLIER_WORKLOAD_FARTHEST_SQL),

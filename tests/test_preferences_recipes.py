@@ -10,6 +10,7 @@ CASES = [
     (preferences.customer_preferences_wide_job, preferences.CUSTOMER_PREFERENCES_WIDE_SQL),
     (preferences.preference_counts_job, preferences.PREFERENCE_COUNTS_SQL),
     (preferences.duplicate_tags_report_job, preferences.DUPLICATE_TAGS_REPORT_SQL),
+    (preferences.recipe_tag_demand_job, preferences.RECIPE_TAG_DEMAND_SQL),
     (preferences.suggested_recipe_job, preferences.SUGGESTED_RECIPE_SQL),
     (recipes.recipe_list_elements_job, recipes.RECIPE_LIST_ELEMENTS_SQL),
     (recipes.shopping_list_job, recipes.SHOPPING_LIST_SQL),

@@ -115,3 +115,24 @@ def test_rerun_from_checkpoint_changes_nothing(spark):
             assert first and _rows(job(spark, folder)) == first
     finally:
         spark.conf.unset("larder.warehouse.dir")
+
+
+def test_jobs_read_tables_stored_as_folders(spark, tmp_path):
+    from larder.streaming import activity as streaming_activity
+    from larder.streaming import queue as streaming_queue
+
+    for name in ("website_activity", "customer_lost_orders"):
+        read_table(spark, data_dir("odd"), name).repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    events, orders = (read_table(spark, data_dir("odd"), name) for name in ("website_activity", "customer_lost_orders"))
+    spark.conf.set("larder.warehouse.dir", tempfile.mkdtemp(prefix="folders-"))
+    try:
+        for job, expected in (
+            (streaming_activity.streaming_activity_ingest_job, activity.ingest_events(events)[0]),
+            (streaming_activity.streaming_session_summary_job, activity.session_summary(events)),
+            (streaming_activity.streaming_daily_unique_sessions_job, activity.daily_unique_sessions(events)),
+            (streaming_activity.streaming_recipe_views_job, activity.recipe_views_by_day(events)),
+            (streaming_queue.streaming_fulfilment_queue_job, fulfilment.fulfilment_queue(orders)),
+        ):
+            assert _rows(job(spark, str(tmp_path))) == _rows(expected), job.__name__
+    finally:
+        spark.conf.unset("larder.warehouse.dir")
