@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import words
-from larder.llm.tables import read_corpus
+from larder.llm.tables import read_corpus, ship_package
 from larder.llm.words import Words
 
 THRESHOLD = 0.6
@@ -139,6 +139,7 @@ def _matches(w: Words, index: Index) -> Iterator[tuple[int, int, float, float, f
 
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:
     """The benchmark's index, in shards whose items and bytes are bounded."""
+    ship_package(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     rows, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = max(1, -(-rows // INDEX_ITEMS), -(-(size or 0) // INDEX_BYTES))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import words
 from larder.llm.graph import components
-from larder.llm.tables import read_corpus, saved
+from larder.llm.tables import read_corpus, saved, ship_package
 from larder.llm.words import Words
 
 SHINGLE = 5
@@ -153,6 +153,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     linked documents share a class. Texts with the same words are copies whatever their white space. A document without
     words, or similar to no other, is its own class; a null id has a null class. Other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     known = docs.where("doc_id IS NOT NULL")
     summaries = saved(known.mapInArrow(_summaries, "doc_id bigint, one bigint, two bigint, bands array<bigint>"))

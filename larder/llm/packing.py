@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import words
-from larder.llm.tables import read_corpus
+from larder.llm.tables import read_corpus, ship_package
 from larder.llm.tokens import Encoder, spread
 
 LENGTH = 1024
@@ -131,6 +131,7 @@ def pack_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
                 packed, sequence = _pack(batch.column(0)[low:high], words.find(data, bounds), encoder, sequence)
                 yield packed
 
+    ship_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pack, SCHEMA)
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import read_corpus
+from larder.llm.tables import read_corpus, ship_package
 
 #: Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|textarea|select|svg|math|iframe|object|head"
@@ -195,6 +195,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(page.as_py()) for page in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
+    ship_package(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     return rows.mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import rules, words
-from larder.llm.tables import read_corpus
+from larder.llm.tables import read_corpus, ship_package
 from larder.llm.words import Words
 
 TRAINING_ROWS = 20_000
@@ -114,6 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Tree
 
     ``rows`` bounds what is broadcast to find these documents and what the driver gets: their statistics.
     """
+    ship_package(docs.sparkSession)
     chosen = labels.select("doc_id", F.col("quality").alias("label")).where(~held_out() & F.col("label").isin(0, 1))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "label").limit(rows)
     width = statistics(words.find(np.zeros(0, np.uint8), np.zeros(1, np.int64))).shape[1]
@@ -142,6 +143,7 @@ def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
                     names=["doc_id", "held_out", "score", "predicted"],
                 )
 
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out().alias("held_out"), "text")
     return rows.mapInArrow(score, "doc_id bigint, held_out boolean, score double, predicted int")
 

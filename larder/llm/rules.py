@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import words
-from larder.llm.tables import read_corpus
+from larder.llm.tables import read_corpus, ship_package
 from larder.llm.words import Words
 
 SAMPLE_ROWS = 2000
@@ -99,8 +99,8 @@ def shouting(w: Words) -> np.ndarray:
 
 
 def repeated_lines(w: Words) -> np.ndarray:
-    """More than 30 % of the lines repeat an earlier one."""
-    return 10 * n_dup_lines(w) > 3 * (per_text(w, w.data == 10) + 1)
+    """More than half of the lines repeat an earlier one."""
+    return 2 * n_dup_lines(w) > per_text(w, w.data == 10) + 1
 
 
 def odd_word_length(w: Words) -> np.ndarray:
@@ -148,6 +148,7 @@ def ordered(docs: DataFrame, rules: Sequence[Rule] = RULES, rows: int = SAMPLE_R
                     rejected = int(rule(w).sum())
                     yield pa.RecordBatch.from_pydict({"rule": [k], "rejected": [rejected], "seconds": [time.perf_counter() - began]})
 
+    ship_package(docs.sparkSession)
     sample = docs.select("text").sample(0.05, seed=7).limit(rows)
     found = sample.mapInArrow(measure, "rule bigint, rejected bigint, seconds double").groupBy("rule").agg(
         (F.sum("rejected") / F.sum("seconds")).alias("worth")
