@@ -12,6 +12,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,19 +40,35 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _finished(spark: SparkSession, path: str) -> list[str]:
+    """The table's version folders whose write committed (they hold Spark's ``_SUCCESS`` marker), newest first."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in store.listStatus(folder)]
+    done = [p for p in found if p.getName().startswith("version=") and store.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return sorted((p.toString() for p in done), reverse=True)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest complete version of a table written by :func:`write_table`.
+    """Rows of the newest finished version of a table written by :func:`write_table`, also when it has no rows.
 
-    A version folder gets Spark's ``_SUCCESS`` marker only when its write
-    committed; folders of stopped writes hold only temporary files, which Spark
-    readers skip.
+    An empty version laid out in folders holds no file to take columns from;
+    they come from an earlier version then.
     """
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    versions = _finished(spark, path)
+    for version in versions:
+        try:
+            rows = spark.read.parquet(version)
+        except AnalysisException as err:
+            if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            continue
+        return rows if version == versions[0] else rows.limit(0)
+    raise FileNotFoundError(f"no finished version with columns in {path}")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

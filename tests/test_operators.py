@@ -124,3 +124,22 @@ def test_rewritten_table_reads_as_its_newest_version(spark):
         assert [tuple(r) for r in current.select("k", "d").collect()] == [(3, "c")]
     finally:
         spark.conf.unset("larder.warehouse.dir")
+
+
+def test_an_empty_or_stopped_rerun_does_not_bring_back_old_rows(spark, tmp_path):
+    from larder.session import output_path
+    from larder.sources.sinks import read_current, write_table
+
+    spark.conf.set("larder.warehouse.dir", str(tmp_path))
+    try:
+        rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, day string")
+        for name, layout in (("flat", []), ("folders", ["day"])):
+            path = output_path(spark, "/inputs", name)
+            write_table(rows, spark, "/inputs", name, layout)
+            assert read_current(spark, path).count() == 2
+            assert write_table(rows.where("k > 5"), spark, "/inputs", name, layout).count() == 0
+            assert read_current(spark, path).count() == 0
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version=999999999999999-stopped")
+            assert read_current(spark, path).count() == 0
+    finally:
+        spark.conf.unset("larder.warehouse.dir")
