@@ -14,8 +14,8 @@ def broadcast_checked(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[
 
     Otherwise ``(df, False)``: the caller joins without the hint and Spark
     shuffles both sides. The count runs one small job on an already-reduced
-    table (a lookup or a set of distinct points).
+    table (a lookup).
     """
-    if df.limit(limit + 1).count() <= limit:
+    if df.count() <= limit:
         return F.broadcast(df), True
     return df, False

@@ -1,30 +1,30 @@
 """Nearest (or farthest) site for each row with a location.
 
-Distances are only ever computed between *distinct* points. Rows that share a
-point (all customers of one city, all orders of one address) share its answer,
-and sites at the same point collapse to their lowest id, which wins every tie
-there anyway. When both sides are geocoded through the fixed-size place lookup,
-the distinct points on each side are bounded by that lookup, so the pair count
-stays the same however large the order or customer tables grow.
-
-The distinct site points are broadcast after a size check. Beyond the limit
-they are cut into blocks by hash and each left point is repeated once per block;
-the equi-join on the block id spreads the pairs over the cluster and the best of
-the block winners is the exact answer.
+The sites travel as one list, and every row takes the best element of it: no
+row is paired out, sorted or shuffled. Beyond ``SITE_LIST_ROWS`` sites the list
+is cut into blocks, the rows into as many parts by their points, and each part
+meets each block in a task of its own; the best of the blocks' winners is the
+same answer.
+
+Addresses that are matched to places by text should look up the best site of
+each *place* and carry it through that match: the work is then bounded by the
+place lookup, however many customers or orders share a city.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.geo import great_circle_metres, has_point, METRES_PER_MILE
-from larder.operators.bounded import BROADCAST_ROW_LIMIT, broadcast_checked
+from larder.functions.geo import METRES_PER_MILE, great_circle_metres, has_point
 
+# Sites in one list; about 40 bytes each.
+SITE_LIST_ROWS = 10_000
 
-def _distance(a, b, unit: str, places: int | None):
+
+def _distance(a: Column, b: Column, unit: str, places: int | None) -> Column:
     if unit not in ("miles", "metres"):
         raise ValueError(f"unknown unit {unit!r}: miles or metres")
     metres = great_circle_metres(a, b)
@@ -32,40 +32,23 @@ def _distance(a, b, unit: str, places: int | None):
     return F.round(value, places) if places is not None else value
 
 
-def _site_points(sites: DataFrame, site_id: str, site_point: str) -> DataFrame:
-    return (
-        sites.where(has_point(F.col(site_point)))
-        .groupBy(F.col(site_point).alias("_site_point"))
-        .agg(F.min(site_id).alias("_site_id"))
-    )
-
-
-def _distinct_points(points: DataFrame, point: str) -> DataFrame:
-    """Distinct non-NULL points, hashed over all cores.
+def _with_sites(rows: DataFrame, point: str, sites: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+    """Rows with ``_sites``, and whether that is only a block of the sites, so that a row occurs once for each block.
 
-    The distinct points are few bytes but each one is paired with every site,
-    so they are spread by count of cores rather than left to be coalesced by
-    size into a single task.
+    ``sites`` has the columns ``point`` and ``id``.
     """
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    kept = points.where(has_point(F.col(point))).select(F.col(point).alias("_point"))
-    return kept.repartition(cores, "_point").distinct()
+    listed = F.collect_list(F.struct("point", "id")).alias("_sites")
+    blocks = -(-sites.count() // limit)
+    if blocks <= 1:
+        return rows.withColumn("_sites", sites.agg(listed).scalar()), False
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    blocked = sites.groupBy(F.pmod(F.hash("point", "id"), F.lit(blocks)).alias("_block")).agg(listed).withColumn("_part", every)
+    asked = rows.withColumn("_part", F.pmod(F.hash(point), F.lit(blocks))).withColumn("_block", every)
+    return asked.join(blocked, ["_block", "_part"]).drop("_block", "_part"), True
 
 
-def _pairs(points: DataFrame, site_points: DataFrame, limit: int) -> DataFrame:
-    """Every (point, site point) pair, without an unbounded broadcast."""
-    small, ok = broadcast_checked(site_points, limit)
-    if ok:
-        return points.crossJoin(small)
-    n = site_points.count()
-    blocks = -(-n // limit)
-    blocked_sites = site_points.withColumn("_block", F.pmod(F.hash("_site_point"), F.lit(blocks)))
-    repeated = points.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return repeated.join(blocked_sites, "_block").drop("_block")
-
-
-def best_site_per_point(
-    points: DataFrame,
+def with_best_site(
+    rows: DataFrame,
     point: str,
     sites: DataFrame,
     site_id: str,
@@ -73,101 +56,54 @@ def best_site_per_point(
     unit: str = "miles",
     places: int | None = None,
     farthest: bool = False,
-    limit: int = BROADCAST_ROW_LIMIT,
+    limit: int = SITE_LIST_ROWS,
 ) -> DataFrame:
-    """For each distinct non-NULL ``point``: the winning site and its distance.
+    """Add the best site's ``site_id`` and its ``distance`` to every row; both are NULL without a point or a site.
 
     Distance is great-circle, in ``unit`` (``miles`` or ``metres``), rounded to
     ``places`` before ranking when given. Ties go to the lowest site id.
-    Returns columns ``point, site_id, distance`` named as given.
     """
-    left = _distinct_points(points, point)
-    pairs = _pairs(left, _site_points(sites, site_id, site_point), limit)
-    dist = _distance(F.col("_point"), F.col("_site_point"), unit, places)
-    pairs = pairs.withColumn("_d", dist)
-    rank_key = -F.col("_d") if farthest else F.col("_d")
-    best = pairs.groupBy("_point").agg(F.min(F.struct(rank_key.alias("k"), F.col("_site_id").alias("s"), F.col("_d").alias("d"))).alias("_b"))
-    return best.select(
-        F.col("_point").alias(point), F.col("_b.s").alias(site_id), F.col("_b.d").alias("distance")
+    # Of the sites at one point, the lowest id wins every tie.
+    found = sites.where(has_point(F.col(site_point))).groupBy(F.col(site_point).alias("point")).agg(F.min(site_id).alias("id"))
+    sign = F.lit(-1.0 if farthest else 1.0)
+    best = F.array_min(
+        F.transform("_sites", lambda s: F.struct((sign * _distance(F.col(point), s["point"], unit, places)).alias("rank"), s["id"].alias("id")))
     )
+    met, in_blocks = _with_sites(rows, point, found, limit)
+    if in_blocks:
+        per_point = met.where(has_point(F.col(point))).groupBy(point).agg(F.min(best).alias("_best"))
+        picked = rows.join(per_point, point, "left")
+    else:
+        picked = met.withColumn("_best", F.when(has_point(F.col(point)), best))
+    return picked.select(*rows.columns, F.col("_best.id").alias(site_id), (sign * F.col("_best.rank")).alias("distance"))
 
 
-def sites_tied_per_point(
-    points: DataFrame,
+def tied_sites(
+    rows: DataFrame,
     point: str,
     sites: DataFrame,
     site_id: str,
     site_point: str,
     unit: str = "miles",
     places: int | None = None,
-    limit: int = BROADCAST_ROW_LIMIT,
+    limit: int = SITE_LIST_ROWS,
 ) -> DataFrame:
-    """For each distinct non-NULL ``point``: every site point at the smallest distance.
-
-    Returns ``point, _site_point, distance``; join ``_site_point`` back to the
-    sites to list every site there.
-    """
-    left = _distinct_points(points, point)
-    site_points = (
-        sites.where(has_point(F.col(site_point))).select(F.col(site_point).alias("_site_point")).distinct()
-    ).withColumn("_site_id", F.lit(0))
-    pairs = _pairs(left, site_points, limit).withColumn("_d", _distance(F.col("_point"), F.col("_site_point"), unit, places))
-    best = pairs.groupBy("_point").agg(F.min("_d").alias("_best"))
-    return (
-        pairs.join(best, "_point")
-        .where(F.col("_d") == F.col("_best"))
-        .select(F.col("_point").alias(point), "_site_point", F.col("_d").alias("distance"))
-    )
-
-
-def best_site_per_row(
-    rows: DataFrame,
-    keys: Sequence[str],
-    point: str,
-    best_per_point: DataFrame,
-    site_id: str,
-    farthest: bool = False,
-    tie_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Per ``keys``: the best site over all of the key's points.
-
-    ``best_per_point`` comes from :func:`best_site_per_point`. Ties across a
-    key's points go to the lowest site id, then to ``tie_columns`` ascending.
-    Returns ``keys``, ``site_id``, ``distance`` and ``tie_columns``.
-    """
-    joined = rows.join(best_per_point, point)
-    rank_key = -F.col("distance") if farthest else F.col("distance")
-    fields = [rank_key.alias("k"), F.col(site_id).alias("s"), *[F.col(c) for c in tie_columns], F.col("distance").alias("d")]
-    best = joined.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_b"))
-    return best.select(
-        *keys,
-        F.col("_b.s").alias(site_id),
-        F.col("_b.d").alias("distance"),
-        *[F.col(f"_b.{c}").alias(c) for c in tie_columns],
-    )
+    """Each row once for every site that lies exactly at the row's ``distance``, with its ``site_id``."""
+    found = sites.where(has_point(F.col(site_point))).select(F.col(site_point).alias("point"), F.col(site_id).alias("id")).distinct()
+    met, _ = _with_sites(rows, point, found, limit)
+    at_distance = F.filter("_sites", lambda s: _distance(F.col(point), s["point"], unit, places) == F.col("distance"))
+    return met.select(*rows.columns, F.explode(F.transform(at_distance, lambda s: s["id"])).alias(site_id))
 
 
 def best_site_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    point: str,
-    sites: DataFrame,
-    site_id: str,
-    site_point: str,
-    unit: str = "miles",
-    places: int | None = None,
-    farthest: bool = False,
-    limit: int = BROADCAST_ROW_LIMIT,
+    rows: DataFrame, keys: Sequence[str], site_id: str, farthest: bool = False, tie_columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``keys``: the best site over the key's points, without deduplicating points first.
+    """Per ``keys``: the best of the sites that :func:`with_best_site` found for the key's rows.
 
-    For rows whose points are mostly unique (raw home locations), pairing each
-    row with the broadcast site points and reducing per key in the partial
-    aggregate avoids an extra shuffle of the points. Ties go to the lowest site id.
+    Ties go to the lowest site id, then to ``tie_columns`` ascending. A key whose
+    rows have no site keeps its row, with NULLs.
     """
-    left = rows.where(has_point(F.col(point))).select(*keys, F.col(point).alias("_point"))
-    pairs = _pairs(left, _site_points(sites, site_id, site_point), limit)
-    pairs = pairs.withColumn("_d", _distance(F.col("_point"), F.col("_site_point"), unit, places))
-    rank_key = -F.col("_d") if farthest else F.col("_d")
-    best = pairs.groupBy(*keys).agg(F.min(F.struct(rank_key.alias("k"), F.col("_site_id").alias("s"), F.col("_d").alias("d"))).alias("_b"))
-    return best.select(*keys, F.col("_b.s").alias(site_id), F.col("_b.d").alias("distance"))
+    rank = -F.col("distance") if farthest else F.col("distance")
+    fields = F.struct(rank.alias("rank"), F.col(site_id).alias("id"), *tie_columns, "distance")
+    best = rows.groupBy(*keys).agg(F.min(F.when(F.col(site_id).isNotNull(), fields)).alias("_best"))
+    return best.select(*keys, F.col("_best.id").alias(site_id), "_best.distance", *[f"_best.{c}" for c in tie_columns])

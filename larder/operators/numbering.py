@@ -33,7 +33,7 @@ def _offsets(staged: DataFrame, groups: Sequence[str], measure: Column, group_mi
     )
 
 
-# Largest run of copies expanded by one task; longer runs are cut into chunks spread over the cluster.
+# Copies that one task expands at a time; a longer run of them is spread over the cluster.
 COPY_CHUNK = 100_000
 
 
@@ -73,21 +73,11 @@ def number_rows(
         .withColumn("_first", F.col("_last") - F.col("_copies") + 1)
         .drop("_bucket", "_offset")
     )
-    return _expand_runs(runs, out, chunk).drop("_first", "_last", "_copies")
-
-
-def _expand_runs(runs: DataFrame, out: str, chunk: int) -> DataFrame:
-    """One row per position from ``_first`` to ``_last``; long runs are expanded chunk by chunk in parallel."""
-    short = runs.where(F.col("_copies") <= chunk).withColumn(out, F.explode(F.sequence("_first", "_last")))
-    chunk_starts = F.sequence(F.col("_first"), F.col("_last"), F.lit(chunk).cast("bigint"))
-    long = (
-        runs.where(F.col("_copies") > chunk)
-        .withColumn("_start", F.explode(chunk_starts))
-        .repartition("_start")
-        .withColumn(out, F.explode(F.sequence(F.col("_start"), F.least(F.col("_last"), F.col("_start") + (chunk - 1)))))
-        .drop("_start")
-    )
-    return short.unionByName(long).withColumn(out, F.col(out).cast("int"))
+    # Ranges of positions are dealt out anew, so that copies of one row don't all come from the task that numbered it.
+    starts = F.sequence("_first", "_last", F.lit(chunk).cast("bigint"))
+    dealt = runs.withColumn("_start", F.explode(starts)).repartition(*groups, "_start")
+    positions = F.sequence("_start", F.least("_last", F.col("_start") + (chunk - 1)))
+    return dealt.select(*columns, *[f"group_min_{c}" for c in group_min], F.explode(F.transform(positions, lambda p: p.cast("int"))).alias(out))
 
 
 def count_strictly_earlier(

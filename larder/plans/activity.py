@@ -72,6 +72,11 @@ def session_summary(activity: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("event_count"),
     )
+    return with_session_length(spans)
+
+
+def with_session_length(spans: DataFrame) -> DataFrame:
+    """Sessions, given by start, end and event count, with their day and whole seconds."""
     return spans.select(
         "session_id",
         "session_start",
@@ -84,9 +89,13 @@ def session_summary(activity: DataFrame) -> DataFrame:
 
 def daily_unique_sessions(activity: DataFrame) -> DataFrame:
     """Per day: sessions starting that day and their mean length in seconds (half up, 2 places)."""
+    return sessions_by_day(session_summary(activity))
+
+
+def sessions_by_day(sessions: DataFrame) -> DataFrame:
+    """Per ``session_date``: the number of sessions and their mean length."""
     return (
-        session_summary(activity)
-        .groupBy("session_date")
+        sessions.groupBy("session_date")
         .agg(F.count(F.lit(1)).alias("unique_sessions"), F.sum("session_seconds").alias("_total"))
         .select("session_date", "unique_sessions", mean_half_up(F.col("_total"), F.col("unique_sessions")).alias("avg_session_seconds"))
     )
@@ -285,28 +294,27 @@ def session_funnel_by_day(activity: DataFrame) -> DataFrame:
     a save follows that first later view strictly later. Sessions are dated by
     their earliest event.
     """
-    events = distinct_typed_events(activity)
-    firsts = events.groupBy("session_id").agg(
-        F.min("event_timestamp").alias("_start"),
-        F.min(F.when(F.col("event_type") == SEARCH, F.col("event_timestamp"))).alias("_search"),
-        F.max(F.when(F.col("event_type") == SAVE_RECIPE, F.col("event_timestamp"))).alias("_last_save"),
+    events = count_strictly_earlier(
+        distinct_typed_events(activity).withColumn("_micros", epoch_micros(F.col("event_timestamp"))),
+        ["session_id"],
+        "_micros",
+        F.col("event_type") == SEARCH,
+        hour_bucket(F.col("event_timestamp")),
+        "_earlier_searches",
     )
-    views = (
-        events.where(F.col("event_type") == VIEW_RECIPE)
-        .join(firsts.where(F.col("_search").isNotNull()).select("session_id", "_search"), "session_id")
-        .where(F.col("event_timestamp") > F.col("_search"))
-        .groupBy("session_id")
-        .agg(F.min("event_timestamp").alias("_view"))
+    kind = F.col("event_type")
+    per_session = events.groupBy("session_id").agg(
+        F.min("event_timestamp").alias("_start"),
+        F.count_if(kind == SEARCH).alias("_searches"),
+        F.min(F.when((kind == VIEW_RECIPE) & (F.col("_earlier_searches") > 0), F.col("event_timestamp"))).alias("_view"),
+        F.max(F.when(kind == SAVE_RECIPE, F.col("event_timestamp"))).alias("_last_save"),
     )
     # Some save follows the first later view exactly when the session's last save does.
-    per_session = firsts.join(views, "session_id", "left").withColumn(
-        "_saved", F.when(F.col("_last_save") > F.col("_view"), F.lit(True))
-    )
     return per_session.groupBy(day_of(F.col("_start")).alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.count("_search").alias("searched"),
+        F.count_if(F.col("_searches") > 0).alias("searched"),
         F.count("_view").alias("viewed_after_search"),
-        F.count("_saved").alias("saved_after_view"),
+        F.count_if(F.col("_last_save") > F.col("_view")).alias("saved_after_view"),
     )
 
 
@@ -316,26 +324,26 @@ def _activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_website_activity_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write typed events partitioned by day and the quarantine, from one parse of the input.
+    """Write typed events partitioned by day, and the quarantine.
 
-    The parsed rows are persisted (spilling to disk as needed) for the two
-    writes, so the input is deduplicated and parsed once.
+    Each write reads the input for itself, which is cheaper than keeping all
+    parsed rows. Spark gathers a day's events before they are written: a day
+    is one file, or several of an even size.
     """
-    use_utc(spark)
-    parsed = parse_distinct(read_table(spark, root, "website_activity")).persist()
-    try:
-        write_table(quarantined_events(parsed), spark, root, "website_activity_quarantine")
-        return write_table(valid_events(parsed), spark, root, "website_events", partition_by=["event_date"])
-    finally:
-        parsed.unpersist()
+    activity = _activity(spark, root)
+    write_table(quarantined_events(parse_distinct(activity)), spark, root, "website_activity_quarantine")
+    events = valid_events(parse_distinct(activity)).hint("rebalance", "event_date")
+    return write_table(events, spark, root, "website_events", partition_by=["event_date"])
 
 
 def session_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return session_summary(_activity(spark, root))
+    use_utc(spark)
+    return session_summary(read_table(spark, root, "website_activity"))
 
 
 def daily_unique_sessions_job(spark: SparkSession, root: str) -> DataFrame:
-    return daily_unique_sessions(_activity(spark, root))
+    use_utc(spark)
+    return daily_unique_sessions(read_table(spark, root, "website_activity"))
 
 
 def searches_before_view_job(spark: SparkSession, root: str) -> DataFrame:

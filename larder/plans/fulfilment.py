@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import epoch_micros
-from larder.operators.nearest import best_site_per_point, best_site_per_row
+from larder.operators.nearest import best_site_per_key, with_best_site
 from larder.operators.numbering import number_rows
-from larder.operators.places import geocode
+from larder.operators.places import geocode, spread_places
 from larder.plans import sql_parts as q
 from larder.plans.places import current_customers
 from larder.session import use_utc
@@ -68,17 +68,13 @@ def fulfilment_backlog(lost_orders: DataFrame) -> DataFrame:
     )
 
 
-def _customer_points(customer_data: DataFrame, cities: DataFrame, case: str) -> DataFrame:
-    current = current_customers(customer_data).select("customer_id", "customer_city", "customer_state")
-    return geocode(current, "customer_city", "customer_state", cities, case).select("customer_id", "geo_location")
-
+def _served_places(cities: DataFrame, suppliers: DataFrame, case: str, unit: str, places: int | None, farthest: bool = False) -> DataFrame:
+    """Every city record with the best supplier for it, ``supplier_id``, and the ``distance``."""
+    sites = geocode(suppliers, "supplier_city", "supplier_state", cities, case).select("supplier_id", "geo_location")
+    return with_best_site(spread_places(cities), "geo_location", sites, "supplier_id", "geo_location", unit, places, farthest)
 
-def _supplier_points(suppliers: DataFrame, cities: DataFrame, case: str) -> DataFrame:
-    return geocode(suppliers, "supplier_city", "supplier_state", cities, case).select("supplier_id", "geo_location")
 
-
-def order_supplier_pick(
-    lost_orders: DataFrame,
+def customer_supplier_pick(
     customer_data: DataFrame,
     cities: DataFrame,
     suppliers: DataFrame,
@@ -87,19 +83,20 @@ def order_supplier_pick(
     places: int | None = 2,
     farthest: bool = False,
 ) -> DataFrame:
-    """Per order_id with a located customer: the winning supplier and its distance.
+    """Per customer whose current address matches a city record: the best supplier and its distance.
 
-    An order's points are those of its customer's current address matched to
-    every place record (no deduplication), so the pick is made once per
-    customer and shared by all of the customer's orders.
+    The address is matched to every record (no deduplication), and the best over
+    them all wins. Without a point on any of them, the supplier is NULL.
     """
-    customer_points = _customer_points(customer_data, cities, case)
-    best = best_site_per_point(
-        customer_points, "geo_location", _supplier_points(suppliers, cities, case), "supplier_id", "geo_location", unit, places, farthest
-    )
-    per_customer = best_site_per_row(customer_points, ["customer_id"], "geo_location", best, "supplier_id", farthest)
-    orders = lost_orders.select("order_id", "recipe_id", "customer_id").distinct()
-    return orders.join(per_customer, "customer_id")
+    served = _served_places(cities, suppliers, case, unit, places, farthest)
+    current = current_customers(customer_data).select("customer_id", "customer_city", "customer_state")
+    located = geocode(current, "customer_city", "customer_state", served, case, require_point=False, carry=["supplier_id", "distance"])
+    return best_site_per_key(located, ["customer_id"], "supplier_id", farthest)
+
+
+def order_supplier_pick(lost_orders: DataFrame, picks: DataFrame) -> DataFrame:
+    """Each distinct order with the supplier picked for its customer; orders of unlocated customers have no row."""
+    return lost_orders.select("order_id", "recipe_id", "customer_id").distinct().join(picks, "customer_id")
 
 
 def _workload(queue: DataFrame, picks: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -120,7 +117,7 @@ def supplier_workload(
     Positions are numbered before locating, so an unlocated order keeps its
     place but is not counted.
     """
-    picks = order_supplier_pick(lost_orders, customer_data, cities, suppliers, "upper", "miles", 2, farthest)
+    picks = order_supplier_pick(lost_orders, customer_supplier_pick(customer_data, cities, suppliers, farthest=farthest))
     return _workload(fulfilment_queue(lost_orders), picks, suppliers)
 
 
@@ -133,9 +130,11 @@ def supplier_workload_located(lost_orders: DataFrame, customer_data: DataFrame,
     lowest position.
     """
     current = current_customers(customer_data).select("customer_id", "customer_city", "customer_state")
+    served = _served_places(cities, suppliers, "lower", "miles", 2)
     rows = geocode(
-        lost_orders.join(current, "customer_id"), "customer_city", "customer_state", cities, "lower", require_point=False
-    ).select("order_id", "recipe_id", "ordered_at", "city_id", "geo_location")
+        lost_orders.join(current, "customer_id"), "customer_city", "customer_state", served, "lower", require_point=False,
+        carry=["supplier_id", "distance"],
+    ).select("order_id", "recipe_id", "ordered_at", "city_id", "supplier_id", "distance")
     numbered = number_rows(
         rows,
         ["recipe_id"],
@@ -143,9 +142,7 @@ def supplier_workload_located(lost_orders: DataFrame, customer_data: DataFrame,
         queue_bucket(F.col("ordered_at"), F.col("order_id")),
         "fulfill_order",
     )
-    supplier_points = _supplier_points(suppliers, cities, "lower")
-    best = best_site_per_point(numbered, "geo_location", supplier_points, "supplier_id", "geo_location", "miles", 2)
-    picks = best_site_per_row(numbered, ["order_id"], "geo_location", best, "supplier_id", tie_columns=["fulfill_order"])
+    picks = best_site_per_key(numbered, ["order_id"], "supplier_id", tie_columns=["fulfill_order"])
     return (
         picks.groupBy("supplier_id", F.col("distance").alias("distance_miles"), "fulfill_order")
         .agg(F.count(F.lit(1)).alias("order_count"))
@@ -156,7 +153,8 @@ def supplier_workload_located(lost_orders: DataFrame, customer_data: DataFrame,
 
 def supplier_routes(lost_orders: DataFrame, customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Distinct (supplier, unrounded metres, queue position) of each located order's nearest supplier."""
-    picks = order_supplier_pick(lost_orders, customer_data, cities, suppliers, "lower", "metres", None)
+    located = customer_supplier_pick(customer_data, cities, suppliers, "lower", "metres", None).where(F.col("supplier_id").isNotNull())
+    picks = order_supplier_pick(lost_orders, located)
     queue = fulfilment_queue(lost_orders).select("order_id", "fulfill_order")
     return queue.join(picks, "order_id").select("supplier_id", "distance", "fulfill_order").distinct()
 
@@ -168,21 +166,19 @@ def lost_order_nearest_supplier(lost_orders: DataFrame, customer_data: DataFrame
     record; if every matching record lacks a point, the order keeps its row
     with no supplier.
     """
-    current = current_customers(customer_data).select("customer_id", "customer_city", "customer_state")
-    matched = (
-        geocode(current, "customer_city", "customer_state", cities, "upper", require_point=False).select("customer_id").distinct()
-    )
-    located = lost_orders.select("order_id", "recipe_id", "customer_id").distinct().join(matched, "customer_id", "left_semi")
-    picks = (
-        order_supplier_pick(lost_orders, customer_data, cities, suppliers, "upper", "miles", 2)
-        .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id")
-        .select("order_id", "supplier_id", "supplier_name", F.col("distance").alias("distance_miles"))
-    )
-    return located.join(picks, "order_id", "left").select(
-        "order_id", "recipe_id", "customer_id", "supplier_id", "supplier_name", "distance_miles"
+    picks = order_supplier_pick(lost_orders, customer_supplier_pick(customer_data, cities, suppliers))
+    return picks.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left").select(
+        "order_id", "recipe_id", "customer_id", "supplier_id", "supplier_name", F.col("distance").alias("distance_miles")
     )
 
 
+def unlocated_orders(lost_orders: DataFrame, customer_data: DataFrame, cities: DataFrame) -> DataFrame:
+    """Lost orders whose customer is unknown, or lives where no city record matches."""
+    current = current_customers(customer_data).select("customer_id", "customer_city", "customer_state")
+    located = geocode(current, "customer_city", "customer_state", cities, "upper", require_point=False)
+    return lost_orders.join(located.select("customer_id"), "customer_id", "left_anti").select(*lost_orders.columns)
+
+
 # Distance bands of the delivery-zone report: label and upper bound in miles (the last is open).
 DISTANCE_BANDS = [("0-10", 10.0), ("10-50", 50.0), ("50-200", 200.0), ("200+", None)]
 
@@ -253,10 +249,8 @@ def supplier_distance_bands_job(spark: SparkSession, root: str) -> DataFrame:
 
 def lost_order_nearest_supplier_job(spark: SparkSession, root: str) -> DataFrame:
     orders, customers, cities, suppliers = _read(spark, root, *_LOCATING)
-    located = lost_order_nearest_supplier(orders, customers, cities, suppliers)
-    unlocated = orders.join(located.select("order_id"), "order_id", "left_anti")
-    write_table(unlocated, spark, root, "lost_orders_unlocated")
-    return located
+    write_table(unlocated_orders(orders, customers, cities), spark, root, "lost_orders_unlocated")
+    return lost_order_nearest_supplier(orders, customers, cities, suppliers)
 
 
 # Reference SQL (DuckDB), over views named like the input tables.

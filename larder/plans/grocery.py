@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.bounded import broadcast_checked
-from larder.operators.nearest import best_site_per_key
+from larder.operators.nearest import best_site_per_key, with_best_site
 from larder.plans import sql_parts as q
 from larder.session import use_utc
 from larder.sources.sinks import write_table
@@ -17,8 +17,8 @@ MONEY_SUM = "decimal(28,2)"
 
 def closest_store(customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Nearest store with a point for each customer with a point, on unrounded miles (ties: lowest id)."""
-    best = best_site_per_key(customers, ["customer_id"], "address_geo_location", stores, "store_id", "geo_location")
-    return best.select("customer_id", F.col("store_id").alias("closest_store_id"), F.col("distance").alias("distance_to_store_miles"))
+    placed = with_best_site(customers, "address_geo_location", stores, "store_id", "geo_location").where(F.col("store_id").isNotNull())
+    return best_site_per_key(placed, ["customer_id"], "store_id").select("customer_id", F.col("store_id").alias("closest_store_id"), F.col("distance").alias("distance_to_store_miles"))
 
 
 def _spend_by_store(purchases: DataFrame) -> DataFrame:
@@ -110,8 +110,11 @@ def purchase_quality_check(purchases: DataFrame, customers: DataFrame, stores: D
     known_stores, _ = broadcast_checked(stores.select("store_id").distinct().withColumn("_known_store", F.lit(True)))
     known_customers = customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True))
     repeats = purchases.groupBy("purchase_id").agg((F.count(F.lit(1)) > 1).alias("_repeated"))
+    # Purchases without a customer could all meet in one task of the join, so they don't take part in it.
+    named = purchases.where(F.col("customer_id").isNotNull()).join(known_customers, "customer_id", "left")
+    unnamed = purchases.where(F.col("customer_id").isNull()).withColumn("_known_customer", F.lit(None).cast("boolean"))
     flagged = (
-        purchases.join(known_customers, "customer_id", "left")
+        named.unionByName(unnamed)
         .join(known_stores, "store_id", "left")
         .join(repeats, "purchase_id")
     )

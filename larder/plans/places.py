@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import whole_miles
 from larder.functions.text import full_name, lower_key, upper_key
-from larder.operators.nearest import best_site_per_point, best_site_per_row, sites_tied_per_point
-from larder.operators.places import clean_city_lookup, geocode, ungeocoded
+from larder.operators.nearest import best_site_per_key, tied_sites, with_best_site
+from larder.operators.places import clean_city_lookup, geocode, spread_places, ungeocoded
 from larder.plans import sql_parts as q
 from larder.session import use_utc
 from larder.sources.sinks import latest_per_key, upsert_latest, write_table
@@ -71,43 +71,46 @@ def duplicate_cities_report(cities: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_per_customer(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
-    customer_points = geocode_customers(customer_data, cities)
-    supplier_points = geocode_suppliers(suppliers, cities)
-    best = best_site_per_point(customer_points, "geo_location", supplier_points, "supplier_id", "geo_location", "miles", 2)
-    return best_site_per_row(customer_points, ["customer_id"], "geo_location", best, "supplier_id")
+def _served_places(cities: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The cleaned lookup with each place's nearest supplier, on miles rounded to 2 places (ties: lowest id)."""
+    places = spread_places(clean_city_lookup(cities))
+    return with_best_site(places, "geo_location", geocode_suppliers(suppliers, cities), "supplier_id", "geo_location", "miles", 2)
+
+
+def _nearest_per_customer(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame, columns: list[str]) -> DataFrame:
+    served = _served_places(cities, suppliers)
+    located = geocode(current_customers(customer_data), "customer_city", "customer_state", served, carry=["supplier_id", "distance"])
+    return best_site_per_key(located, columns, "supplier_id").where(F.col("supplier_id").isNotNull())
 
 
 def nearest_supplier(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each locatable customer's nearest supplier on miles rounded to 2 places (ties: lowest id)."""
-    nearest = _nearest_per_customer(customer_data, cities, suppliers)
-    names = current_customers(customer_data).select("customer_id", "first_name", "last_name", "email")
-    return (
-        nearest.join(names, "customer_id")
-        .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id")
-        .select("customer_id", "first_name", "last_name", "email", "supplier_id", "supplier_name", F.col("distance").alias("distance_miles"))
+    customer = ["customer_id", "first_name", "last_name", "email"]
+    nearest = _nearest_per_customer(customer_data, cities, suppliers, customer)
+    return nearest.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id").select(
+        *customer, "supplier_id", "supplier_name", F.col("distance").alias("distance_miles")
     )
 
 
 def nearest_supplier_ties(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every supplier tied for nearest to each locatable customer, on miles rounded to 2 places."""
-    customer_points = geocode_customers(customer_data, cities)
-    supplier_points = geocode_suppliers(suppliers, cities)
-    tied = sites_tied_per_point(customer_points, "geo_location", supplier_points, "supplier_id", "geo_location", "miles", 2)
-    per_row = customer_points.join(tied, "geo_location")
-    best = per_row.groupBy("customer_id").agg(F.min("distance").alias("_best"))
-    winners = per_row.join(best, "customer_id").where(F.col("distance") == F.col("_best"))
-    sites = supplier_points.select("supplier_id", F.col("geo_location").alias("_site_point"))
+    served = _served_places(cities, suppliers).drop("supplier_id")
+    located = geocode(current_customers(customer_data), "customer_city", "customer_state", served, carry=["distance"])
+    # A customer has as many places here as the lookup has spellings of one city.
+    best = located.groupBy("customer_id").agg(F.min("distance").alias("_best"), F.collect_set(F.struct("distance", "city_id")).alias("_places"))
+    nearest = F.transform(F.filter("_places", lambda p: p["distance"] == F.col("_best")), lambda p: p["city_id"])
+    customers = best.select("customer_id", F.explode(nearest).alias("city_id"))
+    tied = tied_sites(served.select("city_id", "geo_location", "distance"), "geo_location", geocode_suppliers(suppliers, cities), "supplier_id", "geo_location", "miles", 2)
     return (
-        winners.join(sites, "_site_point")
-        .select("customer_id", "supplier_id", F.col("distance").alias("distance_miles"))
+        customers.join(tied.select("city_id", "supplier_id", F.col("distance").alias("distance_miles")), "city_id")
+        .select("customer_id", "supplier_id", "distance_miles")
         .distinct()
     )
 
 
 def supplier_customer_counts(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Customers per supplier, counting the customers whose nearest supplier it is."""
-    nearest = _nearest_per_customer(customer_data, cities, suppliers)
+    nearest = _nearest_per_customer(customer_data, cities, suppliers, ["customer_id"])
     counts = nearest.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("customer_count"), F.avg("distance").alias("avg_distance_miles")
     )

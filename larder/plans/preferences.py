@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import lower_key, strip_quotes
+from larder.operators.bounded import broadcast_checked
 from larder.operators.places import clean_city_lookup, geocode
 from larder.operators.ranking import pivot_positions, top_n_per_group
 from larder.plans import sql_parts as q
@@ -95,8 +96,9 @@ def suggested_recipe(
     current = current_customers(customer_data)
     located = geocode(current.select("customer_id", "customer_city", "customer_state"), "customer_city", "customer_state", clean_city_lookup(cities))
     eligible = current.select("customer_id", "email", "first_name").join(located.select("customer_id"), "customer_id", "left_semi")
-    first_recipes = recipe_tag_first_recipe(recipes).select(
-        F.col("recipe_tag").alias("food_pref_1"), F.col("recipe_name").alias("suggested_recipe")
+    # Few tags are the first preference of very many customers, so the recipes go to the customers while they are few enough.
+    first_recipes, _ = broadcast_checked(
+        recipe_tag_first_recipe(recipes).select(F.col("recipe_tag").alias("food_pref_1"), F.col("recipe_name").alias("suggested_recipe"))
     )
     return (
         eligible.join(customer_preferences_wide(survey, tags), "customer_id")

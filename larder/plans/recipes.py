@@ -19,8 +19,6 @@ RECIPE_COLUMNS = [
     "recipe_id", "chef_id", "recipe_name", "minutes", "step_count", "ingredient_count",
     "ingredients", "steps", "tag_list", "description",
 ]
-# Number of hash buckets the all-chef shopping list is laid out in.
-CHEF_BUCKETS = 64
 
 
 def recipe_list_elements(recipes: DataFrame) -> DataFrame:
@@ -108,16 +106,9 @@ def shopping_list_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shopping_list_all_chefs_job(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the list laid out by chef: one folder per hash bucket of chef_id, each chef in exactly one.
-
-    Hash buckets keep the folder count fixed however many chefs there are,
-    while a reader of one chef still prunes to a single folder.
-    """
+    """Writes the list with a folder for each chef, so that a reader of one chef opens no other's files."""
     (recipes,) = _read(spark, root, "recipe")
-    counts = shopping_list_all_chefs(recipes)
-    laid_out = counts.withColumn("chef_bucket", F.pmod(F.xxhash64("chef_id"), F.lit(CHEF_BUCKETS)))
-    written = write_table(laid_out.repartition("chef_bucket"), spark, root, "shopping_list_by_chef", partition_by=["chef_bucket"])
-    return written.select("chef_id", "ingredient", "count_of_recipes")
+    return write_table(shopping_list_all_chefs(recipes).repartition("chef_id"), spark, root, "shopping_list_by_chef", partition_by=["chef_id"])
 
 
 def recipe_tag_first_recipe_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,21 +10,33 @@ every event text in the state store a second time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.events import VIEW_RECIPE, with_event_fields
-from larder.functions.times import day_of, epoch_micros, from_epoch_micros, mean_half_up, whole_seconds_between
-from larder.plans.activity import INGEST_COLUMNS, parse_distinct, quarantined_events, valid_events
+from larder.functions.times import day_of
+from larder.plans.activity import (
+    INGEST_COLUMNS, parse_distinct, quarantined_events, sessions_by_day, valid_events, with_session_length,
+)
 from larder.session import use_utc
 from larder.sources.tables import stream_table
 from larder.streaming.batches import COMPACT_EVERY, BatchTable, job_folder, latest_per_key
 
 _EVENT_KEY = ["session_id", "event_timestamp", "event_details"]
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    """Process every row available now in micro-batches, then stop."""
+    """Process every row available now in micro-batches, then stop.
+
+    Running state is kept in RocksDB, on the executors' disks, so that it may
+    outgrow their memory; a provider that the session names is left as it is.
+    """
+    conf = stream.sparkSession.conf
+    if conf.get(_STATE_PROVIDER) == _IN_MEMORY:
+        conf.set(_STATE_PROVIDER, _ROCKSDB)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
@@ -70,137 +82,48 @@ class ActivityIngest:
         return rows.select(*INGEST_COLUMNS) if rows is not None else None
 
 
-_SESSION_UPDATE_SCHEMA = (
-    "session_id string, start_us long, end_us long, event_count long, old_start_us long, old_end_us long"
-)
-_SESSION_STATE_SCHEMA = "start_us long, end_us long, event_count long"
-
-
-def session_updates(stream: DataFrame) -> DataFrame:
-    """Streaming sessions changed by each micro-batch, with their values before it.
+def session_spans(stream: DataFrame) -> DataFrame:
+    """Start, end and event count so far of every streaming session.
 
-    The running start, end and count of every session live in Spark's state
-    store (checkpointed with the query), so a batch costs work in proportion to
-    its own rows and a restarted query neither loses nor repeats a row. No
-    watermark: a session takes rows however late they arrive.
+    Spark combines each task's rows before the shuffle, so a session with a
+    large share of a batch costs one row a task. No watermark: a session takes
+    rows however late they arrive.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def merge_session(key, batches, state):
-        """Fold one session's new rows into its kept (start, end, count); emit the new and previous values.
-
-        Defined here so it travels to the Python workers by value: the workers
-        need pandas, not this package.
-        """
-        import pandas as pd
-
-        if state.exists:
-            start, end, count = state.get
-            old_start, old_end = start, end
-        else:
-            start = end = old_start = old_end = None
-            count = 0
-        for rows in batches:
-            if rows.empty:
-                continue
-            low, high = int(rows["us"].min()), int(rows["us"].max())
-            start = low if start is None else min(start, low)
-            end = high if end is None else max(end, high)
-            count += len(rows)
-        state.update((start, end, count))
-        yield pd.DataFrame(
-            {
-                "session_id": [key[0]],
-                "start_us": [start],
-                "end_us": [end],
-                "event_count": [count],
-                "old_start_us": pd.array([old_start], dtype="Int64"),
-                "old_end_us": pd.array([old_end], dtype="Int64"),
-            }
-        )
-
-    rows = stream.select("session_id", epoch_micros(F.col("event_timestamp")).alias("us"))
-    return rows.groupBy("session_id").applyInPandasWithState(
-        merge_session, _SESSION_UPDATE_SCHEMA, _SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    return stream.groupBy("session_id").agg(
+        F.min("event_timestamp").alias("session_start"),
+        F.max("event_timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("event_count"),
     )
 
 
-def _from_us(column: str) -> Column:
-    return from_epoch_micros(F.col(column))
-
-
 class SessionState:
-    """Session rows and per-day session deltas written from the stateful session updates.
+    """The session table, and the daily sessions that follow from it.
 
-    Each micro-batch appends the sessions it changed (the newest row per
-    session wins on read) and, with ``with_daily``, per-day deltas that move a
-    session from its previous day to its new one.
+    Each micro-batch appends the sessions it changed; the newest row of a
+    session wins on read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, with_daily: bool, compact_every: int = COMPACT_EVERY):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
         self.sessions = BatchTable(spark, f"{path}/sessions")
-        self.daily = BatchTable(spark, f"{path}/daily_deltas") if with_daily else None
         self.compact_every = compact_every
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of :func:`session_updates` output; a replayed batch is skipped."""
+        """Write the sessions of :func:`session_spans` that one micro-batch changed; a replayed batch is skipped."""
         if not self.sessions.is_committed(batch_id):
-            self.sessions.append(
-                updates.select(
-                    "session_id", _from_us("start_us").alias("session_start"), _from_us("end_us").alias("session_end"), "event_count"
-                ),
-                batch_id,
-            )
-        if self.daily is not None and not self.daily.is_committed(batch_id):
-            old = updates.where(F.col("old_start_us").isNotNull()).select(
-                day_of(_from_us("old_start_us")).alias("session_date"),
-                F.lit(-1).cast("bigint").alias("sessions"),
-                (-whole_seconds_between(_from_us("old_start_us"), _from_us("old_end_us"))).alias("seconds"),
-            )
-            new = updates.select(
-                day_of(_from_us("start_us")).alias("session_date"),
-                F.lit(1).cast("bigint").alias("sessions"),
-                whole_seconds_between(_from_us("start_us"), _from_us("end_us")).alias("seconds"),
-            )
-            delta = old.unionByName(new).groupBy("session_date").agg(F.sum("sessions").alias("sessions"), F.sum("seconds").alias("seconds"))
-            self.daily.append(delta, batch_id)
+            self.sessions.append(updates, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.sessions.compact(batch_id, lambda rows: latest_per_key(rows, ["session_id"]))
-            if self.daily is not None:
-                self.daily.compact(batch_id, _sum_daily)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        run_until_caught_up(session_updates(stream), self.handle, checkpoint, "update")
+        run_until_caught_up(session_spans(stream), self.handle, checkpoint, "update")
 
     def session_table(self) -> DataFrame | None:
         rows = self.sessions.visible()
-        if rows is None:
-            return None
-        current = latest_per_key(rows, ["session_id"])
-        return current.select(
-            "session_id",
-            "session_start",
-            "session_end",
-            day_of(F.col("session_start")).alias("session_date"),
-            whole_seconds_between(F.col("session_start"), F.col("session_end")).alias("session_seconds"),
-            "event_count",
-        )
+        return with_session_length(latest_per_key(rows, ["session_id"])) if rows is not None else None
 
     def daily_table(self) -> DataFrame | None:
-        rows = self.daily.visible() if self.daily is not None else None
-        if rows is None:
-            return None
-        totals = _sum_daily(rows)
-        return totals.where(F.col("sessions") > 0).select(
-            "session_date",
-            F.col("sessions").alias("unique_sessions"),
-            mean_half_up(F.col("seconds"), F.col("sessions")).alias("avg_session_seconds"),
-        )
-
-
-def _sum_daily(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("session_date").agg(F.sum("sessions").alias("sessions"), F.sum("seconds").alias("seconds"))
+        sessions = self.session_table()
+        return sessions_by_day(sessions) if sessions is not None else None
 
 
 def new_views(stream: DataFrame) -> DataFrame:
@@ -260,7 +183,7 @@ def streaming_activity_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 def streaming_session_summary_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base, checkpoint = job_folder(spark, root, "streaming_session_summary")
-    state = SessionState(spark, base, with_daily=False)
+    state = SessionState(spark, base)
     state.run(stream_table(spark, root, "website_activity"), checkpoint)
     return state.session_table() or _empty(
         spark,
@@ -271,7 +194,7 @@ def streaming_session_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_unique_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base, checkpoint = job_folder(spark, root, "streaming_daily_unique_sessions")
-    state = SessionState(spark, base, with_daily=True)
+    state = SessionState(spark, base)
     state.run(stream_table(spark, root, "website_activity"), checkpoint)
     return state.daily_table() or _empty(spark, "session_date date, unique_sessions bigint, avg_session_seconds double")
 

@@ -23,7 +23,7 @@ from larder.session import output_path
 # Version of the streaming jobs' state and folder layout. A checkpoint can only be
 # resumed by the query plan that wrote it, so a change to a job's stateful
 # operators or table layout bumps this and the job starts in a fresh folder.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 # Micro-batches between compactions of a table whose rows supersede one another.
 COMPACT_EVERY = 20
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_M, great_circle_metres, great_circle_miles
 from larder.functions.times import whole_seconds_between
-from larder.operators.nearest import best_site_per_point
+from larder.operators.nearest import with_best_site
 from larder.operators.places import clean_city_lookup, geocode
 from larder.plans import activity, fulfilment, grocery, orders, places, preferences, recipes
 from larder.sources.tables import SCHEMAS
@@ -44,8 +44,8 @@ def test_rounding_before_ranking_changes_the_winner(spark):
         "site_id bigint, p struct<lat:double,lon:double>",
     )
     points = spark.createDataFrame([((0.0, 0.0),)], "p struct<lat:double,lon:double>")
-    raw = best_site_per_point(points, "p", sites, "site_id", "p", "miles", None).first()
-    rounded = best_site_per_point(points, "p", sites, "site_id", "p", "miles", 2).first()
+    raw = with_best_site(points, "p", sites, "site_id", "p", "miles", None).first()
+    rounded = with_best_site(points, "p", sites, "site_id", "p", "miles", 2).first()
     assert raw.site_id == 2
     assert rounded.site_id == 1 and rounded.distance == 10.0
 

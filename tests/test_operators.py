@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_M
 from larder.functions.times import epoch_micros
-from larder.operators.nearest import best_site_per_point
+from larder.operators.nearest import best_site_per_key, tied_sites, with_best_site
 from larder.operators.numbering import count_strictly_earlier, number_rows
 from larder.plans import activity, approx, fulfilment, grocery, orders, places, preferences, recipes
 from larder.sources.sinks import merge_latest
+from larder.sources.tables import read_table
 from tests.conftest import data_dir
 
 START = dt.datetime(2025, 9, 1)
@@ -64,20 +65,40 @@ def _metres(a, b):
 
 @pytest.mark.parametrize("farthest", [False, True])
 @pytest.mark.parametrize("limit", [1000, 3])
-def test_best_site_per_point_equals_exhaustive_search(spark, farthest, limit):
+def test_best_site_equals_exhaustive_search(spark, farthest, limit):
     rng = random.Random(11)
     points = [(round(rng.uniform(30, 45), 2), round(rng.uniform(-120, -75), 2)) for _ in range(60)]
     sites = [(i, points[rng.randrange(len(points))] if i % 4 == 0 else (round(rng.uniform(30, 45), 1), round(rng.uniform(-120, -75), 1))) for i in range(25)]
     sites.append((99, None))
     point_df = spark.createDataFrame([(p,) for p in points], "p struct<lat:double,lon:double>")
     site_df = spark.createDataFrame(sites, "site_id bigint, p struct<lat:double,lon:double>")
-    got = {tuple(r.p): (r.site_id, r.distance) for r in best_site_per_point(point_df, "p", site_df, "site_id", "p", "miles", 2, farthest, limit).collect()}
+    got = {tuple(r.p): (r.site_id, r.distance) for r in with_best_site(point_df, "p", site_df, "site_id", "p", "miles", 2, farthest, limit).collect()}
     for p in set(points):
         scored = [(round(_metres(p, s) / 1609, 2), sid) for sid, s in sites if s is not None]
         best = max(scored, key=lambda x: (x[0], -x[1])) if farthest else min(scored)
         assert got[p][0] == best[1] and abs(got[p][1] - best[0]) < 1e-9
 
 
+@pytest.mark.parametrize("limit", [1000, 1])
+def test_tied_sites_and_rows_without_a_site(spark, limit):
+    rows = spark.createDataFrame([(1, (0.0, 0.0)), (2, None), (2, None)], "k bigint, p struct<lat:double,lon:double>")
+    sites = spark.createDataFrame([(7, (0.0, 1.0)), (5, (0.0, -1.0)), (6, (0.0, 1.0)), (1, (0.0, 2.0)), (0, None)], "s bigint, q struct<lat:double,lon:double>")
+    placed = with_best_site(rows, "p", sites, "s", "q", "miles", 2, limit=limit)
+    assert sorted(placed.select("k", "s").collect(), key=repr) == [(1, 5), (2, None), (2, None)]
+    tied = tied_sites(placed.drop("s"), "p", sites, "s", "q", "miles", 2, limit=limit)
+    assert sorted(r.s for r in tied.collect()) == [5, 6, 7]
+    assert sorted((r.k, r.s) for r in best_site_per_key(placed, ["k"], "s").collect()) == [(1, 5), (2, None)]
+
+
+def test_nearest_supplier_neither_pairs_rows_nor_joins_on_points(spark):
+    tables = [read_table(spark, data_dir("sf0.001"), name) for name in ("customer_data", "us_cities", "supplier_info")]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        places.nearest_supplier(*tables).explain()
+    joins = [line for line in out.getvalue().splitlines() if "Join" in line]
+    assert joins and not [line for line in joins if "NestedLoop" in line or "geo_location" in line]
+
+
 def test_merge_latest_ignores_batch_order_and_replays(spark):
     older = spark.createDataFrame([(1, 1, "old"), (2, 1, "two")], "k bigint, v bigint, s string")
     newer = spark.createDataFrame([(1, 5, "new"), (1, 5, "new")], "k bigint, v bigint, s string")

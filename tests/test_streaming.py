@@ -54,7 +54,7 @@ def test_ingest_in_batches_equals_batch_ingest(spark, arriving):
 
 @pytest.mark.parametrize("compact_every", [20, 2])
 def test_sessions_and_days_follow_late_rows(spark, arriving, compact_every):
-    state = SessionState(spark, tempfile.mkdtemp(prefix="sessions-"), with_daily=True, compact_every=compact_every)
+    state = SessionState(spark, tempfile.mkdtemp(prefix="sessions-"), compact_every=compact_every)
     stream = stream_table(spark, arriving, "website_activity", files_per_trigger=1, pattern="website_activity-*.parquet")
     state.run(stream, tempfile.mkdtemp(prefix="ckpt-"))
     assert state.sessions.commits().where("NOT _base").count() == 4
@@ -82,11 +82,11 @@ def test_queue_renumbers_recipes_touched_by_late_orders(spark, arriving, compact
 
 
 def test_replayed_batch_changes_nothing(spark, arriving):
-    state = SessionState(spark, tempfile.mkdtemp(prefix="replay-"), with_daily=True)
+    state = SessionState(spark, tempfile.mkdtemp(prefix="replay-"))
     stream = stream_table(spark, arriving, "website_activity", files_per_trigger=2, pattern="website_activity-*.parquet")
     state.run(stream, tempfile.mkdtemp(prefix="ckpt-"))
     # A replay of batch 0 after a failure delivers it again; its rows are already committed.
-    made_up = spark.createDataFrame([("s-new", 0, 1, 1, None, None)], "session_id string, start_us long, end_us long, event_count long, old_start_us long, old_end_us long")
+    made_up = spark.sql("SELECT 's-new' AS session_id, timestamp_ntz'2025-09-01' AS session_start, timestamp_ntz'2025-09-02' AS session_end, 1L AS event_count")
     state.handle(made_up, 0)
     source = read_table(spark, data_dir("odd"), "website_activity")
     assert _rows(state.session_table()) == _rows(activity.session_summary(source))
