@@ -6,7 +6,8 @@ first. Later arrivals than the last register's first can't matter, so a long doc
 registers agree with the probability Jaccard similarity of the documents.
 
 Bands of registers propose pairs, and pairs are verified on all their runs of words. Exact copies count as one document
-until the end. Within a band's bucket, documents are compared with two pivots, not with each other.
+until the end. Within a band's bucket, documents are first compared with two pivots. Where that leaves a bucket's documents
+in several classes, they are compared by the rarest of their runs: similar documents must share one of those.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
+CELLS = 1 << 21  #: of the table that tells common runs from rare ones
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -146,6 +149,70 @@ def _similar(threshold: float):
     return of
 
 
+def _cells(key: np.ndarray) -> np.ndarray:
+    return (words.mix(key) % _U(CELLS)).astype(np.int64)
+
+
+def _run_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the documents' runs fall into each cell."""
+    total = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for runs in batch.column("runs"):
+            np.add.at(total, _cells(np.frombuffer(runs.as_buffer(), _U) >> _COUNT_BITS), 1)
+    cell = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"cell": cell.astype(np.int32), "n": total[cell]})
+
+
+def rare_runs(packed: np.ndarray, common: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """A document's rarest runs, and the share of its weight in runs that are rarer still.
+
+    ``common`` counts documents by cell. If two documents are similar and have the shares x and y before their rarest
+    common run, then 1 / (1 - x) + 1 / (1 - y) <= 1 + 1 / threshold, so neither share is above 1 - threshold. Runs that no
+    other document has are left out.
+    """
+    key = packed >> _COUNT_BITS
+    weight = 1 + np.log((packed & ((_U(1) << _COUNT_BITS) - _U(1))).astype(float))
+    held = common[_cells(key)]
+    order = np.lexsort((key, held))
+    before = (np.cumsum(weight[order]) - weight[order]) / weight.sum()
+    chosen = (before <= 1 - threshold + 1e-9) & (held[order] > 1)
+    return key[order][chosen], before[chosen]
+
+
+def _rare(common: Broadcast, threshold: float):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [rare_runs(np.frombuffer(runs.as_buffer(), _U), common.value, threshold) for runs in batch.column("runs")]
+            if found:
+                doc = pa.array(np.repeat(np.arange(len(found)), [len(key) for key, _ in found]))
+                yield pa.RecordBatch.from_pydict({
+                    "run": np.concatenate([key for key, _ in found]).view(np.int64), "doc_id": batch.column("doc_id").take(doc),
+                    "root": batch.column("root").take(doc), "before": np.concatenate([before for _, before in found]),
+                })
+
+    return of
+
+
+def rare_pairs(runs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of documents from different classes that share a rare run, among them all that are similar.
+
+    ``runs`` has doc_id, root (the class so far) and runs.
+    """
+    counts = runs.mapInArrow(_run_cells, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(CELLS, np.int64)
+    common[counts["cell"].to_numpy()] = counts["n"].to_numpy()
+    entries = runs.mapInArrow(_rare(runs.sparkSession.sparkContext.broadcast(common), threshold), "run bigint, doc_id bigint, root bigint, before double")
+    # A run with documents of one class only has nothing left to compare.
+    several = entries.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("run")
+    entries = saved(entries.join(several, "run", "left_semi"))
+    # Of two similar documents, one has the run at least this early.
+    early = entries.where(F.col("before") <= 1 - 2 * threshold / (1 + threshold) + 1e-9)
+    x, y = early.alias("x"), entries.alias("y")
+    near = (1 / (1 - F.col("x.before")) + 1 / (1 - F.col("y.before"))) <= 1 + 1 / threshold + 1e-6
+    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root")) & near)
+    return met.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every document with its class of near-duplicates: doc_id and class_id, the smallest doc_id of the class.
 
@@ -158,14 +225,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     known = docs.where("doc_id IS NOT NULL")
     summaries = saved(known.mapInArrow(_summaries, "doc_id bigint, one bigint, two bigint, bands array<bigint>"))
     firsts = summaries.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    pairs = saved(candidate_pairs(firsts.select(F.col("first").alias("doc_id"), F.explode("bands").alias("bucket"))))
+    met = saved(meetings(firsts.select(F.col("first").alias("doc_id"), F.explode("bands").alias("bucket"))))
+    pairs = saved(pivot_pairs(met))
 
     # Texts and runs are as large as the near-duplicates among the documents, so these joins shuffle both sides.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     runs = saved(known.join(needed, "doc_id", "left_semi").mapInArrow(_runs, "doc_id bigint, runs binary"))
     side = lambda name: runs.select(F.col("doc_id").alias(name), F.col("runs").alias(f"{name}_runs")).hint("merge")
-    alike = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_runs", "b_runs")
-    classes = components(alike.mapInArrow(_similar(similarity), "a bigint, b bigint"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        alike = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_runs", "b_runs")
+        return alike.mapInArrow(_similar(similarity), "a bigint, b bigint")
+
+    classes = components(linked(pairs))
+    apart = saved(unsettled(met, classes))
+    more = rare_pairs(saved(runs.join(apart.hint("merge"), "doc_id")), similarity)
+    classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(linked(more)))
 
     member = summaries.join(firsts.drop("bands"), ["one", "two"]).select("doc_id", "first")
     member = member.join(classes, F.col("first") == F.col("node"), "left").select(F.col("doc_id").alias("copy"), F.coalesce("root", "first").alias("class_id"))
@@ -175,18 +250,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
 
 
-def candidate_pairs(entries: DataFrame) -> DataFrame:
-    """Each bucket's documents against its two pivots: the smallest document, and one that a hash chooses.
+def meetings(entries: DataFrame) -> DataFrame:
+    """Documents that share a bucket, with its size and its two pivots: the smallest document, and one that a hash chooses."""
+    chosen = F.min(F.struct(F.xxhash64("doc_id", "bucket").alias("rank"), "doc_id"))["doc_id"]
+    pivots = entries.groupBy("bucket").agg(F.min("doc_id").alias("least"), chosen.alias("chosen"), F.count("*").alias("size")).where("size > 1")
+    return entries.join(pivots, "bucket")
+
+
+def pivot_pairs(met: DataFrame) -> DataFrame:
+    """Each bucket's documents against its two pivots.
 
     Similar documents share several buckets, whose chosen pivots differ, so a document meets many others of its kind,
     and the pairs still grow with the entries and not with the square of a bucket.
     """
-    chosen = F.min(F.struct(F.xxhash64("doc_id", "bucket").alias("rank"), "doc_id"))["doc_id"]
-    pivots = entries.groupBy("bucket").agg(F.min("doc_id").alias("least"), chosen.alias("chosen"), F.count("*").alias("size")).where("size > 1")
-    met = entries.join(pivots, "bucket").select("doc_id", F.explode(F.array_distinct(F.array("least", "chosen"))).alias("pivot"))
+    met = met.select("doc_id", F.explode(F.array_distinct(F.array("least", "chosen"))).alias("pivot"))
     return met.where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
 
 
+def unsettled(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """Documents, with their class so far as root, of the buckets where documents of different classes may not have met."""
+    met = met.where("size > 2").join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    several = met.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    return met.join(several, "bucket", "left_semi").select("doc_id", "root").distinct()
+
+
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near-duplicates."""
     return near_duplicates(read_corpus(spark, root, "documents"))

@@ -69,3 +69,18 @@ def test_classes_match_brute_force(spark):
     assert sorted(x for x in got if x[0] is not None) == [(i, root(i)) for i in range(len(texts))]
     assert (None, None) in got and len(got) == len(texts) + 1
     assert near.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_similar_texts_meet_among_many_from_one_template(spark):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(240)]
+    fresh = lambda n: [f"u{rng.randrange(10**9)}" for _ in range(n)]
+    texts = []
+    for _ in range(600):  # two from the template have a similarity of about 0.65, each pair one of just over 0.8
+        own = fresh(60)
+        texts += [" ".join(template + own), " ".join(template + own[:32] + fresh(28))]
+    known = [weights(t) for t in texts[:6]]
+    assert all((similarity(known[i], known[j]) >= 0.8) == (i // 2 == j // 2) for i, j in combinations(range(6), 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
