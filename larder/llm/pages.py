@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 from larder.llm.tables import read_corpus, ship_package
 
 #: Elements whose content is never text of the page.
-_RAW = "script|style|noscript|template|textarea|select|svg|math|iframe|object|head"
+_RAW = "script|style|title|noscript|noframes|template|textarea|select|svg|math|iframe|object"
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?![\w-])(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*+>?|<(?P<end>/)?(?P<tag>[a-z][^\s/><]*+)(?P<rest>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+[^<>]*+)>?""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?![\w-])(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+(?<=/)>|<(?P<raw>{_RAW})(?![\w-])(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*+>?|<(?P<end>/)?(?P<tag>[a-z][^\s/><]*+)(?P<rest>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+[^<>]*+)>?""",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.I)
 #: Elements that don't end a run of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_VOID = frozenset("area base br col embed hr input link meta param source track".split())
+#: Elements without content. A head counts as one: its end tag may be missing, and all it can hold is void or skipped.
+_VOID = frozenset("area base br col embed head hr input link meta param source track".split())
 #: Elements that end when another of their group begins.
 _SIBLINGS = {**dict.fromkeys(("li",), "li"), **dict.fromkeys(("dt", "dd"), "dd"), **dict.fromkeys(("td", "th"), "td"), "tr": "tr", "option": "option"}
 _SCOPES = frozenset("ul ol dl table".split())

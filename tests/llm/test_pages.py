@@ -46,6 +46,17 @@ def test_unseen_layout():
     assert pages.main_text(page) == "Fish & chips They have been eaten here for over a hundred years, and more. They are good."
 
 
+@pytest.mark.parametrize("before", [
+    "<head><meta charset=utf-8><title>x</title><script>'<p>'</script><body>",
+    "<head><title>x</title>",
+    "<head><title>x</title></head><body><svg class='a' viewBox=\"0 0 1 1\"/>",
+    "<body><math/>",
+    "<body><svg/><svg><text>drawn</text></svg>",
+])
+def test_text_after_elements_without_end_tag(before):
+    assert pages.main_text(f"<html>{before}<article><h1>Title</h1><p>Text of some length, with words.</article>") == "Title Text of some length, with words."
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<p", "<p>one paragraph of text without anything around it", "<div>" * 30_000 + "deep", "<a \"" * 20_000, "<!--" * 20_000, "<script>" * 5_000, "</p></div>", "&#0; &bogus;"]
     rows = spark.createDataFrame([(i, None, h, 1) for i, h in enumerate(odd)], "page_id int, url string, html string, text int")
