@@ -25,7 +25,7 @@ class Kind(NamedTuple):
     pattern: str
     valid: str
     score: float = 1.0
-    near: str = ""  #: words before a match that add ``bonus`` to its score
+    near: str = ""  #: words before or after a match that add ``bonus`` to its score
     bonus: float = 0.0
 
 
@@ -62,7 +62,8 @@ def _found(kind: Kind, rank: int, text: str) -> str:
     score = f"{kind.score}D"
     if kind.near:
         before = f"substring({text}, greatest(1, m.start + 1 - {CONTEXT_CHARS}), least(m.start, {CONTEXT_CHARS}))"
-        score += f" + CASE WHEN {before} RLIKE r'{kind.near}' THEN {kind.bonus}D ELSE 0D END"
+        after = f"substring({text}, m.start + length(m.value) + 1, {CONTEXT_CHARS})"
+        score += f" + CASE WHEN {before} RLIKE r'{kind.near}' OR {after} RLIKE r'{kind.near}' THEN {kind.bonus}D ELSE 0D END"
     valid = kind.valid.replace("value", "m.value")
     return f"""CASE WHEN {text} RLIKE {pattern} THEN transform(
         filter({spans}, m -> {valid} AND {score} >= {ACCEPTED}D),

@@ -56,8 +56,9 @@ def test_checksums_and_context_decide_added_kinds(spark):
     docs = spark.createDataFrame([
         (1, "pay to GB82 WEST 1234 5698 7654 32 now"), (2, "pay to GB83 WEST 1234 5698 7654 32 now"),
         (3, "my SSN is 123-45-6789."), (4, "part 123-45-6789."),
+        (5, "123-45-6789 (SSN)"), (6, "123-45-6789" + " and" * 10 + " SSN"),
     ], "doc_id bigint, text string")
-    assert {r.doc_id: [s["rank"] for s in r.spans] for r in find_personal_data(docs).collect()} == {1: [4], 2: [], 3: [5], 4: []}
+    assert {r.doc_id: [s["rank"] for s in r.spans] for r in find_personal_data(docs).collect()} == {1: [4], 2: [], 3: [5], 4: [], 5: [5], 6: []}
 
 
 def test_redaction(spark):
