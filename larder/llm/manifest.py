@@ -214,8 +214,17 @@ def _in_blocks(leaves: DataFrame, size: int) -> DataFrame:
     return leaves.withColumn("block", F.floor(F.col("at") / size)).withColumn("at", F.col("at") % size)
 
 
+def _block_by_block(rows: DataFrame) -> DataFrame:
+    """Whole blocks side by side, in order.
+
+    The hash keeps this a shuffle of its own: after a join on the same columns, Spark drops a plain repartition by them, and
+    may then turn the join into a broadcast that leaves blocks scattered.
+    """
+    return rows.repartition(F.xxhash64("tree", "block")).sortWithinPartitions("tree", "block", "at")
+
+
 def _block_roots(leaves: DataFrame, fanout: int, height: int) -> DataFrame:
-    light = leaves.select("tree", "block", "at", "leaf").repartition("tree", "block").sortWithinPartitions("tree", "block", "at")
+    light = _block_by_block(leaves.select("tree", "block", "at", "leaf"))
     return exchanged(light.mapInArrow(_roots(fanout, height), "tree bigint, block bigint, node string"), fanout)
 
 
@@ -225,8 +234,7 @@ def _proven(leaves: DataFrame, above: DataFrame, fanout: int, height: int) -> Da
     rows = rows.withColumn("above", F.when(F.col("at") == 0, F.col("steps"))).drop("steps")
     names = [c for c in rows.columns if c not in ("block", "at", "above")]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(names).schema)
-    rows = rows.repartition("tree", "block").sortWithinPartitions("tree", "block", "at")
-    return rows.mapInArrow(_proofs(fanout, height, names), f"{schema}, proof {STEPS}")
+    return _block_by_block(rows).mapInArrow(_proofs(fanout, height, names), f"{schema}, proof {STEPS}")
 
 
 def manifest(docs: DataFrame, carry: Sequence[str] = (), fanout: int = FANOUT, height: int = HEIGHT) -> DataFrame:
