@@ -19,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.geo import METRES_PER_MILE, great_circle_metres, has_point
+from larder.operators.cells import cell_of
 
 # Sites in one list; about 40 bytes each.
 SITE_LIST_ROWS = 10_000
+# Height of the cells that share their near sites, and the greatest distance within one as a multiple of it.
+CELL_M = 2_000.0
+DIAGONAL = 2.5
 
 
 def _distance(a: Column, b: Column, unit: str, places: int | None) -> Column:
@@ -78,6 +82,26 @@ def with_best_site(
     return picked.select(*rows.columns, F.col("_best.id").alias(site_id), (sign * F.col("_best.rank")).alias("distance"))
 
 
+def with_nearest_by_cell(rows: DataFrame, point: str, sites: DataFrame, site_id: str, site_point: str, size: float = CELL_M) -> DataFrame:
+    """As :func:`with_best_site` in unrounded miles, for very many rows: each row tests only the sites near its cell.
+
+    Only the occupied cells of the globe are compared with all sites. A site is kept for a cell if no other is nearer to all
+    of it: the distance from the cell's first point may exceed the least one by at most two cell diagonals.
+    """
+    found = sites.where(has_point(F.col(site_point))).groupBy(F.col(site_point).alias("point")).agg(F.min(site_id).alias("id"))
+    placed = rows.withColumn("_cell", F.when(has_point(F.col(point)), cell_of(F.col(point), size)))
+    cells = placed.where("_cell IS NOT NULL").groupBy("_cell").agg(F.min(point).alias("_anchor"))
+    met, in_blocks = _with_sites(cells, "_anchor", found, SITE_LIST_ROWS)
+    apart = F.transform("_sites", lambda s: F.struct(great_circle_metres(F.col("_anchor"), s["point"]).alias("apart"), s["point"].alias("point"), s["id"].alias("id")))
+    near = lambda sites: F.filter(sites, lambda s: s["apart"] <= F.array_min(F.transform(sites, lambda t: t["apart"])) + 2 * DIAGONAL * size)
+    met = met.select("_cell", apart.alias("_sites")).select("_cell", near(F.col("_sites")).alias("_sites"))
+    if in_blocks:
+        met = met.groupBy("_cell").agg(F.flatten(F.collect_list("_sites")).alias("_sites")).select("_cell", near(F.col("_sites")).alias("_sites"))
+    nearest = F.array_min(F.transform("_sites", lambda s: F.struct(_distance(F.col(point), s["point"], "miles", None).alias("rank"), s["id"].alias("id"))))
+    picked = placed.join(met, "_cell", "left").withColumn("_best", nearest)
+    return picked.select(*rows.columns, F.col("_best.id").alias(site_id), F.col("_best.rank").alias("distance"))
+
+
 def tied_sites(
     rows: DataFrame,
     point: str,

@@ -318,7 +318,7 @@ def session_funnel_by_day(activity: DataFrame) -> DataFrame:
     )
 
 
-def _activity(spark: SparkSession, root: str) -> DataFrame:
+def read_activity(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return spread(read_table(spark, root, "website_activity"), "session_id", "event_timestamp")
 
@@ -330,7 +330,7 @@ def ingest_website_activity_job(spark: SparkSession, root: str) -> DataFrame:
     parsed rows. Spark gathers a day's events before they are written: a day
     is one file, or several of an even size.
     """
-    activity = _activity(spark, root)
+    activity = read_activity(spark, root)
     write_table(quarantined_events(parse_distinct(activity)), spark, root, "website_activity_quarantine")
     events = valid_events(parse_distinct(activity)).hint("rebalance", "event_date")
     return write_table(events, spark, root, "website_events", partition_by=["event_date"])
@@ -347,44 +347,44 @@ def daily_unique_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def searches_before_view_job(spark: SparkSession, root: str) -> DataFrame:
-    return searches_before_view(_activity(spark, root))
+    return searches_before_view(read_activity(spark, root))
 
 
 def search_view_pairs_job(spark: SparkSession, root: str) -> DataFrame:
-    return search_view_pairs(_activity(spark, root))
+    return search_view_pairs(read_activity(spark, root))
 
 
 def recipe_views_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    return recipe_views_by_day(_activity(spark, root))
+    return recipe_views_by_day(read_activity(spark, root))
 
 
 def most_viewed_recipe_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    return most_viewed_recipe_by_day(_activity(spark, root))
+    return most_viewed_recipe_by_day(read_activity(spark, root))
 
 
 def event_type_daily_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return event_type_daily_counts(_activity(spark, root))
+    return event_type_daily_counts(read_activity(spark, root))
 
 
 def recipe_save_rate_job(spark: SparkSession, root: str) -> DataFrame:
-    return recipe_save_rate(_activity(spark, root))
+    return recipe_save_rate(read_activity(spark, root))
 
 
 def recipe_popularity_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return recipe_popularity_trend(_activity(spark, root))
+    return recipe_popularity_trend(read_activity(spark, root))
 
 
 def session_funnel_by_day_job(spark: SparkSession, root: str) -> DataFrame:
-    return session_funnel_by_day(_activity(spark, root))
+    return session_funnel_by_day(read_activity(spark, root))
 
 
 def daily_sessions_by_position_job(spark: SparkSession, root: str) -> DataFrame:
-    report = write_table(daily_sessions_by_position(_activity(spark, root)), spark, root, "daily_sessions_by_position")
+    report = write_table(daily_sessions_by_position(read_activity(spark, root)), spark, root, "daily_sessions_by_position")
     return report.orderBy("session_date")
 
 
 def daily_sessions_by_pairs_job(spark: SparkSession, root: str) -> DataFrame:
-    report = write_table(daily_sessions_by_pairs(_activity(spark, root)), spark, root, "daily_sessions_by_pairs")
+    report = write_table(daily_sessions_by_pairs(read_activity(spark, root)), spark, root, "daily_sessions_by_pairs")
     return report.orderBy("session_date")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.bounded import broadcast_checked
-from larder.operators.nearest import best_site_per_key, with_best_site
+from larder.operators.nearest import best_site_per_key, with_nearest_by_cell
 from larder.plans import sql_parts as q
 from larder.session import use_utc
 from larder.sources.sinks import write_table
@@ -17,7 +17,7 @@ MONEY_SUM = "decimal(28,2)"
 
 def closest_store(customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Nearest store with a point for each customer with a point, on unrounded miles (ties: lowest id)."""
-    placed = with_best_site(customers, "address_geo_location", stores, "store_id", "geo_location").where(F.col("store_id").isNotNull())
+    placed = with_nearest_by_cell(customers, "address_geo_location", stores, "store_id", "geo_location").where(F.col("store_id").isNotNull())
     return best_site_per_key(placed, ["customer_id"], "store_id").select("customer_id", F.col("store_id").alias("closest_store_id"), F.col("distance").alias("distance_to_store_miles"))
 
 

@@ -71,14 +71,14 @@ def duplicate_cities_report(cities: DataFrame) -> DataFrame:
     )
 
 
-def _served_places(cities: DataFrame, suppliers: DataFrame) -> DataFrame:
+def served_places(cities: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The cleaned lookup with each place's nearest supplier, on miles rounded to 2 places (ties: lowest id)."""
     places = spread_places(clean_city_lookup(cities))
     return with_best_site(places, "geo_location", geocode_suppliers(suppliers, cities), "supplier_id", "geo_location", "miles", 2)
 
 
 def _nearest_per_customer(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame, columns: list[str]) -> DataFrame:
-    served = _served_places(cities, suppliers)
+    served = served_places(cities, suppliers)
     located = geocode(current_customers(customer_data), "customer_city", "customer_state", served, carry=["supplier_id", "distance"])
     return best_site_per_key(located, columns, "supplier_id").where(F.col("supplier_id").isNotNull())
 
@@ -94,7 +94,7 @@ def nearest_supplier(customer_data: DataFrame, cities: DataFrame, suppliers: Dat
 
 def nearest_supplier_ties(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every supplier tied for nearest to each locatable customer, on miles rounded to 2 places."""
-    served = _served_places(cities, suppliers).drop("supplier_id")
+    served = served_places(cities, suppliers).drop("supplier_id")
     located = geocode(current_customers(customer_data), "customer_city", "customer_state", served, carry=["distance"])
     # A customer has as many places here as the lookup has spellings of one city.
     best = located.groupBy("customer_id").agg(F.min("distance").alias("_best"), F.collect_set(F.struct("distance", "city_id")).alias("_places"))
@@ -334,7 +334,7 @@ DUPLICATE_CITIES_REPORT_SQL = """SELECT lower(trim(city_name)) AS match_city, lo
        count(*) AS record_count, min(city_id) AS kept_city_id, count(DISTINCT geo_location) AS distinct_points
 FROM us_cities GROUP BY 1, 2 HAVING count(*) > 1"""
 
-_CUSTOMER_SUPPLIER_PAIRS = f"""{_LOCATED_CUSTOMERS},
+CUSTOMER_SUPPLIER_PAIRS = f"""{_LOCATED_CUSTOMERS},
 supplier_points AS (
   SELECT s.supplier_id, s.supplier_name, k.geo_location
   FROM supplier_info s JOIN clean_cities k
@@ -349,16 +349,16 @@ nearest AS (
   SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY distance_miles, supplier_id) = 1
 )"""
 
-NEAREST_SUPPLIER_SQL = f"""WITH {_CUSTOMER_SUPPLIER_PAIRS}
+NEAREST_SUPPLIER_SQL = f"""WITH {CUSTOMER_SUPPLIER_PAIRS}
 SELECT n.customer_id, c.first_name, c.last_name, c.email, n.supplier_id, n.supplier_name, n.distance_miles
 FROM nearest n JOIN current_customers c USING (customer_id)
 ORDER BY c.last_name, c.first_name"""
 
-NEAREST_SUPPLIER_TIES_SQL = f"""WITH {_CUSTOMER_SUPPLIER_PAIRS}
+NEAREST_SUPPLIER_TIES_SQL = f"""WITH {CUSTOMER_SUPPLIER_PAIRS}
 SELECT DISTINCT customer_id, supplier_id, distance_miles FROM pairs
 QUALIFY distance_miles = min(distance_miles) OVER (PARTITION BY customer_id)"""
 
-SUPPLIER_CUSTOMER_COUNTS_SQL = f"""WITH {_CUSTOMER_SUPPLIER_PAIRS}
+SUPPLIER_CUSTOMER_COUNTS_SQL = f"""WITH {CUSTOMER_SUPPLIER_PAIRS}
 SELECT supplier_id, supplier_name, count(*) AS customer_count, avg(distance_miles) AS avg_distance_miles
 FROM nearest GROUP BY 1, 2"""
 

@@ -38,8 +38,8 @@ def test_same_step_search_is_a_subset_of_any_step(spark, scale):
 def test_workload_counts_every_located_queue_row_once(spark, scale):
     lost, customers, cities, suppliers = _tables(spark, scale, "customer_lost_orders", "customer_data", "us_cities", "supplier_info")
     workload = fulfilment.supplier_workload(lost, customers, cities, suppliers)
-    picks = fulfilment.order_supplier_pick(lost, customers, cities, suppliers)
-    located_rows = lost.join(picks.select("order_id"), "order_id", "left_semi").count()
+    picks = fulfilment.order_supplier_pick(lost, fulfilment.customer_supplier_pick(customers, cities, suppliers))
+    located_rows = lost.join(picks.where("supplier_id IS NOT NULL").select("order_id"), "order_id", "left_semi").count()
     assert workload.agg(F.sum("order_count")).first()[0] == located_rows
 
 
