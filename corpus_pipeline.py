@@ -19,10 +19,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each class of near-duplicates, and documents without an id."""
-    classes = near.near_duplicates(docs)
-    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """One row of each class of near-duplicates: the one with the smallest doc_id. Rows are compared whatever their ids."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = near.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = rows.select("doc_id", "_row").join(classes, "_row").groupBy("class_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    return rows.join(firsts, "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

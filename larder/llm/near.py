@@ -7,7 +7,8 @@ registers agree with the probability Jaccard similarity of the documents.
 
 Bands of registers propose pairs, and pairs are verified on all their runs of words. Exact copies count as one document
 until the end. Within a band's bucket, documents are first compared with two pivots. Where that leaves a bucket's documents
-in several classes, they are compared by the rarest of their runs: similar documents must share one of those.
+in several classes, they are compared by the rarest of their runs: similar documents must share one of those. Here too they
+meet a pivot first, and only documents that are still in different classes then are paired.
 """
 
 from __future__ import annotations
@@ -193,23 +194,44 @@ def _rare(common: Broadcast, threshold: float):
     return of
 
 
-def rare_pairs(runs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of documents from different classes that share a rare run, among them all that are similar.
+def rare_entries(runs: DataFrame, threshold: float) -> DataFrame:
+    """Each document's rarest runs: run, doc_id, root (its class so far) and before, the share of its weight in rarer runs.
 
-    ``runs`` has doc_id, root (the class so far) and runs.
+    ``runs`` has doc_id, root and runs. Runs with documents of one class only are left out.
     """
     counts = runs.mapInArrow(_run_cells, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(CELLS, np.int64)
     common[counts["cell"].to_numpy()] = counts["n"].to_numpy()
     entries = runs.mapInArrow(_rare(runs.sparkSession.sparkContext.broadcast(common), threshold), "run bigint, doc_id bigint, root bigint, before double")
-    # A run with documents of one class only has nothing left to compare.
+    return saved(still_apart(saved(entries)))
+
+
+def still_apart(entries: DataFrame) -> DataFrame:
+    """Entries of the runs that several classes share."""
     several = entries.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("run")
-    entries = saved(entries.join(several, "run", "left_semi"))
+    return entries.join(several, "run", "left_semi")
+
+
+def _may_be_similar(x: str, y: str, threshold: float) -> F.Column:
+    return 1 / (1 - F.col(f"{x}.before")) + 1 / (1 - F.col(f"{y}.before")) <= 1 + 1 / threshold + 1e-6
+
+
+def rare_pivot_pairs(entries: DataFrame, threshold: float) -> DataFrame:
+    """Each run's documents against the one with least of its own before the run: the best link between variants of a text."""
+    pivots = entries.groupBy("run").agg(F.min(F.struct("before", "doc_id", "root")).alias("y")).select(F.col("run").alias("of"), "y.*").alias("y")
+    met = entries.alias("x").join(pivots, (F.col("x.run") == F.col("y.of")) & (F.col("x.root") != F.col("y.root")))
+    return _ordered(met.where(_may_be_similar("x", "y", threshold)))
+
+
+def rare_pairs(entries: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of documents from different classes that share a rare run, among them all that are similar."""
     # Of two similar documents, one has the run at least this early.
     early = entries.where(F.col("before") <= 1 - 2 * threshold / (1 + threshold) + 1e-9)
-    x, y = early.alias("x"), entries.alias("y")
-    near = (1 / (1 - F.col("x.before")) + 1 / (1 - F.col("y.before"))) <= 1 + 1 / threshold + 1e-6
-    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root")) & near)
+    met = early.alias("x").join(entries.alias("y"), (F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root")) & _may_be_similar("x", "y", threshold))
+    return _ordered(met)
+
+
+def _ordered(met: DataFrame) -> DataFrame:
     return met.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
@@ -218,7 +240,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Documents whose runs of five words have a probability Jaccard similarity of at least ``similarity`` are linked, and
     linked documents share a class. Texts with the same words are copies whatever their white space. A document without
-    words, or similar to no other, is its own class; a null id has a null class. Other columns are ignored.
+    words, or similar to no other, is its own class; a null id has a null class. Rows that share a doc_id each come back once,
+    with the smallest of their classes. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -238,13 +261,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return alike.mapInArrow(_similar(similarity), "a bigint, b bigint")
 
     classes = components(linked(pairs))
-    apart = saved(unsettled(met, classes))
-    more = rare_pairs(saved(runs.join(apart.hint("merge"), "doc_id")), similarity)
-    classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(linked(more)))
+    merged = lambda more: components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(linked(more)))
+    entries = rare_entries(saved(runs.join(saved(unsettled(met, classes)).hint("merge"), "doc_id")), similarity)
+    # Variants of one text mostly meet in their pivots, and then needn't be paired with one another.
+    classes = merged(saved(rare_pivot_pairs(entries, similarity)))
+    now = entries.drop("root").join(classes, F.col("doc_id") == F.col("node"), "left").select("run", "doc_id", F.coalesce("root", "doc_id").alias("root"), "before")
+    classes = merged(saved(rare_pairs(saved(still_apart(now)), similarity)))
 
     member = summaries.join(firsts.drop("bands"), ["one", "two"]).select("doc_id", "first")
     member = member.join(classes, F.col("first") == F.col("node"), "left").select(F.col("doc_id").alias("copy"), F.coalesce("root", "first").alias("class_id"))
-    member = member.where("copy <> class_id")
+    member = member.where("copy <> class_id").groupBy("copy").agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(member, F.col("doc_id") == F.col("copy"), "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )

@@ -84,3 +84,19 @@ def test_similar_texts_meet_among_many_from_one_template(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
     assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_rows_with_one_id_come_back_once_each(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, text), (7, text), (7, text), (7, text + " end"), (8, "something else"), (8, text), (9, "alone"), (9, "alone")]
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (7, 1), (7, 1), (7, 1), (8, 1), (8, 1), (9, 9), (9, 9)]
+
+
+def test_variants_of_a_text_meet_in_a_pivot(spark):
+    rng = random.Random(6)
+    base = [f"t{i}" for i in range(400)]
+    texts = [" ".join(base)] + [" ".join(base[:at] + [f"u{i}"] * 9 + base[at:]) for i, at in enumerate(rng.randrange(400) for _ in range(200))]
+    runs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").mapInArrow(near._runs, "doc_id bigint, runs binary")
+    entries = near.rare_entries(runs.withColumn("root", near.F.col("doc_id")), 0.8)
+    assert near.rare_pivot_pairs(entries, 0.8).count() < 20 * len(texts)
