@@ -8,6 +8,7 @@ space; texts with white space outside ASCII are encoded whole.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import tiktoken
@@ -16,6 +17,8 @@ from larder.llm import words
 
 #: The vocabulary's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that is one token, whose id follows the others.
+END_MARKER = "<|endoftext|>"
 MOST_KNOWN = 2_000_000
 LONGEST_KNOWN = 64
 
@@ -33,7 +36,7 @@ class Encoder:
 
     def __init__(self, ranks: bytes):
         known = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={END_MARKER: max(known.values()) + 1})
         self.size = np.zeros(max(known.values()) + 1, np.int64)
         self.size[list(known.values())] = [len(token) for token in known]
         self.line = known[b"\n"]
@@ -68,7 +71,7 @@ class Encoder:
         if not len(key):
             return
         alone = words.SPACE[data[end - 1]] | (end - start > LONGEST_KNOWN) | np.isin(start, whole)
-        singles = [np.array(self.bpe.encode_ordinary(data[a:b].tobytes().decode()), np.uint32) for a, b in zip(start[alone], end[alone])]
+        singles = [np.array(self.bpe.encode(data[a:b].tobytes().decode(), allowed_special="all"), np.uint32) for a, b in zip(start[alone], end[alone])]
         ids, count = self._encode_words(data, start[~alone], end[~alone])
         key = np.concatenate([self.key, key[~alone], key[alone]])
         count = np.concatenate([self.count, count, np.array([len(x) for x in singles], np.int64)])
@@ -98,7 +101,6 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, w: words.Words) -> tuple[np.nd
 
     The cuts are around words, with the one space before a word as part of it.
     """
-    whole = np.zeros(0, np.int64)
     mark = np.zeros(len(data) + 1, bool)
     mark[w.end] = True
     text_start = w.bounds[w.text]
@@ -106,6 +108,7 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, w: words.Words) -> tuple[np.nd
     before = w.start[after] - 1
     mark[before] = True
     mark[w.start[after][data[before] != 32]] = True
+    apart = [match.start() for match in re.finditer(re.escape(END_MARKER.encode()), data.tobytes())]
     lead = np.flatnonzero((data[:-1] == 0xC2) | (data[:-1] >= 0xE1) & (data[:-1] <= 0xE3)) if len(data) else np.zeros(0, int)
     if len(lead):
         second, third = data[lead + 1], data[np.minimum(lead + 2, len(data) - 1)]
@@ -115,9 +118,10 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, w: words.Words) -> tuple[np.nd
         odd |= (data[lead] == 0xE2) & (second == 0x80) & ((third <= 0x8A) | np.isin(third, [0xA8, 0xA9, 0xAF]))
         odd |= (data[lead] == 0xE2) & (second == 0x81) & (third == 0x9F)
         odd |= (data[lead] == 0xE3) & (second == 0x80) & (third == 0x80)
-        texts = np.unique(np.searchsorted(bounds, lead[odd], "right") - 1)
-        whole = bounds[texts]
-        for text in texts:
-            mark[bounds[text] : bounds[text + 1]] = False
+        apart += lead[odd].tolist()
+    texts = np.unique(np.searchsorted(bounds, np.array(apart, np.int64), "right") - 1)
+    whole = bounds[texts]
+    for text in texts:
+        mark[bounds[text] : bounds[text + 1]] = False
     mark[bounds] = True
     return np.flatnonzero(mark), whole

@@ -16,9 +16,7 @@ from larder.llm.tokens import Encoder
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def made_up_texts(n=300):
