@@ -1,7 +1,7 @@
 """Packing of documents into training sequences, related documents together.
 
-Documents are packed in shards of bounded size, as the table's files give them, each with its own BM25 inverted index. A
-seed document fills its sequences; the room left in its last one goes to the unused documents that the index returns for
+Documents are dealt to shards of bounded size by the rarest word that they share with another document, so that related
+ones meet however large the table is. Each shard has its own BM25 inverted index. A seed document fills its sequences; the room left in its last one goes to the unused documents that the index returns for
 the seed, best first. The one that no longer fits is cut there, and what is left of it is the next seed. The ids left at
 a shard's end become sequences whose lengths are powers of two, so nothing is padded.
 """
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import words
-from larder.llm.tables import read_corpus, ship_package
+from larder.llm.tables import read_corpus, saved, ship_package
 from larder.llm.tokens import Encoder, spread
 
 LENGTH = 1024
 SHARD_BYTES = 4 << 20
 QUERY_TERMS = 12
+CELLS = 1 << 20  #: of the table that tells rare words from common ones
+NO_WORD = np.iinfo(np.int64).max
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END = 0
 K1, B = 1.2, 0.75
@@ -32,6 +34,51 @@ K1, B = 1.2, 0.75
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
+def _word_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have a word of each cell."""
+    total = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for _, _, w in words.read(batch.column(0)):
+            cell = np.unique(w.text * CELLS + _cells(w.key)) % CELLS
+            total += np.bincount(cell, minlength=CELLS)
+    cell = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"cell": cell.astype(np.int32), "n": total[cell]})
+
+
+def _cells(key: np.ndarray) -> np.ndarray:
+    return (words.mix(key) % np.uint64(CELLS)).astype(np.int64)
+
+
+def rarest_shared(w: words.Words, texts_with: np.ndarray) -> np.ndarray:
+    """For each text, a number for its rarest word that other texts have as well; rarer words have smaller numbers."""
+    held = texts_with[_cells(w.key)]
+    rank = np.where(held > 1, held << 32 | (w.key >> np.uint64(33)).astype(np.int64), NO_WORD)
+    topic = np.full(len(w.counts), NO_WORD)
+    some = np.flatnonzero(w.counts)
+    if len(some):
+        topic[some] = np.minimum.reduceat(rank, w.first[some])
+    return topic
+
+
+def by_topic(docs: DataFrame) -> DataFrame:
+    """Documents ordered by their rarest shared word. Only doc_id and text are kept."""
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    counts = docs.select("text").mapInArrow(_word_cells, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    texts_with = np.zeros(CELLS, np.int64)
+    texts_with[counts["cell"].to_numpy()] = counts["n"].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(texts_with)
+
+    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [rarest_shared(w, sent.value) for _, _, w in words.read(batch.column(1))]
+            yield batch.append_column("topic", pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+
+    # Written first: the range shuffle reads its input twice.
+    order = ["topic", "doc_id", "size"]
+    rows = saved(docs.mapInArrow(topics, "doc_id bigint, text string, topic bigint")).withColumn("size", F.octet_length("text"))
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 class Neighbours:
     """A BM25 inverted index over the documents of a shard."""
 
@@ -132,7 +179,7 @@ def pack_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
                 yield packed
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pack, SCHEMA)
+    return by_topic(docs).mapInArrow(pack, SCHEMA)
 
 
 def vocabulary(folder: str | None = None) -> bytes:

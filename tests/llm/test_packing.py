@@ -65,3 +65,13 @@ def test_related_documents_share_sequences():
     order = packing.chain(np.full(len(texts), 150), packing.Neighbours(w))
     assert sorted(order) == list(range(len(texts)))
     assert np.mean(order[1:] % 10 == order[:-1] % 10) > 0.8
+
+
+def test_related_documents_meet_in_one_shard_wherever_they_lie(spark, monkeypatch):
+    rng = random.Random(3)
+    common = lambda n: rng.choices([f"c{i}" for i in range(200)], k=n)
+    texts = [" ".join(common(60) + rng.choices([f"pair{i % 500}w{k}" for k in range(4)], k=20)) for i in range(1000)]  # i and i + 500 belong together
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(7)
+    place = {r.doc_id: n for n, r in enumerate(packing.by_topic(docs).collect())}
+    near = [abs(place[i] - place[i + 500]) < 20 for i in range(500)]
+    assert len(place) == 1000 and np.mean(near) > 0.3  # they choose among four shared words, by chance 0.04
