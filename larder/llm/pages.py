@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from larder.llm.tables import read_corpus, ship_package
 
-#: Elements whose content is never text of the page.
-_RAW = "script|style|title|noscript|noframes|template|textarea|select|svg|math|iframe|object"
+#: Elements whose content is never text of the page. In the first, tags don't count until their own end tag, or the page's end.
+_RAW = "script|style|title|noframes|textarea|iframe"
+_SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "noscript template object svg math".split()}
+#: A select also ends where a block begins.
+_SKIPPED["select"] = re.compile(r"</select\s*>|(?=</?(?:address|article|aside|body|div|footer|form|h[1-6]|header|main|nav|ol|p|section|table|ul)(?![\w-]))", re.I)
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?![\w-])(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+(?<=/)>|<(?P<raw>{_RAW})(?![\w-])(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*+>?|<(?P<end>/)?(?P<tag>[a-z][^\s/><]*+)(?P<rest>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+[^<>]*+)>?""",
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?![\w-])(?:.*?</(?P=raw)\s*>|.*\Z)|<[!?][^>]*+>?|<(?P<end>/)?(?P<tag>[a-z][^\s/><]*+)(?P<rest>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+[^<>]*+)>?""",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.I)
@@ -48,6 +51,11 @@ LABELLED = (
     '<h1 main>A title</h1><p main>And the text that goes with it, saved without the rest of the page.<p main>It ends here.',
     '<body><article main><h1>Short news</h1><p>Rain.</p></article><div class=promo>Subscribe to our newsletter and get a free book.</div><div class=popup>Sign up now for free.</div></body>',
     '<body><div id=main main><h1>A new road</h1><p>It was opened this morning by the mayor, who came by bicycle.</p><div class=ads other><p>Cars for sale, with a guarantee of three years.</p></div><p>It is four miles long.</p><div class=ad-banner other>Cheap tyres.</div><p>Maps are being printed again.</p><div class=newsletter other><p>Get the news by letter every morning.</p></div></div><div id=comments><h3>What readers say</h3><div class=comment><p>At last, I have waited for this road for most of my life.</p></div><div class="comment reply"><p>So have I.</p></div></div></body>',
+    '<body><nav><ul><li><a href=1>Home</a><li><a href=2>Sport</a></ul></nav><article main><h1>Where to read on</h1><p>Three papers were written about the flood.</p><p><a href=1>The first one, with all the maps</a></p><ul><li><a href=1>Maps</a></li><li><a href=2>Tables</a></li><li><a href=3>Letters</a></li></ul><p><a href=4>Errata</a></p></article><footer><a href=1>Imprint</a></footer></body>',
+    '<body><div class=menu><a href=1>Start</a></div><div class=article main><h2>Sources</h2><ol><li><a href=1>Report of the harbour office</a></li><li><a href=2>Minutes</a></li></ol><p><a href=3>Download</a></p><p>All of them are in the town library.</p></div><div class=related><ul><li><a href=1>More reports</a></li></ul></div></body>',
+    '<body><header><a href=1>Town</a></header><main main><div><h1>Forms and fees</h1><p>The office is open on weekdays, and these papers can be had there.</p><ul><li><a href=1>Permits</a></li><li><a href=2>Dogs</a></li></ul><p>Fees are paid in cash.</p></div></main><footer><a href=1>Contact</a></footer></body>',
+    '<body><nav><a href=1>Front page</a> <a href=2>Weather</a></nav><h1 main>Snow in May</h1><p main>It fell on the hills before dawn, and was gone by breakfast.</p><p main>Nobody had seen it coming, and few had seen it at all.</p><footer>All rights reserved</footer></body>',
+    '<body><ul><li><a href=1>Home</a></li><li><a href=2>Shop</a></li></ul><h2 main>Our mill</h2><p main>It was built by the river two hundred years ago, and it still runs.</p><p main>Flour is sold on Fridays.</p></body>',
     '<body><div class=story main><h1>Cold soup</h1><p>Cucumbers, yoghurt and dill, and an hour in the cold.</p><aside other><p>Our book of soups is out, with more than a hundred recipes.</p></aside><p>Serve it in glasses.</p><div class=comments other><p>I made it twice this week and we all liked it very much.</p><p>Too much dill.</p></div></div><div class="cookie-notice"><p>This site keeps cookies, as all sites do. Read more about it.</p></div></body>',
 )
 _WORDS = re.compile(r"[a-z]+")
@@ -97,7 +105,10 @@ def parse(page: str) -> list[Node]:
                 return
 
     at = 0
+    endless: set[str] = set()  # elements without an end tag from here on
     for match in _TOKEN.finditer(page):
+        if match.start() < at:  # in a skipped element
+            continue
         if match.start() > at:
             run.append(page[at : match.start()])
             linked += (match.start() - at) * (links > 0)
@@ -111,6 +122,12 @@ def parse(page: str) -> list[Node]:
             continue
         close_run()
         links = 0
+        if tag in _SKIPPED:
+            if not match["end"] and tag not in endless and not (tag in ("svg", "math") and match["rest"].endswith("/")):
+                end = _SKIPPED[tag].search(page, at)
+                at = end.end() if end else at
+                endless |= set() if end else {tag}
+            continue
         if match["end"]:
             close({tag})
         elif tag not in _VOID:
