@@ -54,8 +54,9 @@ LABELLED = (
     '<body><nav><ul><li><a href=1>Home</a><li><a href=2>Sport</a></ul></nav><article main><h1>Where to read on</h1><p>Three papers were written about the flood.</p><p><a href=1>The first one, with all the maps</a></p><ul><li><a href=1>Maps</a></li><li><a href=2>Tables</a></li><li><a href=3>Letters</a></li></ul><p><a href=4>Errata</a></p></article><footer><a href=1>Imprint</a></footer></body>',
     '<body><div class=menu><a href=1>Start</a></div><div class=article main><h2>Sources</h2><ol><li><a href=1>Report of the harbour office</a></li><li><a href=2>Minutes</a></li></ol><p><a href=3>Download</a></p><p>All of them are in the town library.</p></div><div class=related><ul><li><a href=1>More reports</a></li></ul></div></body>',
     '<body><header><a href=1>Town</a></header><main main><div><h1>Forms and fees</h1><p>The office is open on weekdays, and these papers can be had there.</p><ul><li><a href=1>Permits</a></li><li><a href=2>Dogs</a></li></ul><p>Fees are paid in cash.</p></div></main><footer><a href=1>Contact</a></footer></body>',
-    '<body><nav><a href=1>Front page</a> <a href=2>Weather</a></nav><h1 main>Snow in May</h1><p main>It fell on the hills before dawn, and was gone by breakfast.</p><p main>Nobody had seen it coming, and few had seen it at all.</p><footer>All rights reserved</footer></body>',
-    '<body><ul><li><a href=1>Home</a></li><li><a href=2>Shop</a></li></ul><h2 main>Our mill</h2><p main>It was built by the river two hundred years ago, and it still runs.</p><p main>Flour is sold on Fridays.</p></body>',
+    '<body main><nav other><a href=1>Front page</a> <a href=2>Weather</a></nav><h1>Snow in May</h1><p>It fell on the hills before dawn, and was gone by breakfast.</p><p>Nobody had seen it coming, and few had seen it at all.</p><footer other>All rights reserved</footer></body>',
+    '<body main><ul other><li><a href=1>Home</a></li><li><a href=2>Shop</a></li></ul><h2>Our mill</h2><p>It was built by the river two hundred years ago, and it still runs.</p><p>Flour is sold on Fridays.</p></body>',
+    '<body><div id=top><a href=1>The Mill</a></div><div class=story-text main><h1>Bread prices</h1><p>A loaf costs more than it did last year.</p></div><div class=comments><p>My baker has not changed his prices at all, and his bread is better too.</p><p>Mine has.</p></div><div class=replies><p>I bake my own, which takes a day but costs next to nothing.</p></div><div class=footer>Imprint and contact</div></body>',
     '<body><div class=story main><h1>Cold soup</h1><p>Cucumbers, yoghurt and dill, and an hour in the cold.</p><aside other><p>Our book of soups is out, with more than a hundred recipes.</p></aside><p>Serve it in glasses.</p><div class=comments other><p>I made it twice this week and we all liked it very much.</p><p>Too much dill.</p></div></div><div class="cookie-notice"><p>This site keeps cookies, as all sites do. Read more about it.</p></div></body>',
 )
 _WORDS = re.compile(r"[a-z]+")
@@ -77,22 +78,26 @@ class Node(NamedTuple):
     looks: tuple[str, ...]
     text: str | None  #: None for elements
     label: bool | None
+    kind: str  #: how closely it follows its parent: text, plain or named elements, or anything at the top of the page
 
 
 def parse(page: str) -> list[Node]:
     """The page's blocks and runs of text, parents first; tolerant of missing and stray tags."""
-    nodes: list[Node] = [Node(-1, ("root",), None, None)]
+    nodes: list[Node] = [Node(-1, ("root",), None, None, "top")]
     stack: list[tuple[str, int]] = [("", 0)]
     run: list[str] = []
     linked = links = 0
 
+    def kind(otherwise: str) -> str:
+        return "top" if stack[-1][0] in ("", "html", "body") else otherwise
+
     def close_run() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(run)).split()) if run else ""
         if text:
             share = linked / len(text)
             size = "short" if len(text) < 25 else "middle" if len(text) < 100 else "long"
-            nodes.append(Node(stack[-1][1], (f"text {size}", f"links {0 if share < 0.3 else 1 if share < 0.7 else 2}"), text, nodes[stack[-1][1]].label))
+            nodes.append(Node(stack[-1][1], (f"text {size}", f"links {0 if share < 0.3 else 1 if share < 0.7 else 2}"), text, nodes[stack[-1][1]].label, kind("text")))
         run.clear()
         linked = 0
 
@@ -139,7 +144,7 @@ def parse(page: str) -> list[Node]:
             hints = sorted({_HINTS[n] for n in names if n in _HINTS})
             inherited = nodes[stack[-1][1]].label
             label = True if re.search(r"\bmain\s*$", rest) else False if re.search(r"\bother\s*$", rest) else inherited
-            nodes.append(Node(stack[-1][1], (tag if tag in _TAGS else "other tag", *hints), None, label))
+            nodes.append(Node(stack[-1][1], (tag if tag in _TAGS else "other tag", *hints), None, label, kind("named" if hints else "plain")))
             if len(stack) < _DEEPEST:
                 stack.append((tag, len(nodes) - 1))
     if at < len(page):
@@ -149,10 +154,10 @@ def parse(page: str) -> list[Node]:
 
 
 class Model(NamedTuple):
-    """Log-odds of content: what a look adds, by itself; and chances of content below content, and below the rest."""
+    """Log-odds of content that a look adds by itself, and for each kind of node the chances of content below the rest and below content."""
 
     looks: dict[str, float]
-    below: tuple[float, float]  #: parent isn't content, parent is
+    below: dict[str, tuple[float, float]]
 
 
 def train(pages: Iterable[str]) -> Model:
@@ -165,28 +170,29 @@ def train(pages: Iterable[str]) -> Model:
             label = bool(node.label)
             nodes_with[label] += 1
             looks[label].update(node.looks)
-            pairs[bool(nodes[node.parent].label), label] += 1
+            pairs[node.kind, bool(nodes[node.parent].label), label] += 1
     chance = lambda look, label: (looks[label][look] + 0.1) / (nodes_with[label] + 0.2)
     odds = {look: math.log(chance(look, True) / chance(look, False)) for look in looks[True] | looks[False]}
-    return Model(odds, tuple((pairs[p, True] + 0.5) / (pairs[p, False] + pairs[p, True] + 1) for p in (False, True)))
+    share = lambda kind, parent: (pairs[kind, parent, True] + 0.5) / (pairs[kind, parent, False] + pairs[kind, parent, True] + 1)
+    return Model(odds, {kind: (share(kind, False), share(kind, True)) for kind in ("top", "named", "plain", "text")})
 
 
 def marginals(nodes: list[Node], model: Model) -> list[float]:
     """Each node's chance of being content, by one pass of messages up and one down."""
     own = [math.exp(max(-30.0, min(30.0, sum(model.looks.get(x, 0.0) for x in node.looks)))) for node in nodes]
-    below_rest, below_content = model.below
     up, belief = [1.0] * len(nodes), own  # odds that children and looks give a node; the message to its parent
     for i in range(len(nodes) - 1, 0, -1):
-        odds = belief[i]
+        odds, (below_rest, below_content) = belief[i], model.below[nodes[i].kind]
         message = (below_content * odds + 1 - below_content) / (below_rest * odds + 1 - below_rest)
         up[i] = message
         belief[nodes[i].parent] = max(1e-100, min(1e100, belief[nodes[i].parent] * message))
     chance = [0.0] * len(nodes)
-    root = belief[0] * below_rest / (1 - below_rest)
+    at_top = model.below["top"][0]
+    root = belief[0] * at_top / (1 - at_top)
     chance[0] = root / (1 + root)
     for i in range(1, len(nodes)):
         parent, odds = chance[nodes[i].parent], belief[i]
-        given = [b * odds / (b * odds + 1 - b) for b in model.below]
+        given = [b * odds / (b * odds + 1 - b) for b in model.below[nodes[i].kind]]
         chance[i] = parent * given[1] + (1 - parent) * given[0]
     return chance
 

@@ -17,7 +17,7 @@ def test_marginals_match_all_labellings():
     for labels in product((0, 1), repeat=len(nodes)):
         p = 1.0
         for i, node in enumerate(nodes):
-            content = model.below[labels[node.parent] if i else 0]
+            content = model.below[node.kind][labels[node.parent] if i else 0]
             odds = 2.718281828459045 ** sum(model.looks.get(x, 0.0) for x in node.looks)
             p *= content * odds if labels[i] else 1 - content
         total += p
