@@ -5,6 +5,11 @@ scores against itself. Postings are grouped in blocks of items with each term's
 WAND a block is scored only if its maxima can reach the threshold; a bound over all items first rules out most passages.
 Every item above the threshold is then verified: enough of its question's runs of words and of its answer's words must
 occur in the passage.
+
+Items of fewer than ``LEAST_WORDS`` words are left out: a text such as "Yes" stands in clean documents too. Word weights and
+the mean length come from all items, however many indexes they are spread over, and the items in one index are of similar
+length, as this decides how long the passages are. What counts as a leak therefore doesn't depend on the other items' number
+or length.
 """
 
 from __future__ import annotations
@@ -18,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import words
-from larder.llm.tables import read_corpus, ship_package
+from larder.llm.tables import read_corpus, saved, ship_package
 from larder.llm.words import Words
 
 THRESHOLD = 0.6
 OVERLAP = 0.5
 RUN = 5
+LEAST_WORDS = 8
+#: Passages are two strides long, and an item is sought with the least stride that is no shorter than it.
+STRIDES = 4 ** np.arange(3, 16)
 INDEX_ITEMS, INDEX_BYTES = 20_000, 16 << 20
 BLOCK = 16
 K1, B = 1.2, 0.75
@@ -41,34 +49,42 @@ class Index(NamedTuple):
     postings_from: np.ndarray
     item: np.ndarray
     score: np.ndarray
-    item_id: np.ndarray
+    item_id: pa.ChunkedArray
     question: list[tuple[int, np.ndarray]]  #: length and hashes of its runs of words
     answer_words: list[np.ndarray]
 
 
-def build_index(items: pa.Table) -> Index | None:
+class Corpus(NamedTuple):
+    """What the scores need to know of all items: their number, their mean length, and how many of them hold each word."""
+
+    items: int
+    mean: float
+    terms: np.ndarray
+    held: np.ndarray
+
+
+def item_words(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    """The hashes of each item's words."""
+    return [w.key[a:b] for chunk in texts.chunks for _, _, w in words.read(chunk, lower=True) for a, b in zip(w.first[:-1], w.first[1:])]
+
+
+def build_index(items: pa.Table, corpus: Corpus, stride: int) -> Index:
     """Index a table of item_id and text; the last quarter of an item's words, at least one, counts as its answer."""
-    parts = [(np.asarray(batch.column(0))[low:high], w) for batch in items.to_batches() for low, high, w in words.read(batch.column(1), lower=True)]
-    item_id = np.concatenate([np.zeros(0, np.int64), *(i for i, _ in parts)])
-    split = [w.key[a:b] for _, w in parts for a, b in zip(w.first[:-1], w.first[1:])]
-    chosen = [i for i, keys in enumerate(split) if len(keys)]
-    item_id, split = item_id[chosen], [split[i] for i in chosen]
-    if not split:
-        return None
+    split = item_words(items["text"])
     length = np.array([len(keys) for keys in split])
     terms, term = np.unique(np.concatenate(split), return_inverse=True)
     pair, count = np.unique(term * len(split) + np.repeat(np.arange(len(split)), length), return_counts=True)
     term, item = np.divmod(pair, len(split))
-    held = np.bincount(term, minlength=len(terms))
-    idf = np.log(1 + (len(split) - held + 0.5) / (held + 0.5))
-    score = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / length.mean()))
+    held = corpus.held[np.searchsorted(corpus.terms, terms)]
+    idf = np.log(1 + (corpus.items - held + 0.5) / (held + 0.5))
+    score = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / corpus.mean))
     score /= np.bincount(item, score)[item]
     new = np.flatnonzero(np.append(True, np.diff(term * (len(split) // BLOCK + 1) + item // BLOCK) != 0))
     answers = [max(1, len(keys) // 4) for keys in split]
     return Index(
-        max(16, int(length.max())), terms, np.maximum.reduceat(score, np.searchsorted(term, np.arange(len(terms)))),
+        stride, terms, np.maximum.reduceat(score, np.searchsorted(term, np.arange(len(terms)))),
         np.searchsorted(term[new], np.arange(len(terms) + 1)), item[new] // BLOCK, np.maximum.reduceat(score, new), np.append(new, len(term)),
-        item, score, item_id, [_question(keys[: len(keys) - a] if len(keys) > a else keys) for keys, a in zip(split, answers)],
+        item, score, items["item_id"], [_question(keys[: len(keys) - a]) for keys, a in zip(split, answers)],
         [np.unique(keys[len(keys) - a :]) for keys, a in zip(split, answers)],
     )
 
@@ -137,16 +153,40 @@ def _matches(w: Words, index: Index) -> Iterator[tuple[int, int, float, float, f
         yield text, item, float(score[hit]), float(asked), float(answered)
 
 
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's words, once each."""
+    for batch in batches:
+        for _, _, w in words.read(batch.column(0), lower=True):
+            pairs = np.unique(np.stack([w.text.astype(np.uint64), w.key]), axis=1)
+            yield pa.RecordBatch.from_pydict({"term": pairs[1].view(np.int64)})
+
+
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [w.counts for _, _, w in words.read(batch.column(1), lower=True)]
+        yield batch.append_column("words", pa.array(np.concatenate([np.zeros(0, np.int64), *counts])))
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:
-    """The benchmark's index, in shards whose items and bytes are bounded."""
+    """Indexes of all items, each of similar lengths and of a bounded number and size."""
     ship_package(benchmark.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    rows, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = max(1, -(-rows // INDEX_ITEMS), -(-(size or 0) // INDEX_BYTES))
-    for shard in range(shards):
-        index = build_index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).orderBy("item_id", "text").toArrow())
-        if index:
-            yield index
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text IS NOT NULL")
+    items = items.mapInArrow(_lengths, "item_id bigint, text string, words bigint").where(F.col("words") >= LEAST_WORDS)
+    longer = F.filter(F.lit(STRIDES.tolist()), lambda s: s >= F.col("words"))
+    items = saved(items.withColumn("stride", F.array_min(longer)))
+    held = items.select("text").mapInArrow(_terms, "term bigint").groupBy("term").agg(F.count("*").alias("held"))
+    rows, mean = items.agg(F.count("*"), F.avg("words")).first()
+    sizes = items.groupBy("stride").agg(F.count("*").alias("items"), F.sum(F.octet_length("text")).alias("bytes")).orderBy("stride").collect()
+    for size in sizes:
+        shards = max(-(-size.items // INDEX_ITEMS), -(-size.bytes // INDEX_BYTES))
+        for shard in range(shards):
+            part = items.where((F.col("stride") == size.stride) & (F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)).orderBy("item_id", "text")
+            terms = part.select("text").mapInArrow(_terms, "term bigint").distinct().join(held, "term").toArrow()
+            table = part.toArrow()
+            if table.num_rows:
+                term = terms["term"].to_numpy().view(np.uint64)
+                order = np.argsort(term)
+                yield build_index(table, Corpus(rows, float(mean), term[order], terms["held"].to_numpy()[order]), size.stride)
 
 
 def _verified(w: Words, index: Index) -> dict[tuple[int, int], tuple[float, float, float]]:
@@ -162,7 +202,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, with the BM25 score and both overlaps.
 
     Every document meets every item: an index that would exceed its bounds is cut into shards, and the documents are
-    read once for each. Null and empty texts contain nothing and aren't contained; other columns are ignored.
+    read once for each. Null and empty texts contain nothing, items of fewer than 8 words aren't sought, and an item without
+    an id is reported without one. Repeated documents and items are each reported. Other columns are ignored.
     """
     schema = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -174,7 +215,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for low, _, w in words.read(batch.column(1), lower=True):
                     best = _verified(w, index)
                     if best:
-                        columns = [batch.column(0).take(pa.array([low + t for t, _ in best])), pa.array([int(index.item_id[i]) for _, i in best])]
+                        columns = [batch.column(0).take(pa.array([low + t for t, _ in best])), index.item_id.take(pa.array([i for _, i in best])).combine_chunks()]
                         columns += [pa.array(x) for x in zip(*best.values())]
                         yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
 

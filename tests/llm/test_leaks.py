@@ -27,7 +27,10 @@ def brute(passage, items):
 def test_no_item_above_the_threshold_is_skipped():
     rng = random.Random(2)
     items = [made_up(rng, rng.randint(8, 40)) for _ in range(70)]
-    index = leaks.build_index(pa.table({"item_id": range(70), "text": items}))
+    table = pa.table({"item_id": range(70), "text": items})
+    split = leaks.item_words(table["text"])
+    terms, held = np.unique(np.concatenate([np.unique(keys) for keys in split]), return_counts=True)
+    index = leaks.build_index(table, leaks.Corpus(70, np.mean([len(keys) for keys in split]), terms, held), 40)
     texts = ["", *(" ".join(made_up(rng, rng.randint(0, 90)) if rng.random() < 0.6 else rng.choice(items).upper() for _ in range(4)) for _ in range(60))]
     (_, _, w), = words.read(pa.array(texts), lower=True)
     got = {(t, i): s for t, i, s, _, _ in sorted(leaks._matches(w, index), key=lambda x: x[2])}
@@ -44,17 +47,23 @@ def test_no_item_above_the_threshold_is_skipped():
 
 def test_finds_planted_items_and_keeps_clean_documents(spark, monkeypatch):
     rng = random.Random(4)
-    items = [(i, made_up(rng, rng.randint(16, 60))) for i in range(50)] + [(None, "no id"), (90, None), (91, "")]
+    items = [(i, made_up(rng, rng.randint(16, 60))) for i in range(50)] + [(None, made_up(rng, 30)), (90, None), (91, ""), (92, "The"), (93, "of the and"), (94, made_up(rng, 700))]
     docs, want = [(900, None, 1), (901, "", 1), (None, "x", 1)], set()
     for d in range(200):
         text = made_up(rng, rng.randint(0, 500))
         if d % 4 == 0:
             text, want = f"{text}\n{items[d % 50][1]} {made_up(rng, 50)}", want | {(d, d % 50)}
         docs.append((d, text, 1))
+    docs.append((950, f"{made_up(rng, 20)} {items[50][1]} {made_up(rng, 20)}", 1))
+    docs.append((951, f"{made_up(rng, 900)} {items[-1][1]} {made_up(rng, 20)}", 1))
+    want |= {(950, None), (951, 94)}
     table, benchmark = spark.createDataFrame(docs, "doc_id bigint, text string, item_id int"), spark.createDataFrame(items, "item_id int, text string")
-    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(table, benchmark).collect()} == want
+    found = leaks.find_leaks(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
     monkeypatch.setattr(leaks, "INDEX_ITEMS", 20)
-    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(table, benchmark).collect()} == want
+    again = leaks.find_leaks(table, benchmark).collect()
+    rounded = lambda rows: sorted((str(r.doc_id), str(r.item_id), round(r.score, 9)) for r in rows)
+    assert rounded(again) == rounded(found)  # scores don't depend on how the items are spread over indexes
     kept = leaks.without_leaks(table, benchmark)
     assert kept.columns == table.columns and kept.count() == len(docs) - len({d for d, _ in want})
     assert leaks.find_leaks(table, benchmark.limit(0)).count() == 0 and leaks.find_leaks(table.limit(0), benchmark).count() == 0
