@@ -249,7 +249,7 @@ def manifest(docs: DataFrame, carry: Sequence[str] = (), fanout: int = FANOUT, h
     fields = [F.col("doc_id").cast("bigint"), *[F.col(f) for f in FIELDS[1:]]]
     carried = F.struct(F.lit(None).cast("int").alias("_none"), *carry).alias("carried")
     leaves = docs.select(fields[0].alias("doc_id"), "source", leaf(*fields).alias("leaf"), carried)
-    leaves = _in_blocks(numbered(leaves).drop("source"), size)
+    leaves = _in_blocks(numbered(saved(leaves)).drop("source"), size)  # written first: a range shuffle reads its input twice
     blocks = _block_roots(leaves, fanout, height)
 
     subroots = blocks.where("block = 0").select(F.lit(0).cast("bigint").alias("tree"), F.col("tree").alias("at"), F.col("tree").alias("source_tree"), F.col("node").alias("leaf"))
