@@ -1,8 +1,8 @@
-"""What visitors look for and what they see together: search outcomes and related recipes."""
+"""What visitors look for and find: search outcomes, related recipes and the chefs who draw most visitors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.events import SEARCH, VIEW_RECIPE, with_event_fields
@@ -11,6 +11,7 @@ from larder.functions.times import epoch_micros
 from larder.operators.neighbours import with_neighbour
 from larder.operators.ranking import top_n_per_group
 from larder.plans.activity import hour_bucket, read_activity, typed_events
+from larder.sources.tables import read_table
 
 RELATED = 10
 # Sessions with more different recipes than this don't pair them out.
@@ -89,6 +90,30 @@ def related_recipes(activity: DataFrame, best: int = RELATED, long_session: int
     return ranked.select("recipe_id", "related_rank", "related_recipe_id", "shared_sessions")
 
 
+def chef_leaderboard(activity: DataFrame, recipes: DataFrame, chefs: DataFrame) -> DataFrame:
+    """Per month, chefs by the number of sessions that viewed any of their recipes.
+
+    ``chef_rank`` is 1 plus the chefs with more sessions, so equal chefs share a
+    rank and leave a gap after it. Views of unknown recipes don't count.
+    """
+    views = typed_events(activity).where((F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull())
+    month = F.trunc(F.to_date("event_timestamp"), "month").alias("month_start")
+    viewed = views.select(month, "recipe_id", "session_id").distinct()
+    authors = recipes.select(F.col("recipe_id").cast("string").alias("recipe_id"), "chef_id")
+    monthly = viewed.join(authors, "recipe_id").select("month_start", "chef_id", "session_id").distinct().groupBy("month_start", "chef_id").agg(F.count("*").alias("viewer_sessions"))
+    # Chefs with equal numbers are counted first, so no window holds a month's chefs.
+    more = Window.partitionBy("month_start").orderBy(F.desc("viewer_sessions")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = monthly.groupBy("month_start", "viewer_sessions").agg(F.count("*").alias("_chefs")).select(
+        "month_start", "viewer_sessions", (F.coalesce(F.sum("_chefs").over(more), F.lit(0)) + 1).cast("int").alias("chef_rank")
+    )
+    ranked = monthly.join(ranks, ["month_start", "viewer_sessions"]).join(chefs.select("chef_id", "chef_name"), "chef_id", "left")
+    return ranked.select("month_start", "chef_id", "chef_name", "viewer_sessions", "chef_rank")
+
+
+def chef_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
+    return chef_leaderboard(read_activity(spark, root), read_table(spark, root, "recipe"), read_table(spark, root, "chef_profile"))
+
+
 def search_term_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     return search_term_outcomes(read_activity(spark, root))
 
@@ -139,3 +164,14 @@ pairs AS (
 SELECT recipe_id, CAST(row_number() OVER (PARTITION BY recipe_id ORDER BY shared_sessions DESC, related_recipe_id) AS INTEGER) AS related_rank,
        related_recipe_id, shared_sessions
 FROM pairs QUALIFY related_rank <= 10"""
+
+CHEF_LEADERBOARD_SQL = f"""WITH {_PARSED},
+viewed AS (
+  SELECT DISTINCT CAST(date_trunc('month', event_timestamp) AS DATE) AS month_start, r.chef_id, session_id
+  FROM parsed JOIN recipe r ON json_extract_string(doc, '$.recipe_id') = CAST(r.recipe_id AS VARCHAR)
+  WHERE json_extract_string(doc, '$.event') = 'view_recipe'
+),
+monthly AS (SELECT month_start, chef_id, count(*) AS viewer_sessions FROM viewed GROUP BY ALL)
+SELECT month_start, chef_id, chef_name, viewer_sessions,
+       CAST(rank() OVER (PARTITION BY month_start ORDER BY viewer_sessions DESC) AS INTEGER) AS chef_rank
+FROM monthly LEFT JOIN chef_profile USING (chef_id)"""

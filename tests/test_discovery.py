@@ -17,6 +17,7 @@ START = dt.datetime(2025, 9, 1, 0, 59, 58)
 REPORTS = [
     (discovery.search_term_outcomes_job, discovery.SEARCH_TERM_OUTCOMES_SQL),
     (discovery.related_recipes_job, discovery.RELATED_RECIPES_SQL),
+    (discovery.chef_leaderboard_job, discovery.CHEF_LEADERBOARD_SQL),
 ]
 
 
@@ -86,3 +87,12 @@ def test_text_that_closes_the_parser_s_own_brackets_is_not_an_event(spark):
     rows = [(f"s{i}", START, text) for i, text in enumerate(bad + good)]
     got = discovery.search_term_outcomes(activity(spark, rows)).collect()
     assert sorted((r.search_text, r.search_count) for r in got) == [("[x]", 1), ("x", 1)]
+
+
+def test_equal_chefs_share_a_rank_and_leave_a_gap(spark):
+    recipes = [(r, chef, "dish", *[None] * 7) for r, chef in enumerate(["a", "a", "b", "c", "d"])]
+    seen = {"s1": [0, 1, 2, 3], "s2": [0, 2, 3], "s3": [0], "s4": [4], "s5": [99]}
+    rows = [(s, START, view(r)) for s, viewed in seen.items() for r in viewed] + [("s1", START, view(0)), ("s6", START, view(" 4"))]
+    chefs = spark.createDataFrame([("a", "Ann", None), ("b", "Bo", None), ("c", "Cy", None)], SCHEMAS["chef_profile"])
+    got = discovery.chef_leaderboard(activity(spark, rows), spark.createDataFrame(recipes, SCHEMAS["recipe"]), chefs).collect()
+    assert sorted((r.chef_rank, r.chef_id, r.chef_name, r.viewer_sessions) for r in got) == [(1, "a", "Ann", 3), (2, "b", "Bo", 2), (2, "c", "Cy", 2), (4, "d", None, 1)]
