@@ -16,6 +16,7 @@ from larder.llm.tables import read_corpus
 
 ACCEPTED = 0.8
 CONTEXT_CHARS = 40
+BLOCK_CHARS = 256
 
 
 class Kind(NamedTuple):
@@ -50,25 +51,51 @@ KINDS = (
 BASE_KINDS = 4
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _running(values: str, joined: str) -> str:
+    """SQL for running results over an array, where ``joined`` joins element ``{x}`` with an earlier one, ``{y}``.
+
+    The reach of each element doubles with every step, so a million elements take twenty passes. Appending to an array
+    in one pass would copy it for every element.
+    """
+    return (f"aggregate(sequence(0, 30), {values}, (a, k) -> CASE WHEN shiftleft(1, k) >= size(a) THEN a ELSE "
+            f"transform(a, (x, i) -> CASE WHEN i < shiftleft(1, k) THEN x ELSE {joined.format(x='x', y='get(a, i - shiftleft(1, k))')} END) END)")
+
+
+def _blocks(text: str) -> str:
+    """SQL for a text cut into blocks, so that ``_part`` need not count characters from the text's start."""
+    return f"regexp_extract_all({text}, r'(?s).{{1,{BLOCK_CHARS}}}', 0)"
+
+
+def _part(blocks: str, start: str, end: str) -> str:
+    """SQL for the characters from ``start`` to ``end`` of a text in blocks."""
+    first = f"({start}) div {BLOCK_CHARS}"
+    held = f"slice({blocks}, int({first}) + 1, int(({end}) div {BLOCK_CHARS} - {first}) + 1)"
+    return f"substring(array_join({held}, ''), ({start}) % {BLOCK_CHARS} + 1, ({end}) - ({start}))"
+
+
 def _found(kind: Kind, rank: int, text: str) -> str:
     """SQL for the accepted spans of one kind: struct(start, rank, end)."""
     pattern = "r'" + kind.pattern + "'"
-    spans = f"""aggregate(
-        filter(zip_with(regexp_extract_all({text}, {pattern}, 0), split({text}, {pattern}, -1),
-            (m, gap) -> named_struct('value', m, 'gap', length(gap))), m -> m.value IS NOT NULL),
-        named_struct('at', 0, 'spans', cast(array() AS array<struct<start:int,value:string>>)),
-        (s, m) -> named_struct('at', s.at + m.gap + length(m.value), 'spans', s.spans || array(named_struct('start', s.at + m.gap, 'value', m.value))),
-        s -> s.spans)"""
+    matches = f"""filter(zip_with(regexp_extract_all({text}, {pattern}, 0), split({text}, {pattern}, -1),
+        (m, gap) -> named_struct('value', m, 'size', length(gap) + length(m))), m -> m.value IS NOT NULL)"""
+    ends = _running("transform(matches, m -> m.size)", "{x} + {y}")
+    spans = _let("matches", matches, f"zip_with(matches, {ends}, (m, e) -> named_struct('start', e - length(m.value), 'value', m.value, 'end', e))")
     score = f"{kind.score}D"
     if kind.near:
-        before = f"substring({text}, greatest(1, m.start + 1 - {CONTEXT_CHARS}), least(m.start, {CONTEXT_CHARS}))"
-        after = f"substring({text}, m.start + length(m.value) + 1, {CONTEXT_CHARS})"
+        before = _part("blocks", f"greatest(0, m.start - {CONTEXT_CHARS})", "m.start")
+        after = _part("blocks", "m.end", f"m.end + {CONTEXT_CHARS}")
         score += f" + CASE WHEN {before} RLIKE r'{kind.near}' OR {after} RLIKE r'{kind.near}' THEN {kind.bonus}D ELSE 0D END"
     valid = kind.valid.replace("value", "m.value")
-    return f"""CASE WHEN {text} RLIKE {pattern} THEN transform(
-        filter({spans}, m -> {valid} AND {score} >= {ACCEPTED}D),
-        m -> named_struct('start', m.start, 'rank', {rank}, 'end', m.start + length(m.value)))
-        ELSE cast(array() AS array<struct<start:int,rank:int,end:int>>) END"""
+    accepted = f"""transform(filter({spans}, m -> {valid} AND {score} >= {ACCEPTED}D),
+        m -> named_struct('start', m.start, 'rank', {rank}, 'end', m.end))"""
+    if kind.near:
+        accepted = _let("blocks", _blocks(text), accepted)
+    return f"CASE WHEN {text} RLIKE {pattern} THEN {accepted} ELSE cast(array() AS array<struct<start:int,rank:int,end:int>>) END"
 
 
 def personal_spans(text: str) -> Column:
@@ -82,13 +109,11 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans become one replacement, named for the first. Null and empty texts stay as they are.
     """
     names = ", ".join(f"'<{k.name.upper()}>'" for k in KINDS)
-    merged = f"""concat(
-        array_join(aggregate(__spans,
-            named_struct('at', 0, 'parts', cast(array() AS array<string>)),
-            (s, m) -> CASE WHEN m.start < s.at THEN named_struct('at', greatest(s.at, m.end), 'parts', s.parts)
-                ELSE named_struct('at', m.end, 'parts', s.parts || array(substring(text, s.at + 1, m.start - s.at), get(array({names}), m.rank))) END,
-            s -> s.parts), ''),
-        substring(text, array_max(transform(__spans, m -> m.end)) + 1))"""
+    done = "coalesce(get(ends, i - 1), 0)"  # where the spans before this one end
+    replaced = f"transform(__spans, (m, i) -> CASE WHEN m.start >= {done} THEN {_part('blocks', done, 'm.start')} || get(array({names}), m.rank) END)"
+    rest = _part("blocks", "array_max(ends)", "length(text)")
+    merged = _let("ends", _running("transform(__spans, m -> m.end)", "greatest({x}, {y})"),
+                  _let("blocks", _blocks("text"), f"array_join({replaced}, '') || {rest}"))
     marked = docs.withColumn("__spans", personal_spans("coalesce(text, '')"))
     return marked.withColumn("text", F.when(F.size("__spans") > 0, F.expr(merged)).otherwise(F.col("text"))).drop("__spans")
 

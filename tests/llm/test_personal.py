@@ -72,3 +72,20 @@ def test_long_runs_take_time_in_proportion(spark):
     texts = ["a" * 10**6, "1" * 10**6, "1 " * 10**6, "+1" * 10**6, "a." * 10**6]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert sum(len(r.spans) for r in find_personal_data(docs).collect()) == 0
+
+
+def test_many_matches_take_time_in_proportion(spark):
+    count = 300_000
+    text = "10.0.0.1 é " * count + "SSN " + "123-45-6789 " * count  # made-up addresses and numbers
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    spans = find_personal_data(docs).first().spans
+    assert [tuple(s) for s in spans[count - 1 : count + 3]] == [
+        (11 * (count - 1), 1, 11 * (count - 1) + 8), *((11 * count + 4 + 12 * i, 5, 11 * count + 15 + 12 * i) for i in range(3)),
+    ]
+    assert len(spans) == count + 4  # the label reaches 40 characters
+    assert redact(docs).first().text == "<IP> é " * count + "SSN " + "<SOCIAL_SECURITY> " * 4 + "123-45-6789 " * (count - 4)
+
+
+def test_overlapping_spans_become_one_replacement(spark):
+    docs = spark.createDataFrame([(1, "x" * 600 + " +44 1.2.3.4 20 7946 09 a@b.cd" + "é" * 600)], "doc_id bigint, text string")  # made up
+    assert redact(docs).first().text == "x" * 600 + " <PHONE> <EMAIL>" + "é" * 600
