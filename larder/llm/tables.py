@@ -48,7 +48,7 @@ def in_groups(docs: DataFrame, *extra: F.Column, group_bytes: int = GROUP_BYTES)
     ship_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     homes = max(8, -(-total // group_bytes))
-    key = F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")) if "doc_id" in docs.columns else F.xxhash64("text")
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
     return docs.select("doc_id", "text", *extra, F.pmod(key, F.lit(homes)).cast("int").alias("home")), homes
 
 

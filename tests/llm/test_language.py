@@ -49,3 +49,32 @@ def test_predicts_held_out_texts_better_than_word_counts(spark):
     rows = language.score_language(read_corpus(spark, data_dir("sf0.1"), "documents")).where("held_out").toPandas()
     print("log10 a token:", rows.score.sum() / rows.n_tokens.sum(), "word counts:", rows.base_score.sum() / rows.n_tokens.sum())
     assert rows.score.sum() / rows.n_tokens.sum() > rows.base_score.sum() / rows.n_tokens.sum() + 0.3
+
+
+def test_pair_probabilities_sum_to_one(monkeypatch):
+    monkeypatch.setattr(language, "ROOM_CUSTOMERS", 500)
+    rng = np.random.default_rng(4)
+    word = np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64) * np.uint64(2))
+    before = np.full(len(word), 5, np.uint64)
+    count = rng.integers(0, 9, len(word)) ** 2  # what follows one word
+    corpus = count + 1
+    rooms = np.array([np.bincount(word >> np.uint64(52), x, 1 << 12) for x in (corpus, corpus > 0)])
+    totals = language.WordTotals(len(word), int(corpus.sum()), int(np.sum(corpus == 1)), int(np.sum(corpus == 2)), rooms)
+    customers = np.full(len(word), count.sum())
+    room, n_rooms, share = totals.room(word, customers)
+    assert n_rooms[0] >= 8 and len(np.unique(room)) == n_rooms[0]
+    key = language.pair_keys(before, word, room)
+    order = np.argsort(key)
+    parent = (totals.known(corpus) + totals.fresh * share / np.bincount(room)[room]) / share
+    old, fresh = language.seat_pairs(key[order], count[order], parent[order], 1)
+    assert np.sum((old + fresh * parent[order]) / (customers + n_rooms * language.PAIR_STRENGTH)) == pytest.approx(1, abs=0.02)
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(8)
+    line = "the cat sat on a mat and the dog ran to its home".split()
+    rows = [(i, " ".join(line[rng.randint(0, 5) :] * 3)) for i in range(200)]
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    rows += [(held[0], " ".join(line)), (held[1], " ".join(reversed(line)))]
+    scores = {r.doc_id: r.score for r in language.score_language(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert scores[held[0]] > scores[held[1]] + 5

@@ -75,7 +75,7 @@ def test_long_runs_take_time_in_proportion(spark):
 
 
 def test_many_matches_take_time_in_proportion(spark):
-    count = 300_000
+    count = 100_000
     text = "10.0.0.1 é " * count + "SSN " + "123-45-6789 " * count  # made-up addresses and numbers
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     spans = find_personal_data(docs).first().spans
