@@ -138,7 +138,7 @@ def passes(w: Words, rules: Sequence[Rule], start: np.ndarray | None = None) ->
 
 
 def ordered(docs: DataFrame, rules: Sequence[Rule] = RULES, rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by documents rejected per second, measured on a sample of at most ``rows`` documents."""
+    """The rules by documents rejected per second, measured on a sample of about ``rows`` documents, where they lie."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +149,7 @@ def ordered(docs: DataFrame, rules: Sequence[Rule] = RULES, rows: int = SAMPLE_R
                     yield pa.RecordBatch.from_pydict({"rule": [k], "rejected": [rejected], "seconds": [time.perf_counter() - began]})
 
     ship_package(docs.sparkSession)
-    sample = docs.select("text").sample(0.05, seed=7).limit(rows)
+    sample = docs.select("text").sample(min(1.0, rows / max(docs.count(), 1)), seed=7)
     found = sample.mapInArrow(measure, "rule bigint, rejected bigint, seconds double").groupBy("rule").agg(
         (F.sum("rejected") / F.sum("seconds")).alias("worth")
     )
