@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.bounded import broadcast_checked
@@ -91,6 +91,24 @@ def store_home_customers(customers: DataFrame, stores: DataFrame, purchases: Dat
     )
 
 
+def shopper_retention(purchases: DataFrame) -> DataFrame:
+    """Per week of first purchase: how many of its customers bought in that and each later week, and their share.
+
+    Weeks begin on Monday (UTC). Only rows with a customer, a time and a total
+    above 0 are purchases. A customer counts once a week, so no task holds more
+    of a customer than the weeks in which it bought.
+    """
+    bought = purchases.where(F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull() & (F.col("total_spend") > 0))
+    weeks = bought.select("customer_id", F.trunc(F.to_date("purchased_at"), "week").alias("week")).distinct()
+    firsts = weeks.withColumn("first_week", F.min("week").over(Window.partitionBy("customer_id")))
+    since = F.floor(F.date_diff("week", "first_week") / 7).cast("int")
+    active = firsts.groupBy("first_week", since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = F.max(F.when(F.col("weeks_since") == 0, F.col("active_customers"))).over(Window.partitionBy("first_week"))
+    return active.select(
+        "first_week", "weeks_since", sizes.alias("cohort_size"), "active_customers", (F.col("active_customers") / sizes).alias("retention_share")
+    )
+
+
 # Reasons a purchase row would be dropped or miscounted by the spend reports.
 REASONS = [
     "null_customer",
@@ -141,6 +159,11 @@ def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def shopper_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return shopper_retention(read_table(spark, root, "grocery_purchases"))
+
+
 def closest_store_job(spark: SparkSession, root: str) -> DataFrame:
     return closest_store(*_read(spark, root, "grocery_customers", "grocery_stores"))
 
@@ -224,3 +247,13 @@ PURCHASE_QUALITY_CHECK_SQL = """WITH flagged AS (
   FROM grocery_purchases p
 )
 SELECT DISTINCT purchase_id, reason FROM (SELECT purchase_id, unnest(reasons) AS reason FROM flagged) WHERE reason IS NOT NULL"""
+
+SHOPPER_RETENTION_SQL = """WITH weeks AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('week', purchased_at) AS DATE) AS week
+  FROM grocery_purchases WHERE customer_id IS NOT NULL AND purchased_at IS NOT NULL AND total_spend > 0
+),
+firsts AS (SELECT customer_id, min(week) AS first_week FROM weeks GROUP BY customer_id),
+sizes AS (SELECT first_week, count(*) AS cohort_size FROM firsts GROUP BY first_week)
+SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_since, cohort_size,
+       count(*) AS active_customers, count(*) / cohort_size AS retention_share
+FROM weeks JOIN firsts USING (customer_id) JOIN sizes USING (first_week) GROUP BY first_week, week, cohort_size"""

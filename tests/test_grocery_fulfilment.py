@@ -10,6 +10,7 @@ CASES = [
     (grocery.spend_reconciliation_job, grocery.SPEND_RECONCILIATION_SQL),
     (grocery.store_home_customers_job, grocery.STORE_HOME_CUSTOMERS_SQL),
     (grocery.purchase_quality_check_job, grocery.PURCHASE_QUALITY_CHECK_SQL),
+    (grocery.shopper_retention_job, grocery.SHOPPER_RETENTION_SQL),
     (fulfilment.fulfilment_queue_job, fulfilment.FULFILMENT_QUEUE_SQL),
     (fulfilment.customer_order_recency_job, fulfilment.CUSTOMER_ORDER_RECENCY_SQL),
     (fulfilment.fulfilment_backlog_job, fulfilment.FULFILMENT_BACKLOG_SQL),
