@@ -93,19 +93,30 @@ def nearest_supplier(customer_data: DataFrame, cities: DataFrame, suppliers: Dat
 
 
 def nearest_supplier_ties(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Every supplier tied for nearest to each locatable customer, on miles rounded to 2 places."""
-    served = served_places(cities, suppliers).drop("supplier_id")
-    located = geocode(current_customers(customer_data), "customer_city", "customer_state", served, carry=["distance"])
-    # A customer has as many places here as the lookup has spellings of one city.
-    best = located.groupBy("customer_id").agg(F.min("distance").alias("_best"), F.collect_set(F.struct("distance", "city_id")).alias("_places"))
-    nearest = F.transform(F.filter("_places", lambda p: p["distance"] == F.col("_best")), lambda p: p["city_id"])
-    customers = best.select("customer_id", F.explode(nearest).alias("city_id"))
-    tied = tied_sites(served.select("city_id", "geo_location", "distance"), "geo_location", geocode_suppliers(suppliers, cities), "supplier_id", "geo_location", "miles", 2)
-    return (
-        customers.join(tied.select("city_id", "supplier_id", F.col("distance").alias("distance_miles")), "city_id")
-        .select("customer_id", "supplier_id", "distance_miles")
-        .distinct()
+    """Every supplier tied for nearest to each locatable customer, on miles rounded to 2 places.
+
+    Suppliers of one city tie for all customers of another, so cities are paired
+    first. A customer and a supplier name one city each and meet only once, in
+    the last join: their pairs, far more than either, are never shuffled.
+    """
+    address = ["match_city", "match_state"]
+    supplied = suppliers.select("supplier_city", "supplier_state").distinct()
+    supplied = geocode(supplied, "supplier_city", "supplier_state", clean_city_lookup(cities), carry=address)
+    sites = supplied.select(F.struct(*address).alias("_supplied"), "geo_location")
+    served = served_places(cities, suppliers).select(*address, "geo_location", "distance")
+    tied = tied_sites(served, "geo_location", sites, "_supplied", "geo_location", "miles", 2)
+    # The lookup may hold several spellings of one city, each with a point of its own.
+    best = tied.groupBy(*address).agg(F.min("distance").alias("_best"), F.collect_set(F.struct("distance", "_supplied")).alias("_sites"))
+    nearest = F.transform(F.filter("_sites", lambda s: s["distance"] == F.col("_best")), lambda s: s["_supplied"])
+    pairs = best.select(*address, F.col("_best").alias("distance_miles"), F.explode(nearest).alias("_supplied"))
+    customers = current_customers(customer_data).select(
+        "customer_id", lower_key(F.col("customer_city")).alias("match_city"), lower_key(F.col("customer_state")).alias("match_state")
+    )
+    located = customers.join(pairs, address).select("customer_id", "distance_miles", F.col("_supplied.match_city"), F.col("_supplied.match_state"))
+    keyed = suppliers.select(
+        "supplier_id", lower_key(F.col("supplier_city")).alias("match_city"), lower_key(F.col("supplier_state")).alias("match_state")
     )
+    return located.join(keyed, address).select("customer_id", "supplier_id", "distance_miles")
 
 
 def supplier_customer_counts(customer_data: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -52,3 +52,23 @@ def test_upsert_rerun_and_older_batches_leave_the_newest_versions(spark):
         assert [r.email for r in older.where("customer_id = 1").collect()] == ["new@example.test"]
     finally:
         spark.conf.unset("larder.warehouse.dir")
+
+
+def test_tied_suppliers_of_one_city_meet_their_customers_only_once(spark):
+    import datetime as dt
+
+    from larder.sources.tables import SCHEMAS
+
+    # Made-up customers, places and suppliers for the test.
+    cities = [(1, "Arden", "TX", (30.0, -97.0)), (2, "arden ", "TX", (30.0, -97.0)), (3, "Bell", "TX", (31.0, -97.0)), (4, "Cove", "TX", None)]
+    people = [(i, "Ana", None, None, city, "TX", dt.datetime(2025, 9, 1)) for i, city in enumerate(["Arden", " ARDEN", "Bell", "Cove", None])]
+    sellers = [(i, "Farm", " ardEN", "tx") for i in range(10, 13)]
+    customers, places_, suppliers = (
+        spark.createDataFrame(rows, SCHEMAS[name]) for rows, name in ((people, "customer_data"), (cities, "us_cities"), (sellers, "supplier_info"))
+    )
+    ties = places.nearest_supplier_ties(customers, places_, suppliers)
+    got = [(r.customer_id, r.supplier_id) for r in ties.collect()]
+    assert sorted(got) == [(c, s) for c in (0, 1, 2) for s in (10, 11, 12)]
+    # Nothing groups or shuffles the pairs once the last join has made them.
+    after_last_join = ties._jdf.queryExecution().optimizedPlan().toString().split("Join ")[0]
+    assert "Aggregate" not in after_last_join and "Repartition" not in after_last_join
