@@ -29,14 +29,21 @@ def hour_bucket(ts: Column) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(_HOUR_MICROS)).cast("bigint")
 
 
+def distinct_rows(activity: DataFrame) -> DataFrame:
+    return activity.select("session_id", "event_timestamp", "event_details").distinct()
+
+
 def parse_distinct(activity: DataFrame) -> DataFrame:
-    """Distinct raw rows with their parsed fields, a validity flag and the reason for rejection.
+    """:func:`parse_events` of the distinct raw rows: exact copies collapse first, so each distinct text is parsed once."""
+    return parse_events(distinct_rows(activity))
+
+
+def parse_events(activity: DataFrame) -> DataFrame:
+    """Raw rows with their parsed fields, their day and the reason for rejection, NULL for valid ones.
 
-    Exact copies collapse before parsing, so each distinct text is parsed once.
     Valid means a JSON object whose top-level ``event`` is a string.
     """
-    distinct = activity.select("session_id", "event_timestamp", "event_details").distinct()
-    parsed = with_event_fields(distinct).withColumn("event_date", day_of(F.col("event_timestamp")))
+    parsed = with_event_fields(activity).withColumn("event_date", day_of(F.col("event_timestamp")))
     reason = F.when(json_value(F.col("event_details")).isNull(), F.lit("unparsable_json")).otherwise(F.lit("no_event_string"))
     return parsed.withColumn("reason", F.when(F.col("event_type").isNull(), reason))
 
@@ -50,9 +57,13 @@ def quarantined_events(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_events(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (valid typed events, quarantined rows with a reason); copies dropped."""
-    parsed = parse_distinct(activity)
-    return valid_events(parsed), quarantined_events(parsed)
+    """Split raw rows into (valid typed events, gathered by day, and quarantined rows with a reason); copies dropped.
+
+    Only the few unusable rows are compared with one another for the
+    quarantine, and a day's rows are gathered before parsing makes them wider.
+    """
+    by_day = distinct_rows(activity).withColumn("event_date", day_of(F.col("event_timestamp"))).hint("rebalance", "event_date")
+    return valid_events(parse_events(by_day)), quarantined_events(parse_events(activity)).distinct()
 
 
 def typed_events(activity: DataFrame) -> DataFrame:
@@ -327,12 +338,10 @@ def ingest_website_activity_job(spark: SparkSession, root: str) -> DataFrame:
     """Write typed events partitioned by day, and the quarantine.
 
     Each write reads the input for itself, which is cheaper than keeping all
-    parsed rows. Spark gathers a day's events before they are written: a day
-    is one file, or several of an even size.
+    parsed rows. A day is one file, or several of an even size.
     """
-    activity = read_activity(spark, root)
-    write_table(quarantined_events(parse_distinct(activity)), spark, root, "website_activity_quarantine")
-    events = valid_events(parse_distinct(activity)).hint("rebalance", "event_date")
+    events, quarantined = ingest_events(read_activity(spark, root))
+    write_table(quarantined, spark, root, "website_activity_quarantine")
     return write_table(events, spark, root, "website_events", partition_by=["event_date"])
 
 
