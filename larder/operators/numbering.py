@@ -3,11 +3,11 @@
 A plain ``row_number()`` over ``partitionBy(group)`` sorts each group in a single
 task, so a group holding a large share of the rows (an automated session, a
 popular recipe) becomes the whole job's critical path. Here every group is cut
-into ordered buckets (an hour, a day). The rows are shuffled once by
-``(group, bucket)``; from that same exchange a small aggregate gives each bucket
-the number of rows in earlier buckets of its group, and the ranking window runs
-per ``(group, bucket)``. The result equals the unsplit window exactly, provided
-the bucket never decreases along the requested order.
+into ordered buckets (an hour, a day). The rows are shuffled by
+``(group, bucket)``, and the ranking window runs per ``(group, bucket)``. A small
+aggregate, combined before its own shuffle, gives each bucket the number of rows
+in earlier buckets of its group. The result equals the unsplit window exactly,
+provided the bucket never decreases along the requested order.
 """
 
 from __future__ import annotations
@@ -18,6 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def bucketed(df: DataFrame, groups: Sequence[str], bucket: Column) -> DataFrame:
+    """Rows with their ``_bucket``; those without a group or a bucket have no place in the order and are left out.
+
+    Leaving them out here, and not in a later join, keeps the plans of both its sides alike, so that Spark computes the
+    rows once for both.
+    """
+    placed = df.withColumn("_bucket", bucket)
+    for name in [*groups, "_bucket"]:
+        placed = placed.where(F.col(name).isNotNull())
+    return placed
+
+
 def _offsets(staged: DataFrame, groups: Sequence[str], measure: Column, group_min: Sequence[str]) -> DataFrame:
     """Per (group, bucket): the measure summed over earlier buckets, and group-wide minimums."""
     per_bucket = staged.groupBy(*groups, "_bucket").agg(
@@ -94,8 +106,9 @@ def count_strictly_earlier(
     in ``micros``.
     """
     flag = F.when(counted, F.lit(1)).otherwise(F.lit(0))
-    staged = df.withColumn("_bucket", bucket).withColumn("_flag", flag).repartition(*groups, "_bucket")
-    offsets = _offsets(staged, groups, F.sum("_flag"), ())
+    flagged = bucketed(df, groups, bucket).withColumn("_flag", flag)
+    offsets = _offsets(flagged, groups, F.sum("_flag"), ())
+    staged = flagged.repartition(*groups, "_bucket")
     inner = Window.partitionBy(*groups, "_bucket").orderBy(F.col(micros)).rangeBetween(Window.unboundedPreceding, -1)
     return (
         staged.withColumn("_within", F.coalesce(F.sum("_flag").over(inner), F.lit(0)))

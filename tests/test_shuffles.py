@@ -3,7 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from larder.functions.times import epoch_micros
+from larder.operators.numbering import count_strictly_earlier
 from larder.plans import activity
 from larder.sources.tables import SCHEMAS
 
@@ -28,3 +31,12 @@ def test_only_unusable_rows_are_shuffled_for_the_quarantine(events):
     assert (valid.count(), quarantined.count()) == (150, 50)
     plan = quarantined._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Generate")
+
+
+def test_earlier_searches_are_counted_on_the_rows_of_one_shuffle(events):
+    distinct = activity.distinct_typed_events(events).withColumn("_at", epoch_micros(F.col("event_timestamp")))
+    hour = activity.hour_bucket(F.col("event_timestamp"))
+    counted = count_strictly_earlier(distinct, ["session_id"], "_at", F.col("event_type") == "search", hour, "n")
+    rows, plan = _plan_after(counted.where("event_type = 'view_recipe'"))
+    assert [r.n for r in rows] == [2] * 50
+    assert "ReusedExchange" in plan
