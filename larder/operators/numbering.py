@@ -70,13 +70,9 @@ def number_rows(
     never sorted or expanded by a single task.
     """
     columns = df.columns
-    staged = (
-        df.withColumn("_bucket", bucket)
-        .groupBy(*columns, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .repartition(*groups, "_bucket")
-    )
-    offsets = _offsets(staged, groups, F.sum("_copies"), group_min)
+    collapsed = bucketed(df, groups, bucket).groupBy(*columns, "_bucket").agg(F.count(F.lit(1)).alias("_copies"))
+    offsets = _offsets(collapsed, groups, F.sum("_copies"), group_min)
+    staged = collapsed.repartition(*groups, "_bucket")
     running = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (
         staged.withColumn("_last", F.sum("_copies").over(running))

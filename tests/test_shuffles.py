@@ -40,3 +40,9 @@ def test_earlier_searches_are_counted_on_the_rows_of_one_shuffle(events):
     rows, plan = _plan_after(counted.where("event_type = 'view_recipe'"))
     assert [r.n for r in rows] == [2] * 50
     assert "ReusedExchange" in plan
+
+
+def test_events_before_a_view_are_numbered_on_the_rows_of_one_shuffle(events):
+    rows, plan = _plan_after(activity.searches_before_view(events))
+    assert sorted(r.search_count for r in rows) == [4] * 50 + [5] * 50
+    assert "ReusedExchange" in plan
