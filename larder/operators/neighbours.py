@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.numbering import bucketed
+
 
 def with_neighbour(
     df: DataFrame,
@@ -30,12 +32,11 @@ def with_neighbour(
     """
     sign = -1 if later else 1
     known = {name: F.when(value.isNotNull(), F.struct((F.col(at) * sign).alias("at"), value.alias("value"))) for name, value in values.items()}
-    staged = df.select("*", (bucket * sign).alias("_bucket"), (F.col(at) * sign).alias("_place"), *[k.alias(f"_known_{n}") for n, k in known.items()])
-    staged = staged.repartition(*groups, "_bucket")
+    placed = bucketed(df, groups, bucket * sign).select("*", (F.col(at) * sign).alias("_place"), *[k.alias(f"_known_{n}") for n, k in known.items()])
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = staged.groupBy(*groups, "_bucket").agg(*[F.max(f"_known_{n}").alias(f"_known_{n}") for n in values])
+    carried = placed.groupBy(*groups, "_bucket").agg(*[F.max(f"_known_{n}").alias(f"_known_{n}") for n in values])
     carried = carried.select(*groups, "_bucket", *[F.max(f"_known_{n}").over(before).alias(f"_carried_{n}") for n in values])
     inside = Window.partitionBy(*groups, "_bucket").orderBy("_place").rangeBetween(Window.unboundedPreceding, 0 if same else -1)
-    found = staged.select(*df.columns, "_bucket", *[F.max(f"_known_{n}").over(inside).alias(f"_inside_{n}") for n in values])
+    found = placed.repartition(*groups, "_bucket").select(*df.columns, "_bucket", *[F.max(f"_known_{n}").over(inside).alias(f"_inside_{n}") for n in values])
     found = found.join(carried, [*groups, "_bucket"])
     return found.select(*df.columns, *[F.coalesce(f"_inside_{n}", f"_carried_{n}")["value"].alias(n) for n in values])

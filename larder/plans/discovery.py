@@ -26,8 +26,9 @@ def search_term_outcomes(activity: DataFrame) -> DataFrame:
     text is the JSON string ``query``, trimmed and lower-cased. A search without
     one has no row but still ends the search before it. Exact copies count once.
     """
-    distinct = activity.select("session_id", "event_timestamp", "event_details").distinct()
-    events = with_event_fields(distinct, strings=["query"]).where(F.col("event_type").isin(SEARCH, VIEW_RECIPE))
+    raw = activity.select("session_id", "event_timestamp", "event_details")
+    # Copies are dropped after parsing: both uses of the events below then start from this one shuffle.
+    events = with_event_fields(raw, strings=["query"]).where(F.col("event_type").isin(SEARCH, VIEW_RECIPE)).distinct()
     events = events.select("session_id", "event_timestamp", "event_type", lower_key(F.col("query")).alias("search_text"), epoch_micros(F.col("event_timestamp")).alias("_at"))
     at = lambda kind: F.when(F.col("event_type") == kind, F.col("_at"))
     events = with_neighbour(

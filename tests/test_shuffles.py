@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import epoch_micros
 from larder.operators.numbering import count_strictly_earlier
-from larder.plans import activity
+from larder.plans import activity, discovery
 from larder.sources.tables import SCHEMAS
 
 START = dt.datetime(2025, 9, 1)
@@ -46,3 +46,9 @@ def test_events_before_a_view_are_numbered_on_the_rows_of_one_shuffle(events):
     rows, plan = _plan_after(activity.searches_before_view(events))
     assert sorted(r.search_count for r in rows) == [4] * 50 + [5] * 50
     assert "ReusedExchange" in plan
+
+
+def test_search_outcomes_parse_and_shuffle_events_once(events):
+    rows, plan = _plan_after(discovery.search_term_outcomes(events))
+    assert [(r.search_text, r.search_count, r.answered_count) for r in rows] == [("pie", 50, 0)]
+    assert "ReusedExchange" in plan and plan.count("Scan ") == 1
