@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.plans import activity, fulfilment
 from larder.sources.tables import read_table, stream_table
-from larder.streaming.activity import ActivityIngest, RecipeViews, SessionState, run_until_caught_up
+from larder.streaming.activity import FILES_A_DAY, ActivityIngest, RecipeViews, SessionState, run_until_caught_up
 from larder.streaming.queue import FulfilmentQueue
 from tests.conftest import data_dir
 
@@ -136,3 +136,16 @@ def test_jobs_read_tables_stored_as_folders(spark, tmp_path):
             assert _rows(job(spark, str(tmp_path))) == _rows(expected), job.__name__
     finally:
         spark.conf.unset("larder.warehouse.dir")
+
+
+def test_ingest_batch_writes_few_files_a_day(spark, tmp_path):
+    import datetime as dt
+
+    from larder.sources.tables import SCHEMAS
+
+    # Made-up site events of one day for the test.
+    rows = [(f"s{n}", dt.datetime(2025, 9, 1, n % 24), '{"event":"search"}') for n in range(400)]
+    sink = ActivityIngest(spark, str(tmp_path))
+    sink.handle(spark.createDataFrame(rows, SCHEMAS["website_activity"]).repartition(8), 0)
+    assert sink.table().count() == 400
+    assert len(list((tmp_path / "events" / "data").rglob("*.parquet"))) <= FILES_A_DAY
