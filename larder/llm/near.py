@@ -8,7 +8,9 @@ registers agree with the probability Jaccard similarity of the documents.
 Bands of registers propose pairs, and pairs are verified on all their runs of words. Exact copies count as one document
 until the end. Within a band's bucket, documents are first compared with two pivots. Where that leaves a bucket's documents
 in several classes, they are compared by the rarest of their runs: similar documents must share one of those. Here too they
-meet a pivot first, and only documents that are still in different classes then are paired.
+meet a pivot first, and only documents that are still in different classes then are paired. Where their rarest common run
+stands among the runs of both tells how many they can have in common at most. That rules out nearly all pairs of variants
+that each changed a text too much in places of their own.
 """
 
 from __future__ import annotations
@@ -164,8 +166,8 @@ def _run_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"cell": cell.astype(np.int32), "n": total[cell]})
 
 
-def rare_runs(packed: np.ndarray, common: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """A document's rarest runs, and the share of its weight in runs that are rarer still.
+def rare_runs(packed: np.ndarray, common: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """A document's rarest runs, with the columns that ``rare_entries`` describes: run, before, rest, size and least.
 
     ``common`` counts documents by cell. If two documents are similar and have the shares x and y before their rarest
     common run, then 1 / (1 - x) + 1 / (1 - y) <= 1 + 1 / threshold, so neither share is above 1 - threshold. Runs that no
@@ -176,8 +178,9 @@ def rare_runs(packed: np.ndarray, common: np.ndarray, threshold: float) -> tuple
     held = common[_cells(key)]
     order = np.lexsort((key, held))
     before = (np.cumsum(weight[order]) - weight[order]) / weight.sum()
-    chosen = (before <= 1 - threshold + 1e-9) & (held[order] > 1)
-    return key[order][chosen], before[chosen]
+    chosen = np.flatnonzero((before <= 1 - threshold + 1e-9) & (held[order] > 1))
+    size, least = np.full(len(chosen), len(key)), np.repeat(np.sort(weight)[:1] / weight.sum(), len(chosen))
+    return key[order][chosen], before[chosen], len(key) - chosen, size, least
 
 
 def _rare(common: Broadcast, threshold: float):
@@ -185,24 +188,28 @@ def _rare(common: Broadcast, threshold: float):
         for batch in batches:
             found = [rare_runs(np.frombuffer(runs.as_buffer(), _U), common.value, threshold) for runs in batch.column("runs")]
             if found:
-                doc = pa.array(np.repeat(np.arange(len(found)), [len(key) for key, _ in found]))
+                doc = pa.array(np.repeat(np.arange(len(found)), [len(key) for key, *_ in found]))
+                run, before, rest, size, least = (np.concatenate(column) for column in zip(*found))
                 yield pa.RecordBatch.from_pydict({
-                    "run": np.concatenate([key for key, _ in found]).view(np.int64), "doc_id": batch.column("doc_id").take(doc),
-                    "root": batch.column("root").take(doc), "before": np.concatenate([before for _, before in found]),
+                    "run": run.view(np.int64), "doc_id": batch.column("doc_id").take(doc), "root": batch.column("root").take(doc),
+                    "before": before, "rest": rest, "size": size, "least": least,
                 })
 
     return of
 
 
 def rare_entries(runs: DataFrame, threshold: float) -> DataFrame:
-    """Each document's rarest runs: run, doc_id, root (its class so far) and before, the share of its weight in rarer runs.
+    """Each document's rarest runs: run, doc_id, root (its class so far), and where the run stands among the document's runs.
 
-    ``runs`` has doc_id, root and runs. Runs with documents of one class only are left out.
+    That is before, the share of its weight in rarer runs; rest, the number of its runs that are not rarer; size, the
+    number of all its runs; and least, the share of its weight in its lightest run. ``runs`` has doc_id, root and runs.
+    Runs with documents of one class only are left out.
     """
     counts = runs.mapInArrow(_run_cells, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(CELLS, np.int64)
     common[counts["cell"].to_numpy()] = counts["n"].to_numpy()
-    entries = runs.mapInArrow(_rare(runs.sparkSession.sparkContext.broadcast(common), threshold), "run bigint, doc_id bigint, root bigint, before double")
+    columns = "run bigint, doc_id bigint, root bigint, before double, rest bigint, size bigint, least double"
+    entries = runs.mapInArrow(_rare(runs.sparkSession.sparkContext.broadcast(common), threshold), columns)
     return saved(still_apart(saved(entries)))
 
 
@@ -213,12 +220,18 @@ def still_apart(entries: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(x: str, y: str, threshold: float) -> F.Column:
-    return 1 / (1 - F.col(f"{x}.before")) + 1 / (1 - F.col(f"{y}.before")) <= 1 + 1 / threshold + 1e-6
+    """Whether two documents can be similar if this is their rarest common run.
+
+    Neither has its rarer runs in common with the other, nor more runs than the other has from here on.
+    """
+    own = lambda a, b: F.greatest(F.col(f"{a}.before"), (F.col(f"{a}.size") - F.col(f"{b}.rest")) * F.col(f"{a}.least"))
+    return 1 / (1 - own(x, y)) + 1 / (1 - own(y, x)) <= 1 + 1 / threshold + 1e-6
 
 
 def rare_pivot_pairs(entries: DataFrame, threshold: float) -> DataFrame:
     """Each run's documents against the one with least of its own before the run: the best link between variants of a text."""
-    pivots = entries.groupBy("run").agg(F.min(F.struct("before", "doc_id", "root")).alias("y")).select(F.col("run").alias("of"), "y.*").alias("y")
+    pivots = entries.groupBy("run").agg(F.min(F.struct("before", "doc_id", "root", "rest", "size", "least")).alias("y"))
+    pivots = pivots.select(F.col("run").alias("of"), "y.*").alias("y")
     met = entries.alias("x").join(pivots, (F.col("x.run") == F.col("y.of")) & (F.col("x.root") != F.col("y.root")))
     return _ordered(met.where(_may_be_similar("x", "y", threshold)))
 
@@ -265,7 +278,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     entries = rare_entries(saved(runs.join(saved(unsettled(met, classes)).hint("merge"), "doc_id")), similarity)
     # Variants of one text mostly meet in their pivots, and then needn't be paired with one another.
     classes = merged(saved(rare_pivot_pairs(entries, similarity)))
-    now = entries.drop("root").join(classes, F.col("doc_id") == F.col("node"), "left").select("run", "doc_id", F.coalesce("root", "doc_id").alias("root"), "before")
+    now = entries.drop("root").join(classes, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
     classes = merged(saved(rare_pairs(saved(still_apart(now)), similarity)))
 
     member = summaries.join(firsts.drop("bands"), ["one", "two"]).select("doc_id", "first")

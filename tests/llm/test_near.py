@@ -100,3 +100,35 @@ def test_variants_of_a_text_meet_in_a_pivot(spark):
     runs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").mapInArrow(near._runs, "doc_id bigint, runs binary")
     entries = near.rare_entries(runs.withColumn("root", near.F.col("doc_id")), 0.8)
     assert near.rare_pivot_pairs(entries, 0.8).count() < 20 * len(texts)
+
+
+def entries_of(spark, texts, root):
+    runs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").mapInArrow(near._runs, "doc_id bigint, runs binary")
+    return near.rare_entries(runs.withColumn("root", root), 0.8)
+
+
+def test_variants_changed_too_much_are_not_paired(spark):
+    rng = random.Random(7)
+    base = [f"t{i}" for i in range(150)]
+
+    def changed(times):
+        copy = list(base)
+        for at in rng.sample(range(4, 146, 6), times):
+            copy[at] = f"u{rng.randrange(10**9)}"
+        return " ".join(copy)
+
+    # The first half is one class; the others, with a similarity to the text below 0.8, are each their own.
+    texts = [changed(1) for _ in range(100)] + [changed(4 + i % 3) for i in range(100)]
+    assert all(similarity(weights(" ".join(base)), weights(t)) < 0.8 for t in texts[100:])
+    entries = entries_of(spark, texts, near.F.expr("if(doc_id < 100, 0, doc_id)"))
+    assert near.rare_pairs(entries, 0.8).count() < len(texts)
+
+
+def test_similar_texts_are_paired_by_their_rarest_runs(spark):
+    rng = random.Random(8)
+    texts = [t for t in made_up_texts(12) if t and len(t) > 50]
+    texts += [" ".join(t.split()[: rng.randint(20, 300)] * rng.choice([1, 3])) for t in texts]
+    known = [weights(t) for t in texts]
+    alike = {(j, i) for i, j in combinations(range(len(texts)), 2) if similarity(known[i], known[j]) >= 0.8}
+    found = {tuple(r) for r in near.rare_pairs(entries_of(spark, texts, near.F.col("doc_id")), 0.8).collect()}
+    assert len(alike) > 30 and alike <= found
