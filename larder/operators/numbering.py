@@ -91,7 +91,7 @@ def number_rows(
 def count_strictly_earlier(
     df: DataFrame,
     groups: Sequence[str],
-    micros: str,
+    micros: Column | str,
     counted: Column,
     bucket: Column,
     out: str,
@@ -100,14 +100,17 @@ def count_strictly_earlier(
 
     Rows at the same instant are not earlier. ``bucket`` must be non-decreasing
     in ``micros``.
+
+    ``micros``, ``counted`` and ``bucket`` are computed after the rows have been
+    dealt to buckets. So the window and the bucket totals read the same shuffled
+    rows, as long as these three use every column that is read from the result.
     """
-    flag = F.when(counted, F.lit(1)).otherwise(F.lit(0))
-    flagged = bucketed(df, groups, bucket).withColumn("_flag", flag)
+    placed = bucketed(df, groups, bucket).drop("_bucket").repartition(*groups, bucket)
+    flagged = placed.withColumn("_bucket", bucket).withColumn("_flag", F.when(counted, F.lit(1)).otherwise(F.lit(0)))
     offsets = _offsets(flagged, groups, F.sum("_flag"), ())
-    staged = flagged.repartition(*groups, "_bucket")
-    inner = Window.partitionBy(*groups, "_bucket").orderBy(F.col(micros)).rangeBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*groups, "_bucket").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        staged.withColumn("_within", F.coalesce(F.sum("_flag").over(inner), F.lit(0)))
+        flagged.withColumn("_within", F.coalesce(F.sum("_flag").over(inner), F.lit(0)))
         .join(offsets, [*groups, "_bucket"])
         .withColumn(out, (F.col("_within") + F.col("_offset")).cast("bigint"))
         .drop("_bucket", "_offset", "_flag", "_within")

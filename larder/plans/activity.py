@@ -141,9 +141,9 @@ def search_view_pairs(activity: DataFrame) -> DataFrame:
     """Per session: pairs of a recipe view and a strictly earlier search (distinct parsed events)."""
     events = distinct_typed_events(activity).where(F.col("event_type").isin(SEARCH, VIEW_RECIPE))
     counted = count_strictly_earlier(
-        events.withColumn("_micros", epoch_micros(F.col("event_timestamp"))),
+        events,
         ["session_id"],
-        "_micros",
+        epoch_micros(F.col("event_timestamp")),
         F.col("event_type") == SEARCH,
         hour_bucket(F.col("event_timestamp")),
         "_earlier_searches",
@@ -306,9 +306,9 @@ def session_funnel_by_day(activity: DataFrame) -> DataFrame:
     their earliest event.
     """
     events = count_strictly_earlier(
-        distinct_typed_events(activity).withColumn("_micros", epoch_micros(F.col("event_timestamp"))),
+        distinct_typed_events(activity),
         ["session_id"],
-        "_micros",
+        epoch_micros(F.col("event_timestamp")),
         F.col("event_type") == SEARCH,
         hour_bucket(F.col("event_timestamp")),
         "_earlier_searches",

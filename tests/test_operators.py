@@ -57,6 +57,14 @@ def test_count_strictly_earlier_equals_brute_force(spark):
         assert got[i] == sum(1 for g2, t2, k2, _ in rows if g2 == g and k2 == "a" and t2 < t)
 
 
+def test_count_strictly_earlier_leaves_out_rows_without_a_place_and_counts_copies(spark):
+    hour = 3_600_000_000
+    rows = [("g", 0, "a"), ("g", 0, "a"), ("g", 5, "b"), ("g", 2 * hour, "b"), ("g", 2 * hour, None), ("h", 1, "b"), (None, 0, "a"), (None, 9, "b"), ("g", None, "a")]
+    df = spark.createDataFrame(rows, "g string, us bigint, kind string")
+    got = count_strictly_earlier(df, ["g"], "us", F.col("kind") == "a", F.floor(F.col("us") / F.lit(hour)), "n").collect()
+    assert sorted((r.g, r.us, r.kind or "", r.n) for r in got) == [("g", 0, "a", 0), ("g", 0, "a", 0), ("g", 5, "b", 2), ("g", 2 * hour, "", 2), ("g", 2 * hour, "b", 2), ("h", 1, "b", 0)]
+
+
 def _metres(a, b):
     la1, lo1, la2, lo2 = map(math.radians, (a[0], a[1], b[0], b[1]))
     h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2

@@ -42,6 +42,13 @@ def test_earlier_searches_are_counted_on_the_rows_of_one_shuffle(events):
     assert "ReusedExchange" in plan
 
 
+def test_searches_before_views_and_their_bucket_totals_share_the_dealt_rows(events):
+    rows, plan = _plan_after(activity.search_view_pairs(events))
+    assert [r.search_count for r in rows] == [2] * 50
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert len(reused) == 1 and "REPARTITION_BY_COL" in reused[0]
+
+
 def test_events_before_a_view_are_numbered_on_the_rows_of_one_shuffle(events):
     rows, plan = _plan_after(activity.searches_before_view(events))
     assert sorted(r.search_count for r in rows) == [4] * 50 + [5] * 50
