related_recipes: parse and shuffle views once, and count each pair of recipes once

Symptom: Views were parsed and deduplicated twice, and sent by session three times, to tell long sessions from short ones. Pairs were then counted in one order, copied into both orders and counted again.
Evidence: Over 4.6 million events in 0.07 GB the report read 9.2 million rows, wrote 615 MB of shuffle data and read 823 MB; two scans took 33 and 32 s of task time each.
Fix: A window over each session's views gives its number of recipes, so short and long sessions share one shuffle without joins. Pairs get their counts in one order and are turned round only before ranking.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1626 -> 1187 s, shuffle 7.76 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.39 GB, longest task 35 -> 47 s, peak JVM execution memory of a task 738 -> 872 MB; at 6 GB of input CPU 8556 -> 5425 s, shuffle 51.82 -> 25.14 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.33 GB, longest task 35 -> 45 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1492 -> 1021 s, shuffle 6.84 -> 3.05 GB, spill 0.25 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 35 -> 41 s, peak JVM execution memory of a task 1175 -> 840 MB.

@@ -41,11 +41,10 @@ def search_term_outcomes(activity: DataFrame) -> DataFrame:
 
 
 def _paired(viewed: DataFrame) -> DataFrame:
-    """Sessions per pair of recipes (``recipe_id`` before ``other``), from sessions of a bounded number of recipes."""
+    """A row for each pair of recipes (``recipe_id`` before ``other``) in each session, from sessions of a bounded number of recipes."""
     sessions = viewed.groupBy("session_id").agg(F.sort_array(F.collect_list("recipe_id")).alias("_recipes"))
     firsts = sessions.select("_recipes", F.posexplode("_recipes").alias("_at", "recipe_id"))
-    pairs = firsts.select("recipe_id", F.explode(F.slice("_recipes", F.col("_at") + 2, F.size("_recipes"))).alias("other"))
-    return pairs.groupBy("recipe_id", "other").agg(F.count(F.lit(1)).alias("_shared"))
+    return firsts.select("recipe_id", F.explode(F.slice("_recipes", F.col("_at") + 2, F.size("_recipes"))).alias("other"))
 
 
 def _leaders(members: DataFrame, n: int) -> DataFrame:
@@ -75,17 +74,19 @@ def related_recipes(activity: DataFrame, best: int = RELATED, long_session: int
     """
     views = typed_events(activity).where((F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull())
     viewed = views.select("session_id", "recipe_id").distinct()
-    long = viewed.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > long_session).select("session_id")
-    members = viewed.join(long, "session_id", "left_semi").groupBy("recipe_id").agg(F.sort_array(F.collect_list("session_id")).alias("_long"))
-
-    pairs = _paired(viewed.join(long, "session_id", "left_anti"))
-    pairs = pairs.union(pairs.select("other", "recipe_id", "_shared")).union(_leaders(members, best).withColumn("_shared", F.lit(0).cast("bigint")))
-    pairs = pairs.groupBy("recipe_id", "other").agg(F.sum("_shared").alias("_shared"))
+    # Views without a session id are counted as none, so they stay with the short sessions.
+    sized = viewed.withColumn("_n", F.count("session_id").over(Window.partitionBy("session_id")))
+    members = sized.where(F.col("_n") > long_session).groupBy("recipe_id").agg(F.sort_array(F.collect_list("session_id")).alias("_long"))
+
+    # Both recipes of a pair share the same sessions: pairs are counted in one order, and turned round afterwards.
+    pairs = _paired(sized.where(F.col("_n") <= long_session)).withColumn("_shared", F.lit(1))
+    leaders = _leaders(members, best).select(F.least("recipe_id", "other"), F.greatest("recipe_id", "other"), F.lit(0))
+    pairs = pairs.union(leaders).groupBy("recipe_id", "other").agg(F.sum("_shared").alias("_shared"))
     theirs = members.select(F.col("recipe_id").alias("other"), F.col("_long").alias("_theirs"))
     both = F.coalesce(F.size(F.array_intersect("_long", "_theirs")), F.lit(0))
     both = F.when(F.col("_long").isNull() | F.col("_theirs").isNull(), F.lit(0)).otherwise(both)
     counted = pairs.join(members, "recipe_id", "left").join(theirs, "other", "left").select(
-        "recipe_id", F.col("other").alias("related_recipe_id"), (F.col("_shared") + both).alias("shared_sessions")
+        F.stack(F.lit(2), "recipe_id", "other", "other", "recipe_id").alias("recipe_id", "related_recipe_id"), (F.col("_shared") + both).alias("shared_sessions")
     )
     ranked = top_n_per_group(counted, ["recipe_id"], [F.desc("shared_sessions"), F.col("related_recipe_id")], best, "related_rank")
     return ranked.select("recipe_id", "related_rank", "related_recipe_id", "shared_sessions")

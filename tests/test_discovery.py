@@ -80,6 +80,14 @@ def test_related_recipes_equal_brute_force_with_sessions_of_any_length(spark, lo
     assert "only" not in got
 
 
+@pytest.mark.parametrize("long_session", [1, 3, 200])
+def test_views_without_a_session_id_count_as_one_session_of_any_length(spark, long_session):
+    views = [(None, r) for r in "abcde"] + [("s", "a"), ("s", "b"), ("s", "b"), ("t", "a"), ("t", "b"), ("t", "c"), ("t", "d"), ("u", "f")]
+    got = discovery.related_recipes(activity(spark, [(s, START, view(r)) for s, r in views]), long_session=long_session).collect()
+    assert [(r.related_rank, r.related_recipe_id, r.shared_sessions) for r in sorted(got) if r.recipe_id == "a"] == [(1, "b", 3), (2, "c", 2), (3, "d", 2), (4, "e", 1)]
+    assert sorted({r.recipe_id for r in got}) == list("abcde")
+
+
 def test_text_that_closes_the_parser_s_own_brackets_is_not_an_event(spark):
     # Made-up details that are no JSON documents by themselves.
     bad = ['{"event":"search","query":"x"}],"x":[1', '{"event":"search","query":"x"},"y":{}', '{"event":"search","query":"x"} 1', '[{"event":"search","query":"x"}]']

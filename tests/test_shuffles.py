@@ -59,3 +59,12 @@ def test_search_outcomes_parse_and_shuffle_events_once(events):
     rows, plan = _plan_after(discovery.search_term_outcomes(events))
     assert [(r.search_text, r.search_count, r.answered_count) for r in rows] == [("pie", 50, 0)]
     assert "ReusedExchange" in plan and plan.count("Scan ") == 1
+
+
+def test_related_recipes_parse_and_shuffle_views_once(spark):
+    # Made-up views for the test: every session views three recipes, and one session views twelve.
+    views = [(f"s{n}", START, n + i) for n in range(10) for i in range(3)] + [("long", START, i) for i in range(12)]
+    rows = [(s, at, f'{{"event":"view_recipe","recipe_id":"{r}"}}') for s, at, r in views]
+    related, plan = _plan_after(discovery.related_recipes(spark.createDataFrame(rows, SCHEMAS["website_activity"]), long_session=5))
+    assert len(related) == 12 * 10
+    assert plan.count("Scan ") == 1
