@@ -149,3 +149,26 @@ def test_ingest_batch_writes_few_files_a_day(spark, tmp_path):
     sink.handle(spark.createDataFrame(rows, SCHEMAS["website_activity"]).repartition(8), 0)
     assert sink.table().count() == 400
     assert len(list((tmp_path / "events" / "data").rglob("*.parquet"))) <= FILES_A_DAY
+
+
+def test_ingest_reads_earlier_events_of_the_batch_s_days_only(spark, tmp_path):
+    import datetime as dt
+
+    from larder.sources.tables import SCHEMAS
+
+    # Made-up site events for the test, some without a time.
+    event = lambda session, day: (session, day and dt.datetime(2025, 9, day), '{"event":"search"}')
+    batch = lambda *rows: spark.createDataFrame([event(*row) for row in rows], SCHEMAS["website_activity"])
+    sink = ActivityIngest(spark, str(tmp_path))
+    sink.handle(batch(("a", 1), ("a", 2), ("a", 3)), 0)
+    # The files of the last day are made unreadable for the test: a batch of other days doesn't need them.
+    spoilt = {path: path.read_bytes() for path in tmp_path.glob("events/data/event_date=2025-09-03/**/*.parquet")}
+    assert spoilt
+    for path in spoilt:
+        path.write_bytes(b"not a table")
+    sink.handle(batch(("a", 1), ("b", 1), ("a", 2), ("b", 4), ("a", None)), 1)
+    for path, content in spoilt.items():
+        path.write_bytes(content)
+    sink.handle(batch(("a", None)), 2)
+    found = sorted((r.session_id, r.event_timestamp.day if r.event_timestamp else 0) for r in sink.table().collect())
+    assert found == [("a", 0), ("a", 0), ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 4)]
